@@ -57,7 +57,31 @@ def with_position(df: DataFrame, *order: Column, name: str = "position") -> Data
     )
     local = F.col(_TAG).bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     joined = tagged.join(F.broadcast(offsets), part == F.col(_PART))
-    cols = [c for c in df.columns]
     return joined.select(
-        (F.col(_OFFSET) + local + F.lit(1)).cast("bigint").alias(name), *cols
+        (F.col(_OFFSET) + local + F.lit(1)).cast("bigint").alias(name), *df.columns
+    )
+
+
+def rank_in_groups(
+    df: DataFrame, keys: list[str], *order: Column, name: str = "rank"
+) -> DataFrame:
+    """1-based rank of each row inside its ``keys`` group, with no limit.
+
+    A plain ``Window.partitionBy(keys)`` sorts a whole group in one task, which
+    stalls when one key holds a large share of the rows.  Here rows get a
+    global position in ``(keys, order)``; the range exchange behind it splits
+    a hot group across many tasks.  A group's rank is then its position minus
+    the group's first position.  The per-group minimum is a partial
+    aggregate, so no group is gathered in one place.
+    """
+    pos_name = "_global_pos"
+    positioned = with_position(df, *[F.col(k).asc_nulls_first() for k in keys], *order, name=pos_name)
+    firsts = positioned.groupBy(*keys).agg(F.min(pos_name).alias("_first_pos"))
+    firsts = firsts.select(*[F.col(k).alias(f"_grp_{k}") for k in keys], "_first_pos")
+    cond = [F.col(k).eqNullSafe(F.col(f"_grp_{k}")) for k in keys]
+    joined = positioned.join(firsts, cond)
+    return joined.select(
+        *[F.col(k) for k in keys],
+        (F.col(pos_name) - F.col("_first_pos") + F.lit(1)).cast("int").alias(name),
+        *[F.col(c) for c in df.columns if c not in keys],
     )
