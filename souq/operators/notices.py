@@ -31,15 +31,19 @@ def _arabic_digits(text: Column) -> Column:
     return F.translate(text, "0123456789", "٠١٢٣٤٥٦٧٨٩")
 
 
-def order_notifications(new_orders: DataFrame, users: DataFrame, max_admins: int = MAX_ADMINS) -> DataFrame:
+def order_notifications(
+    new_orders: DataFrame, users: DataFrame, max_admins: int = MAX_ADMINS, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """One notice to the buyer and one to every admin per new order.
 
-    ``new_orders`` has ``order_id`` and ``user_id``.  The admin list is
+    ``new_orders`` has ``order_id`` and ``user_id`` (plus any ``keep`` columns
+    carried onto every notice).  The admin list is
     checked against ``max_admins`` and broadcast so each task pairs its own
     orders with every admin; a larger list is paired by a shuffled product.
     """
     order_text = F.col("order_id").cast("string")
     buyers = new_orders.where(F.col("user_id").isNotNull()).select(
+        *keep,
         "order_id",
         "user_id",
         F.lit("buyer").alias("recipient"),
@@ -47,7 +51,8 @@ def order_notifications(new_orders: DataFrame, users: DataFrame, max_admins: int
         F.concat(F.lit("استلمنا طلبك رقم "), order_text, F.lit(" وسنبدأ تجهيزه قريبًا.")).alias("message"),
     )
     admins = broadcast_if_small(users.where(F.col("role") == "admin").select(F.col("id").alias("user_id")), max_admins)
-    to_admins = new_orders.select("order_id").join(admins, how="cross").select(
+    to_admins = new_orders.select(*keep, "order_id").join(admins, how="cross").select(
+        *keep,
         "order_id",
         "user_id",
         F.lit("admin").alias("recipient"),

@@ -46,10 +46,14 @@ def is_integer(v: Column) -> Column:
     return F.coalesce(json_type(v).isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.lit(False))
 
 
-def parse_messages(feed: DataFrame) -> DataFrame:
-    """Distinct messages with the body parsed: adds ``doc`` (variant) and ``malformed``."""
+def parse_messages(feed: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Messages with the body parsed: adds ``doc`` (variant) and ``malformed``.
+
+    ``dedupe`` keeps one row per ``seq``; a stream de-duplicates with its own
+    watermark or state instead.
+    """
     doc = F.try_parse_json("body")
-    parsed = distinct_deliveries(feed).withColumn("_doc", doc)
+    parsed = (distinct_deliveries(feed) if dedupe else feed).withColumn("_doc", doc)
     is_object = F.coalesce(json_type(F.col("_doc")).startswith("OBJECT"), F.lit(False))
     return parsed.select(
         "seq",
@@ -93,7 +97,7 @@ def quarantine(feed: DataFrame) -> DataFrame:
 _DIGITS = r"^[0-9]+$"
 
 
-def order_requests(feed: DataFrame) -> DataFrame:
+def order_requests(feed: DataFrame, dedupe: bool = True) -> DataFrame:
     """Order requests: one row per distinct ``seq`` of kind ``order``.
 
     ``items`` keeps the list order, with ``product_id`` (NULL unless a JSON
@@ -101,7 +105,7 @@ def order_requests(feed: DataFrame) -> DataFrame:
     which may exceed any stock).  ``valid_product``/``valid_quantity`` say
     whether each item passed those rules.
     """
-    m = parse_messages(feed).where(F.col("kind") == "order")
+    m = parse_messages(feed, dedupe).where(F.col("kind") == "order")
     doc = F.col("doc")
     raw_items = F.try_variant_get(doc, "$.items", "array<variant>")
 
@@ -136,9 +140,9 @@ def order_requests(feed: DataFrame) -> DataFrame:
     )
 
 
-def status_updates(feed: DataFrame) -> DataFrame:
+def status_updates(feed: DataFrame, dedupe: bool = True) -> DataFrame:
     """Status updates: one row per distinct ``seq`` of kind ``status``, fields as sent."""
-    m = parse_messages(feed).where(F.col("kind") == "status")
+    m = parse_messages(feed, dedupe).where(F.col("kind") == "status")
     doc = F.col("doc")
     return m.select(
         "seq",
@@ -154,9 +158,9 @@ def status_updates(feed: DataFrame) -> DataFrame:
     )
 
 
-def carrier_events(feed: DataFrame) -> DataFrame:
+def carrier_events(feed: DataFrame, dedupe: bool = True) -> DataFrame:
     """Carrier webhook messages with well-formed bodies, fields as sent."""
-    m = parse_messages(feed).where((F.col("kind") == "carrier") & ~F.col("malformed"))
+    m = parse_messages(feed, dedupe).where((F.col("kind") == "carrier") & ~F.col("malformed"))
     doc = F.col("doc")
     return m.select(
         "seq",
