@@ -370,3 +370,12 @@ def conform_extracts(extracts: list[DataFrame], table: str) -> DataFrame:
         out = out.unionByName(c)
     return out
 
+
+
+RESET_RECORDS_SQL = """
+SELECT 'shop_orders' AS table_name, CAST(0 AS BIGINT) AS rows_after
+UNION ALL SELECT 'order_items', 0
+UNION ALL SELECT 'order_status_history', 0
+UNION ALL SELECT 'notifications', 0
+UNION ALL SELECT 'shop_products', count(*) FROM shop_products
+"""

@@ -295,3 +295,95 @@ UNION ALL SELECT 'shop_users', 'enum', 'role', id, role FROM shop_users WHERE ro
 UNION ALL SELECT 'notifications', 'enum', 'type', id, type FROM notifications
   WHERE type NOT IN ('order_update','promotion','system')
 """
+
+# DuckDB reference SQL.  WS is JavaScript's white-space class; TRIM strips it from both ends.
+_WS = r"[ \t\n\x{0B}\f\r\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]"
+_NOT_WS_AT = r"[^@ \t\n\x{0B}\f\r\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]"
+
+
+def _trim_sql(col: str) -> str:
+    return f"regexp_replace({col}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+VALIDATE_USERS_SQL = f"""
+SELECT id, list_filter([
+  CASE WHEN coalesce({_trim_sql('name')} = '', true) THEN {{'field': 'name', 'rule': 'required'}} END,
+  CASE WHEN NOT coalesce(regexp_full_match(whatsapp, '01[0125][0-9]{{8}}'), false)
+       THEN {{'field': 'whatsapp', 'rule': 'format'}} END,
+  CASE WHEN email <> '' AND NOT regexp_full_match(email, '{_NOT_WS_AT}+@{_NOT_WS_AT}*\\.{_NOT_WS_AT}*')
+       THEN {{'field': 'email', 'rule': 'format'}} END,
+  CASE WHEN role NOT IN ('user', 'admin') THEN {{'field': 'role', 'rule': 'enum'}} END
+], lambda x: x IS NOT NULL) AS errors
+FROM shop_users
+"""
+
+VALIDATE_CATEGORIES_SQL = f"""
+SELECT id, {_trim_sql('description')} AS description, list_filter([
+  CASE WHEN coalesce({_trim_sql('name')} = '', true) THEN {{'field': 'name', 'rule': 'required'}} END,
+  CASE WHEN coalesce({_trim_sql('slug')} = '', true) THEN {{'field': 'slug', 'rule': 'required'}} END,
+  CASE WHEN sort_order < 0 THEN {{'field': 'sort_order', 'rule': 'min'}} END
+], lambda x: x IS NOT NULL) AS errors
+FROM shop_categories
+"""
+
+_ISO = "[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\\.[0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?"
+
+VALIDATE_STATUS_UPDATES_SQL = f"""
+WITH m AS (
+  SELECT DISTINCT ON (seq) seq, CASE WHEN json_valid(body) THEN body END AS body FROM inbound_messages
+  WHERE kind = 'status'),
+f AS (
+  SELECT seq, coalesce(json_type(body) = 'OBJECT', false) AS ok,
+    json_extract_string(body, '$.status') AS status, json_extract_string(body, '$.notes') AS notes,
+    json_extract_string(body, '$.tracking_number') AS tracking_number,
+    json_extract_string(body, '$.estimated_delivery') AS eta, json_extract_string(body, '$.actual_delivery') AS act
+  FROM m)
+SELECT seq, CASE WHEN ok THEN {_trim_sql('notes')} END AS notes,
+  CASE WHEN ok THEN {_trim_sql('tracking_number')} END AS tracking_number, list_filter([
+  CASE WHEN NOT ok THEN {{'field': 'body', 'rule': 'json'}} END,
+  CASE WHEN NOT ok OR status IS NULL
+         OR status NOT IN ('pending','confirmed','processing','shipped','delivered','cancelled','returned')
+       THEN {{'field': 'status', 'rule': 'enum'}} END,
+  CASE WHEN ok AND eta IS NOT NULL AND NOT (regexp_full_match(eta, '{_ISO}')
+         AND try_strptime(substr(eta, 1, 10), '%Y-%m-%d') IS NOT NULL)
+       THEN {{'field': 'estimated_delivery', 'rule': 'date'}} END,
+  CASE WHEN ok AND act IS NOT NULL AND NOT (regexp_full_match(act, '{_ISO}')
+         AND try_strptime(substr(act, 1, 10), '%Y-%m-%d') IS NOT NULL)
+       THEN {{'field': 'actual_delivery', 'rule': 'date'}} END
+], lambda x: x IS NOT NULL) AS errors
+FROM f
+"""
+
+VALIDATE_ORDERS_SQL = """
+WITH m AS (
+  SELECT DISTINCT ON (seq) seq, CASE WHEN json_valid(body) THEN body END AS body FROM inbound_messages
+  WHERE kind = 'order'),
+f AS (
+  SELECT seq, coalesce(json_type(body) = 'OBJECT', false) AS ok,
+    CASE WHEN json_type(body, '$.items') = 'ARRAY' THEN json_extract(body, '$.items[*]') END AS items,
+    json_extract_string(body, '$.shipping_address.name') AS n,
+    json_extract_string(body, '$.shipping_address.whatsapp') AS w,
+    json_extract_string(body, '$.shipping_address.address') AS a,
+    json_extract_string(body, '$.shipping_address.city') AS c
+  FROM m),
+g AS (
+  SELECT *,
+    coalesce(list_bool_or(list_transform(items, lambda x:
+      NOT coalesce(json_type(x, '$.product_id') IN ('UBIGINT', 'BIGINT'), false))), false) AS bad_product,
+    coalesce(list_bool_or(list_transform(items, lambda x: NOT coalesce(
+      (json_type(x, '$.quantity') IN ('UBIGINT', 'BIGINT') AND TRY_CAST(json_extract_string(x, '$.quantity') AS DOUBLE) >= 1)
+      OR (json_type(x, '$.quantity') = 'VARCHAR' AND regexp_full_match(json_extract_string(x, '$.quantity'), '[0-9]+')
+          AND TRY_CAST(json_extract_string(x, '$.quantity') AS DOUBLE) >= 1), false))), false) AS bad_quantity
+  FROM f)
+SELECT seq, list_filter([
+  CASE WHEN NOT ok THEN {'field': 'body', 'rule': 'json'} END,
+  CASE WHEN ok AND coalesce(len(items), 0) = 0 THEN {'field': 'items', 'rule': 'required'} END,
+  CASE WHEN ok AND bad_product THEN {'field': 'items.product_id', 'rule': 'format'} END,
+  CASE WHEN ok AND bad_quantity THEN {'field': 'items.quantity', 'rule': 'min'} END,
+  CASE WHEN ok AND coalesce(n, '') = '' THEN {'field': 'shipping_address.name', 'rule': 'required'} END,
+  CASE WHEN ok AND coalesce(w, '') = '' THEN {'field': 'shipping_address.whatsapp', 'rule': 'required'} END,
+  CASE WHEN ok AND coalesce(a, '') = '' THEN {'field': 'shipping_address.address', 'rule': 'required'} END,
+  CASE WHEN ok AND coalesce(c, '') = '' THEN {'field': 'shipping_address.city', 'rule': 'required'} END
+], lambda x: x IS NOT NULL) AS errors
+FROM g
+"""

@@ -215,3 +215,40 @@ FROM shop_orders o LEFT JOIN aliases a ON a.alias = translate(
   trim(coalesce(json_extract_string(shipping_address, '$.city'), ''), E' \t\n\r\f\x0B '), 'أإآةي', 'اااهى')
 WHERE o.status IN ('confirmed', 'processing') AND o.carrier_shipment_id IS NULL
 """
+
+BOOK_SHIPMENTS_SQL = r"""
+WITH u AS (
+  SELECT DISTINCT ON (seq) seq, body FROM inbound_messages
+  WHERE kind = 'status' AND json_type(CASE WHEN json_valid(body) THEN body END) = 'OBJECT'),
+f AS (
+  SELECT CASE WHEN json_type(body, '$.order_id') IN ('UBIGINT','BIGINT') THEN CAST(json_extract(body, '$.order_id') AS BIGINT) END
+    AS order_id, json_extract_string(body, '$.status') AS status,
+    json_extract_string(body, '$.estimated_delivery') AS eta, json_extract_string(body, '$.actual_delivery') AS act
+  FROM u),
+named AS (
+  SELECT DISTINCT order_id FROM f
+  WHERE status IN ('confirmed', 'processing')
+    AND (eta IS NULL OR (regexp_full_match(eta, '[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?')
+         AND try_strptime(substr(eta, 1, 10), '%Y-%m-%d') IS NOT NULL))
+    AND (act IS NULL OR (regexp_full_match(act, '[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?')
+         AND try_strptime(substr(act, 1, 10), '%Y-%m-%d') IS NOT NULL))),
+parts AS (
+  SELECT pos, zone, unnest(string_split(translate(gov, 'أإآةي', 'اااهى'), '-')
+    || string_split(translate(city, 'أإآةي', 'اااهى'), '-')) AS part FROM delivery_zones),
+aliases AS (
+  SELECT trim(part, E' \t\n\r\f\x0B ') AS alias, arg_min(zone, pos) AS zone FROM parts GROUP BY 1),
+b AS (
+  SELECT order_id, last.error AS error, last.sid AS sid, last.tid AS tid FROM (
+    SELECT order_id, arg_max({'error': error, 'sid': shipment_id, 'tid': tracking_number}, attempted_at) AS last
+    FROM (SELECT DISTINCT * FROM carrier_bookings) GROUP BY order_id))
+SELECT o.id AS order_id, CAST(coalesce(a.zone, 284) AS INT) AS zone,
+  coalesce(nullif(json_extract_string(o.shipping_address, '$.whatsapp'), ''),
+    nullif(json_extract_string(o.shipping_address, '$.phone'), ''), '01000000000') AS phone,
+  o.total_amount AS cash_amount, coalesce(b.order_id IS NOT NULL AND b.error IS NULL, false) AS booked,
+  CASE WHEN b.error IS NULL THEN b.sid END AS shipment_id, CASE WHEN b.error IS NULL THEN b.tid END AS tracking_number
+FROM shop_orders o JOIN named n ON n.order_id = o.id
+LEFT JOIN aliases a ON a.alias = translate(
+  trim(coalesce(json_extract_string(o.shipping_address, '$.city'), ''), E' \t\n\r\f\x0B '), 'أإآةي', 'اااهى')
+LEFT JOIN b ON b.order_id = o.id
+WHERE o.carrier_shipment_id IS NULL
+"""

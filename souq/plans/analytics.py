@@ -46,3 +46,10 @@ def category_performance(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_DATE
 def regional_performance(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_DATE, days: int = 30) -> DataFrame:
     t = Tables(spark, data_dir)
     return profit.regional_performance(t.shop_orders, as_of, days)
+
+
+def profit_report(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_DATE, days: int = 30) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return profit.profit_report(
+        t.shop_categories, t.shop_products, t.order_items, t.shop_orders, t.shop_users, as_of, days
+    )

@@ -18,6 +18,11 @@ CASES = [
     (processing.request_quota, quota.REQUEST_QUOTA_SQL),
     (processing.auth_request_quota, quota.AUTH_REQUEST_QUOTA_SQL),
     (processing.strict_request_quota, quota.STRICT_REQUEST_QUOTA_SQL),
+    (processing.validate_users, quality.VALIDATE_USERS_SQL),
+    (processing.validate_categories, quality.VALIDATE_CATEGORIES_SQL),
+    (processing.validate_orders, quality.VALIDATE_ORDERS_SQL),
+    (processing.validate_status_updates, quality.VALIDATE_STATUS_UPDATES_SQL),
+    (processing.book_shipments, shipping.BOOK_SHIPMENTS_SQL),
 ]
 
 

@@ -104,3 +104,22 @@ def test_golden_top_selling_and_categories(golden):
         ("c1", 1, 2, 200),
         ("c2", 1, 1, 50),
     ]
+
+
+def test_profit_report_document(spark, sf_dir):
+    import json
+
+    rows = analytics.profit_report(spark, sf_dir).collect()
+    assert len(rows) == 1
+    doc = json.loads(rows[0].document)
+    assert set(doc) == {
+        "orders_overview",
+        "profit_metrics",
+        "top_selling_products",
+        "top_customers",
+        "category_performance",
+        "regional_performance",
+    }
+    assert len(doc["top_customers"]) <= 15
+    expect = analytics.orders_overview(spark, sf_dir).collect()[0].asDict()
+    assert doc["orders_overview"] == expect
