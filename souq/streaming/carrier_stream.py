@@ -14,7 +14,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,6 +32,10 @@ OUTPUT_DDL = "seq bigint, order_id bigint, old_status string, new_status string,
 STATE_DDL = "status string, last_seq bigint"
 _COLUMNS = ["seq", "order_id", "old_status", "new_status", "received_at", "status"]
 
+# The state function is the only Python that runs on executors; shipping this
+# module by value means executors need pandas but not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def advance_order(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Apply one order's new carrier events in ``seq`` order, emitting status changes."""
