@@ -114,3 +114,59 @@ def auth_request_quota(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strict_request_quota(spark: SparkSession, data_dir: str) -> DataFrame:
     return quota.strict_request_quota(Tables(spark, data_dir).request_log)
+
+
+def _placement(spark: SparkSession, data_dir: str, mode: str = "snapshot"):
+    t = Tables(spark, data_dir)
+    requests = feeds.order_requests(t.inbound_messages)
+    decisions = placement.place_order_requests(requests, t.shop_products, t.shipping_regions, mode=mode)
+    return t, requests, decisions
+
+
+def placed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted order requests as new pending orders (ids derived from the request's ``seq``)."""
+    _, requests, decisions = _placement(spark, data_dir)
+    return placement.placed_orders(decisions, requests)
+
+
+def placed_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of the new orders, priced at current price and wholesale price."""
+    t, requests, decisions = _placement(spark, data_dir)
+    return placement.placed_lines(decisions, requests, t.shop_products)
+
+
+def stock_after_placement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products table after the new orders took their stock (no floor at zero)."""
+    t, requests, decisions = _placement(spark, data_dir)
+    lines = placement.placed_lines(decisions, requests, t.shop_products)
+    return placement.decrement_stock(t.shop_products, lines).select("id", "stock")
+
+
+def status_history_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History rows appended by valid status updates, one per update."""
+    t = Tables(spark, data_dir)
+    return status.status_history_rows(status.valid_status_updates(feeds.status_updates(t.inbound_messages), t.shop_orders))
+
+
+def rejected_status_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status updates left out, with the reason."""
+    t = Tables(spark, data_dir)
+    return status.rejected_status_updates(feeds.status_updates(t.inbound_messages), t.shop_orders)
+
+
+def quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inbound messages whose body is not a JSON object, kept with their raw text."""
+    return feeds.quarantine(Tables(spark, data_dir).inbound_messages)
+
+
+def carrier_booking_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One JSON carrier booking request per order waiting to ship."""
+    t = Tables(spark, data_dir)
+    return shipping.manifest_documents(shipping.shipment_manifest(t.shop_orders, t.delivery_zones))
+
+
+def carrier_history_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History rows for applied carrier events, made by the order's owner and quoting the carrier."""
+    t = Tables(spark, data_dir)
+    applied = status.apply_carrier_events(feeds.carrier_events(t.inbound_messages), t.shop_orders)
+    return status.carrier_history_rows(applied, t.shop_orders)

@@ -197,3 +197,30 @@ def test_bad_bodies(spark, shop):
     assert got[1].reason == "malformed"
     assert [got[s].reason for s in (2, 3, 5, 6)] == ["invalid_request"] * 4
     assert got[4].accepted and got[4].line_count == 1
+
+
+def test_side_outputs_agree(spark, sf_dir):
+    from pyspark.sql import functions as F
+
+    from souq.plans import processing
+
+    decisions = processing.place_order_requests(spark, sf_dir)
+    accepted = decisions.where("accepted")
+    orders = processing.placed_orders(spark, sf_dir)
+    lines = processing.placed_order_lines(spark, sf_dir)
+    assert orders.count() == accepted.count()
+    assert orders.select("id").distinct().count() == orders.count()
+    assert lines.select("id").distinct().count() == lines.count()
+    assert lines.count() == accepted.agg(F.sum("line_count")).collect()[0][0]
+    # Order totals are their lines at current price plus shipping.
+    per_order = lines.groupBy("order_id").agg(F.sum(F.col("quantity") * F.col("price_at_purchase")).alias("items"))
+    mismatched = orders.join(per_order, orders.id == per_order.order_id).where(
+        F.col("total_amount") != (F.col("items") + F.col("shipping_cost")).cast("decimal(10,2)")
+    )
+    assert mismatched.count() == 0
+    stock = {r.id: r.stock for r in processing.stock_after_placement(spark, sf_dir).collect()}
+    t = Tables(spark, sf_dir)
+    taken = {r.product_id: r.q for r in lines.groupBy("product_id").agg(F.sum("quantity").alias("q")).collect()}
+    for r in t.shop_products.select("id", "stock").collect():
+        expect = None if r.stock is None else r.stock - taken.get(r.id, 0)
+        assert stock[r.id] == expect
