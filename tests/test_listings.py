@@ -82,3 +82,26 @@ def test_like_term_escapes():
     assert catalog.like_contains("KA") == "%KA%"
     assert catalog.like_contains(r"a\b") == "%ab%"
     assert catalog.like_contains(r"50\%") == r"%50\%%"
+
+
+def test_running_totals_split_hot_keys(spark):
+    from pyspark.sql import functions as F
+
+    from souq.functions.prefix import block_bounds, hot_key_bounds, totals_before
+
+    # Key 0 holds most rows; several rows share an order value.
+    df = spark.range(0, 3000, numPartitions=6).select(
+        F.when(F.col("id") % 10 < 7, F.lit(0)).otherwise(F.col("id") % 5).alias("k"),
+        F.floor(F.col("id") / 2).cast("long").alias("o"),
+        (F.col("id") % 7).alias("v"),
+    )
+    rows = [(r.k, r.o, r.v) for r in df.collect()]
+    got = totals_before(df, "k", "o", ["v"], block_bounds(df, "o", 8))
+    expect = {}
+    for k, o, v in rows:
+        expect[(k, o)] = sum(v2 for k2, o2, v2 in rows if k2 == k and o2 < o)
+    assert {(r.k, r.o): r._before_v for r in got.collect()} == expect
+    assert got.count() == len(rows)
+    plain = totals_before(df, "k", "o", ["v"], [])
+    assert {(r.k, r.o): r._before_v for r in plain.collect()} == expect
+    assert hot_key_bounds(df, "k", "o", 8, max_rows=100) and not hot_key_bounds(df, "k", "o", 8)
