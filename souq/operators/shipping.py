@@ -82,8 +82,12 @@ def waiting_for_shipment(orders: DataFrame) -> DataFrame:
 
 def shipment_manifest(orders: DataFrame, zones: DataFrame) -> DataFrame:
     """Carrier booking request fields for each order waiting to ship."""
-    waiting = waiting_for_shipment(orders)
-    with_zone = resolve_zones(waiting.withColumn("city", F.coalesce(_addr("city"), F.lit(""))), zones)
+    return manifest_fields(waiting_for_shipment(orders), zones)
+
+
+def manifest_fields(orders: DataFrame, zones: DataFrame) -> DataFrame:
+    """Carrier booking request fields for the given orders; empty address fields take defaults."""
+    with_zone = resolve_zones(orders.withColumn("city", F.coalesce(_addr("city"), F.lit(""))), zones)
     return with_zone.select(
         F.col("id").alias("order_id"),
         F.coalesce(blank_to_null(_addr("name")), F.lit(DEFAULT_RECIPIENT)).alias("full_name"),
