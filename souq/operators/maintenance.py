@@ -379,3 +379,53 @@ UNION ALL SELECT 'order_status_history', 0
 UNION ALL SELECT 'notifications', 0
 UNION ALL SELECT 'shop_products', count(*) FROM shop_products
 """
+
+
+def next_categories(categories: DataFrame, changes: DataFrame, decisions: DataFrame, new_ids: DataFrame | None = None) -> DataFrame:
+    """The categories table after the accepted changes of ``upsert_categories``.
+
+    Updates replace name and slug (and ``description``/``sort_order`` when the
+    change carries them); inserts get ``sort_order`` 0 unless given and an id
+    derived from their change number.  Only these four columns can change.
+    """
+    accepted = changes.join(decisions.where(F.col("outcome").isin("updated", "inserted")).select("change_no"), "change_no")
+    writable = [c for c in CATEGORY_COLUMNS if c in accepted.columns]
+    updates = accepted.where(F.col("category_id").isNotNull()).select(
+        F.col("category_id").alias("id"), *[F.col(c).alias(f"_new_{c}") for c in writable], F.lit(True).alias("_upd")
+    )
+    kept = categories.join(updates, "id", "left").select(
+        *[F.when(F.col("_upd"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) if c in writable else F.col(c) for c in categories.columns]
+    )
+    inserts = accepted.where(F.col("category_id").isNull()).select(
+        F.xxhash64(F.lit("category"), F.col("change_no")).alias("id"),
+        *[F.col(c) for c in writable if c != "sort_order"],
+        (F.coalesce(F.col("sort_order"), F.lit(0)) if "sort_order" in writable else F.lit(0)).alias("sort_order"),
+    )
+    return kept.unionByName(inserts, allowMissingColumns=True)
+
+
+def next_regions(regions: DataFrame, changes: DataFrame, decisions: DataFrame, now, default_cost: str = "65.00") -> DataFrame:
+    """The regions table after the applied changes of ``upsert_regions``; changed rows get ``updated_at``."""
+    applied = changes.join(decisions.where(F.col("outcome") == "applied").select("change_no"), "change_no")
+    updates = applied.where(F.col("kind") == "update").select(
+        F.col("region_id").alias("id"), F.col("name").alias("_new_name"), F.lit(True).alias("_upd")
+    )
+    kept = regions.join(updates, "id", "left").select(
+        *[
+            F.when(F.col("_upd"), F.col("_new_name")).otherwise(F.col("name")).alias("name")
+            if c == "name"
+            else F.when(F.col("_upd"), ts_literal(now)).otherwise(F.col("updated_at")).alias("updated_at")
+            if c == "updated_at"
+            else F.col(c)
+            for c in regions.columns
+        ]
+    )
+    cost = F.col("shipping_cost") if "shipping_cost" in applied.columns else F.lit(default_cost)
+    inserts = applied.where(F.col("kind") == "insert").select(
+        F.xxhash64(F.lit("region"), F.col("change_no")).alias("id"),
+        "name",
+        F.coalesce(cost, F.lit(default_cost)).cast(MONEY).alias("shipping_cost"),
+        ts_literal(now).alias("created_at"),
+        ts_literal(now).alias("updated_at"),
+    )
+    return kept.unionByName(inserts, allowMissingColumns=True)

@@ -208,6 +208,29 @@ def _violation(df: DataFrame, table: str, rule: str, column: str, row_id: Column
     )
 
 
+def _row_rules(df: DataFrame, table: str) -> DataFrame:
+    """NOT NULL and enum violations of one table, found in a single pass over it."""
+    found = []
+    for column in REQUIRED.get(table, ()):
+        found.append((F.col(column).isNull(), "not_null", column, F.lit(None).cast("string")))
+    for name, column, allowed in ENUMS:
+        if name == table:
+            bad = F.col(column).isNotNull() & ~F.col(column).isin(list(allowed))
+            found.append((bad, "enum", column, F.col(column).cast("string")))
+    entries = [
+        F.when(cond, F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name"), value.alias("value")))
+        for cond, rule, col, value in found
+    ]
+    hits = df.select(F.col("id"), F.explode(F.array_compact(F.array(*entries))).alias("v"))
+    return hits.select(
+        F.lit(table).alias("table_name"),
+        F.col("v.rule").alias("rule"),
+        F.col("v.column_name").alias("column_name"),
+        F.col("id").cast("bigint").alias("row_id"),
+        F.col("v.value").alias("value"),
+    )
+
+
 def _duplicates(df: DataFrame, table: str, column: str) -> DataFrame:
     """One row per non-null value held by more than one row (partial counts, then a filter)."""
     dup = df.where(F.col(column).isNotNull()).groupBy(column).count().where(F.col("count") > 1)
@@ -227,13 +250,8 @@ def constraint_audit(tables: dict[str, DataFrame]) -> DataFrame:
         keys = tables[target].select(F.col("id").alias("_ref")).where(F.col("_ref").isNotNull())
         dangling = tables[name].where(F.col(column).isNotNull()).join(keys, F.col(column) == F.col("_ref"), "left_anti")
         parts.append(_violation(dangling, name, "foreign_key", column, F.col("id"), F.col(column)))
-    for name, columns in REQUIRED.items():
-        for column in columns:
-            missing = tables[name].where(F.col(column).isNull())
-            parts.append(_violation(missing, name, "not_null", column, F.col("id"), F.lit(None)))
-    for name, column, allowed in ENUMS:
-        bad = tables[name].where(F.col(column).isNotNull() & ~F.col(column).isin(list(allowed)))
-        parts.append(_violation(bad, name, "enum", column, F.col("id"), F.col(column)))
+    for name, df in tables.items():
+        parts.append(_row_rules(df, name))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
