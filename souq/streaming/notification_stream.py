@@ -26,9 +26,14 @@ def batch_notices(batch: DataFrame, products: DataFrame, regions: DataFrame, ord
     """Notices for one batch of distinct feed messages."""
     requests = feeds.order_requests(batch, dedupe=False)
     decided = placement.place_order_requests(requests, products, regions)
-    placed = decided.where("accepted").select("seq", placement.derived_id("order", F.col("seq")).alias("order_id"), "user_id")
-    new_order = notices.order_notifications(placed, users, keep=("seq",)).select(
-        F.col("seq").alias("source_seq"), "user_id", F.lit("order").alias("source"), "type", "message"
+    placed = decided.where("accepted").select(
+        "seq", placement.derived_id("order", F.col("seq")).alias("order_id"), "user_id", F.col("user_id").alias("_buyer")
+    )
+    # A buyer who is also an admin gets one notice per order, the buyer's.
+    new_order = (
+        notices.order_notifications(placed, users, keep=("seq", "_buyer"))
+        .where((F.col("recipient") == "buyer") | ~F.col("user_id").eqNullSafe(F.col("_buyer")))
+        .select(F.col("seq").alias("source_seq"), "user_id", F.lit("order").alias("source"), "type", "message")
     )
     valid = status.valid_status_updates(feeds.status_updates(batch, dedupe=False), orders)
     changed = notices.status_notifications(valid, orders).select(

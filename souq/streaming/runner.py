@@ -1,8 +1,9 @@
 """Shared plumbing for the streaming jobs: sources, batch-versioned sinks, runs.
 
 Sinks written from ``foreachBatch`` put each micro-batch in its own
-``batch_id=N`` folder and overwrite it on replay, so a batch retried after a
-failure or restart replaces its own output instead of duplicating it.
+``batch_id=N`` folder.  A batch replayed after a failure or restart is
+skipped when its folder was already committed (``_SUCCESS`` present), so
+output is neither duplicated nor deleted.
 """
 
 from __future__ import annotations
@@ -31,11 +32,21 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_tri
     return reader.parquet(pattern)
 
 
+def committed(spark: SparkSession, folder: str) -> bool:
+    """True when a Spark write to ``folder`` finished (its ``_SUCCESS`` marker exists)."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(os.path.join(folder, "_SUCCESS"))
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(marker))
+
+
 def batch_writer(path: str):
-    """``foreachBatch`` function writing each micro-batch to ``path/batch_id=N`` (replays overwrite)."""
+    """``foreachBatch`` function writing each micro-batch once to ``path/batch_id=N``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
+        folder = os.path.join(path, f"batch_id={batch_id}")
+        if not committed(batch.sparkSession, folder):
+            batch.write.mode("append").parquet(folder)
 
     return write
 

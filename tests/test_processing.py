@@ -71,6 +71,7 @@ def test_constraint_audit_finds_planted_faults(spark):
     def frame(rows, ddl):
         return spark.createDataFrame(rows, ddl)
 
+    # Rows made up for the test, each breaking one declared rule.
     users = frame([(1, "a", "x@e.com", None, "user"), (1, None, "x@e.com", None, "boss")], "id bigint, name string, email string, phone string, role string")
     cats = frame([(10, "c", "s")], "id bigint, name string, slug string")
     products = frame([(5, "p", "u", 1.0, 99, "gold")], "id bigint, name string, image_url string, price double, category_id bigint, badge string")

@@ -93,3 +93,27 @@ def test_streams_survive_restarts(spark, sf_dir, tmp_path, parts):
         feeds.distinct_deliveries(t.inbound_messages), t.shop_products, t.shipping_regions, t.shop_orders, t.shop_users
     )
     assert _rows(notes, NOTICE_COLS) == _rows(expect, NOTICE_COLS)
+
+
+def test_admin_buyer_gets_one_order_notice(spark):
+    import datetime as dt
+    import json
+    from decimal import Decimal
+
+    # Made-up shop for the test: user 1 is an admin who also places an order.
+    users = spark.createDataFrame([(1, "admin"), (2, "admin"), (3, "user")], "id bigint, role string")
+    products = spark.createDataFrame(
+        [(9, True, 5, Decimal("10"), None)],
+        "id bigint, is_active boolean, stock int, price decimal(10,2), wholesale_price decimal(10,2)",
+    )
+    regions = spark.createDataFrame([(1, "X", Decimal("65"))], "id bigint, name string, shipping_cost decimal(10,2)")
+    orders = spark.createDataFrame([], "id bigint, user_id bigint, status string")
+    body = json.dumps(
+        {"items": [{"product_id": 9, "quantity": 1}], "shipping_address": {"name": "n", "whatsapp": "w", "address": "a", "city": "X"}}
+    )
+    feed = spark.createDataFrame(
+        [(100, dt.datetime(2026, 7, 1), "order", 1, body), (101, dt.datetime(2026, 7, 1), "order", 3, body)],
+        "seq bigint, received_at timestamp_ntz, kind string, user_id bigint, body string",
+    )
+    got = sorted((r.source_seq, r.user_id) for r in batch_notices(feed, products, regions, orders, users).collect())
+    assert got == [(100, 1), (100, 2), (101, 1), (101, 2), (101, 3)]
