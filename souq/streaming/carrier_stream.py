@@ -37,23 +37,36 @@ _COLUMNS = ["seq", "order_id", "old_status", "new_status", "received_at", "statu
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+_NO_CHANGES = pd.DataFrame({c: pd.Series(dtype="object") for c in _COLUMNS})
+
+
 def advance_order(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply one order's new carrier events in ``seq`` order, emitting status changes."""
-    events = pd.concat(list(batches)).drop_duplicates("seq").sort_values("seq")
+    """Apply one order's new carrier events in ``seq`` order, emitting status changes.
+
+    An order has few events, so they are walked as plain lists: building and
+    slicing pandas frames per order would cost more than the work itself.
+    """
+    frames = list(batches)
+    events = frames[0] if len(frames) == 1 else pd.concat(frames)
+    seqs = events["seq"].tolist()
+    news = events["new_status"].tolist()
+    times = events["received_at"].tolist()
+    texts = events["status"].tolist()
     if state.exists:
         current, last_seq = state.get
     else:
         current, last_seq = events["_start"].iloc[0], None
-    applied = []
-    for row in events.itertuples(index=False):
-        if last_seq is not None and row.seq <= last_seq:
+    out = {c: [] for c in _COLUMNS}
+    for i in sorted(range(len(seqs)), key=seqs.__getitem__):
+        if last_seq is not None and seqs[i] <= last_seq:
             continue
-        if row.new_status != current:
-            applied.append((row.seq, key[0], current, row.new_status, row.received_at, row.status))
-            current = row.new_status
-        last_seq = row.seq
+        if news[i] != current:
+            for col, value in zip(_COLUMNS, (seqs[i], key[0], current, news[i], times[i], texts[i])):
+                out[col].append(value)
+            current = news[i]
+        last_seq = seqs[i]
     state.update((current, last_seq))
-    yield pd.DataFrame(applied, columns=_COLUMNS)
+    yield _NO_CHANGES if not out["seq"] else pd.DataFrame(out, columns=_COLUMNS)
 
 
 def carrier_changes(feed_stream: DataFrame, orders: DataFrame) -> DataFrame:

@@ -224,3 +224,33 @@ def test_side_outputs_agree(spark, sf_dir):
     for r in t.shop_products.select("id", "stock").collect():
         expect = None if r.stock is None else r.stock - taken.get(r.id, 0)
         assert stock[r.id] == expect
+
+
+def test_serial_matches_model_on_random_shops(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    line = st.tuples(st.integers(1, 4), st.integers(1, 4))
+    request = st.lists(line, min_size=1, max_size=3)
+
+    @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(st.integers(0, 6), min_size=4, max_size=4), st.lists(request, min_size=1, max_size=12))
+    def check(stocks, requests):
+        # Made-up shops and order requests for the test.
+        prods = {i + 1: {"is_active": True, "stock": s, "price": Decimal("1.00")} for i, s in enumerate(stocks)}
+        bodies = [
+            (seq + 1, json.dumps({"items": [{"product_id": p, "quantity": q} for p, q in req], "shipping_address": _address()}))
+            for seq, req in enumerate(requests)
+        ]
+        expected = model([(s, 7, b) for s, b in bodies], prods, [(1, "North", Decimal("65.00"))], serial=True)
+        products = spark.createDataFrame(
+            [(pid, True, p["stock"], p["price"], None) for pid, p in prods.items()],
+            "id bigint, is_active boolean, stock int, price decimal(10,2), wholesale_price decimal(10,2)",
+        )
+        regions = spark.createDataFrame([(1, "North", Decimal("65.00"))], "id bigint, name string, shipping_cost decimal(10,2)")
+        got = _spark_result(
+            placement.place_order_requests(feeds.order_requests(_feed(spark, bodies)), products, regions, mode="serial")
+        )
+        assert got == expected
+
+    check()
