@@ -7,6 +7,7 @@ from the same data folder as the shop tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from souq.operators import notices, placement, quality, quota, shipping, status
 from souq.sources import feeds
@@ -170,3 +171,26 @@ def carrier_history_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     applied = status.apply_carrier_events(feeds.carrier_events(t.inbound_messages), t.shop_orders)
     return status.carrier_history_rows(applied, t.shop_orders)
+
+
+def orders_after_status_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next orders table after the feed's valid status updates; changed rows get ``updated_at``."""
+    t = Tables(spark, data_dir)
+    updates = feeds.status_updates(t.inbound_messages)
+    changes = status.apply_status_updates(updates, t.shop_orders)
+    valid = status.valid_status_updates(updates, t.shop_orders)
+    last_at = valid.groupBy("order_id").agg(F.max("received_at").alias("_at"))
+    return status.updated_orders(t.shop_orders, changes.drop("updates_applied").join(last_at, "order_id"), F.col("_at"))
+
+
+def orders_after_carrier_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next orders table after applied carrier events: status, and the delivery date on delivered."""
+    t = Tables(spark, data_dir)
+    applied = status.apply_carrier_events(feeds.carrier_events(t.inbound_messages), t.shop_orders)
+    per_order = status.carrier_order_changes(applied)
+    last_at = applied.groupBy("order_id").agg(F.max("received_at").alias("_at"))
+    current = t.shop_orders.select(F.col("id").alias("order_id"), F.col("actual_delivery").alias("_was"))
+    changes = per_order.join(last_at, "order_id").join(current, "order_id").select(
+        "order_id", "status", F.coalesce("_delivered_on", "_was").alias("actual_delivery"), "_at"
+    )
+    return status.updated_orders(t.shop_orders, changes, F.col("_at"))

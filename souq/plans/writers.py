@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souq.operators import accounts, maintenance, notices, placement, shipping, status
+from souq.plans import processing
 from souq.sources import feeds
 from souq.sources.sinks import export_json, write_table
 from souq.sources.tables import Tables
@@ -69,15 +70,13 @@ def write_status_updates(spark: SparkSession, data_dir: str, out_dir: str) -> di
     t = Tables(spark, data_dir)
     updates = feeds.status_updates(t.inbound_messages)
     valid = status.valid_status_updates(updates, t.shop_orders)
-    changes = status.apply_status_updates(updates, t.shop_orders)
-    last_at = valid.groupBy("order_id").agg(F.max("received_at").alias("_at"))
-    orders = status.updated_orders(t.shop_orders, changes.drop("updates_applied").join(last_at, "order_id"), F.col("_at"))
+    orders = processing.orders_after_status_updates(spark, data_dir)
     owner_notes = notices.status_notifications(valid, t.shop_orders).join(valid.select("seq", "received_at"), "seq")
     rows = notices.notification_rows(owner_notes, F.lit(notices.STATUS_TITLE), F.col("received_at"))
     return _write_all(
         out_dir,
         {
-            "shop_orders": orders.drop("_at"),
+            "shop_orders": orders,
             "order_status_history": t.order_status_history.unionByName(status.status_history_rows(valid)),
             "notifications": t.notifications.unionByName(rows),
             "rejected_status_updates": status.rejected_status_updates(updates, t.shop_orders),
@@ -89,13 +88,7 @@ def write_carrier_events(spark: SparkSession, data_dir: str, out_dir: str) -> di
     """Apply carrier webhooks: next orders (status, delivery date) and history rows; no notices."""
     t = Tables(spark, data_dir)
     applied = status.apply_carrier_events(feeds.carrier_events(t.inbound_messages), t.shop_orders)
-    per_order = status.carrier_order_changes(applied)
-    last_at = applied.groupBy("order_id").agg(F.max("received_at").alias("_at"))
-    current = t.shop_orders.select(F.col("id").alias("order_id"), F.col("actual_delivery").alias("_was"))
-    changes = per_order.join(last_at, "order_id").join(current, "order_id").select(
-        "order_id", "status", F.coalesce("_delivered_on", "_was").alias("actual_delivery"), "_at"
-    )
-    orders = status.updated_orders(t.shop_orders, changes, F.col("_at"))
+    orders = processing.orders_after_carrier_events(spark, data_dir)
     return _write_all(
         out_dir,
         {
