@@ -19,9 +19,31 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+# Partition column of tables written partitioned (orders by month of creation).
+PARTITIONS = {"shop_orders": "created_month string"}
+
+
+def _is_partitioned(spark: SparkSession, path: str, column: str) -> bool:
+    """True when ``path`` is a folder holding ``column=...`` sub-folders."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder) or not fs.getFileStatus(folder).isDirectory():
+        return False
+    return any(st.getPath().getName().startswith(f"{column}=") for st in fs.listStatus(folder))
+
+
 def scan_table(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Read one shop table from Parquet with its declared schema."""
-    return spark.read.schema(schemas.schema(name)).parquet(path)
+    """Read one shop table from Parquet with its declared schema.
+
+    A table written partitioned (orders by ``created_month``) keeps its
+    partition column, so period filters can prune whole folders.
+    """
+    ddl = schemas.ddl(name)
+    part = PARTITIONS.get(name)
+    if part and _is_partitioned(spark, path, part.split()[0]):
+        ddl = f"{ddl}, {part}"
+    return spark.read.schema(ddl).parquet(path)
 
 
 class Tables:

@@ -54,3 +54,24 @@ def test_bookings_and_deletions(spark, sf_dir, tmp_path):
     reset = writers.write_reset(spark, sf_dir, str(tmp_path / "reset"), ["orders"])
     assert spark.read.parquet(reset["order_items"]).count() == 0
     assert spark.read.parquet(reset["notifications"]).count() == t.notifications.count()
+
+
+def test_period_reports_prune_month_partitions(spark, sf_dir, tmp_path):
+    import shutil
+
+    from souq.plans import analytics
+
+    data = tmp_path / "data"
+    data.mkdir()
+    for table in ("order_items", "shop_products", "shop_categories", "shop_users"):
+        shutil.copy(f"{sf_dir}/{table}.parquet", data / f"{table}.parquet")
+    orders = Tables(spark, sf_dir).shop_orders
+    orders.withColumn("created_month", F.date_format("created_at", "yyyy-MM")).write.partitionBy("created_month").parquet(
+        str(data / "shop_orders.parquet")
+    )
+    partitioned = Tables(spark, str(data)).shop_orders
+    assert "created_month" in partitioned.columns
+    plan = analytics.category_performance(spark, str(data))._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(created_month" in plan and "2026-06" in plan
+    got = sorted(tuple(r) for r in analytics.category_performance(spark, str(data)).collect())
+    assert got == sorted(tuple(r) for r in analytics.category_performance(spark, sf_dir).collect())
