@@ -80,15 +80,20 @@ def carrier_changes(feed_stream: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def start_carrier_stream(feed_stream: DataFrame, orders: DataFrame, checkpoint: str, output: str) -> StreamingQuery:
-    """Start the query appending status changes as Parquet (the file sink commits exactly once)."""
+def start_carrier_stream(
+    feed_stream: DataFrame, orders: DataFrame, checkpoint: str, output: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Start the query appending status changes as Parquet (the file sink commits exactly once).
+
+    ``trigger`` takes ``DataStreamWriter.trigger`` arguments; the default processes what is available and stops.
+    """
     return (
         carrier_changes(feed_stream, orders)
         .writeStream.outputMode("append")
         .format("parquet")
         .option("path", output)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
 

@@ -44,9 +44,17 @@ def batch_notices(batch: DataFrame, products: DataFrame, regions: DataFrame, ord
 
 
 def start_notification_stream(
-    feed_stream: DataFrame, tables: Tables, checkpoint: str, output: str, lateness: str = LATENESS
+    feed_stream: DataFrame,
+    tables: Tables,
+    checkpoint: str,
+    output: str,
+    lateness: str = LATENESS,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Start the query; each micro-batch's notices go to their own folder."""
+    """Start the query; each micro-batch's notices go to their own folder.
+
+    ``trigger`` takes ``DataStreamWriter.trigger`` arguments; the default processes what is available and stops.
+    """
     unique = (
         feed_stream.withColumn("_t", F.col("received_at").cast("timestamp"))
         .withWatermark("_t", lateness)
@@ -63,7 +71,7 @@ def start_notification_stream(
     return (
         unique.writeStream.foreachBatch(process)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
 

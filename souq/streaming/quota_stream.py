@@ -36,15 +36,23 @@ def quota_counts(log_stream: DataFrame, window: str, max_hits: int, lateness: st
 
 
 def start_quota_stream(
-    log_stream: DataFrame, checkpoint: str, output: str, window: str = GENERAL_LIMIT[0], max_hits: int = GENERAL_LIMIT[1]
+    log_stream: DataFrame,
+    checkpoint: str,
+    output: str,
+    window: str = GENERAL_LIMIT[0],
+    max_hits: int = GENERAL_LIMIT[1],
+    trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Start the counting query; it resumes from ``checkpoint`` when that exists."""
+    """Start the counting query; it resumes from ``checkpoint`` when that exists.
+
+    ``trigger`` takes ``DataStreamWriter.trigger`` arguments; the default processes what is available and stops.
+    """
     counts = quota_counts(log_stream, window, max_hits)
     return (
         counts.writeStream.outputMode("update")
         .foreachBatch(batch_writer(output))
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
 
