@@ -91,8 +91,8 @@ def _spark_result(df):
     }
 
 
-@pytest.mark.parametrize("serial", [False, True], ids=["snapshot", "serial"])
-def test_matches_one_at_a_time_model(spark, sf_dir, serial):
+@pytest.mark.parametrize("serial,prune", [(False, 0), (True, None), (True, 0)], ids=["snapshot", "serial", "serial-pruned"])
+def test_matches_one_at_a_time_model(spark, sf_dir, serial, prune):
     con = duckdb.connect()
     msgs = con.execute(
         f"SELECT DISTINCT ON (seq) seq, user_id, body FROM '{os.path.join(sf_dir, 'inbound_messages.parquet')}' "
@@ -115,6 +115,7 @@ def test_matches_one_at_a_time_model(spark, sf_dir, serial):
             t.shop_products,
             t.shipping_regions,
             mode="serial" if serial else "snapshot",
+            prune_above=placement.PRUNE_ABOVE_LINES if prune is None else prune,
         )
     )
     assert got == expected
@@ -249,7 +250,9 @@ def test_serial_matches_model_on_random_shops(spark):
         )
         regions = spark.createDataFrame([(1, "North", Decimal("65.00"))], "id bigint, name string, shipping_cost decimal(10,2)")
         got = _spark_result(
-            placement.place_order_requests(feeds.order_requests(_feed(spark, bodies)), products, regions, mode="serial")
+            placement.place_order_requests(
+                feeds.order_requests(_feed(spark, bodies)), products, regions, mode="serial", prune_above=0
+            )
         )
         assert got == expected
 
