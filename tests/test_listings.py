@@ -104,3 +104,66 @@ def test_running_totals_split_hot_keys(spark):
     plain = totals_before(df, "k", "o", ["v"], [])
     assert {(r.k, r.o): r._before_v for r in plain.collect()} == expect
     assert hot_key_bounds(df, "k", "o", 8, max_rows=100) and not hot_key_bounds(df, "k", "o", 8)
+
+
+_SORT_SQL = {
+    "catalog": "coalesce(p.sort_order, 0), p.created_at DESC NULLS FIRST, p.id",
+    "best_selling": "coalesce(s.q, 0) DESC, p.created_at DESC NULLS FIRST, p.id",
+    "newest": "p.created_at DESC NULLS FIRST, p.id",
+    "price_asc": "p.price, p.created_at DESC NULLS FIRST, p.id",
+    "price_desc": "p.price DESC, p.created_at DESC NULLS FIRST, p.id",
+    "name_asc": "p.name, p.id",
+    "stock_asc": "p.stock ASC NULLS LAST, p.created_at DESC NULLS FIRST, p.id",
+    "stock_desc": "p.stock DESC NULLS FIRST, p.created_at DESC NULLS FIRST, p.id",
+}
+
+
+@pytest.mark.parametrize("sort", sorted(_SORT_SQL))
+def test_catalog_sorts_and_pages(spark, sf_dir, duck, sort):
+    from souq.sources.tables import Tables
+
+    t = Tables(spark, sf_dir)
+    got = catalog.product_catalog(
+        t.shop_products, t.shop_categories, t.order_items, sort=sort, limit=7, offset=3, include_inactive=True
+    )
+    sql = f"""
+    WITH s AS (SELECT product_id, sum(quantity) AS q FROM order_items WHERE product_id IS NOT NULL GROUP BY 1)
+    SELECT row_number() OVER (ORDER BY {_SORT_SQL[sort]}) AS position, p.id
+    FROM shop_products p LEFT JOIN s ON s.product_id = p.id
+    ORDER BY position LIMIT 7 OFFSET 3
+    """
+    expect = [tuple(r) for r in duck.execute(sql).fetchall()]
+    assert [(r.position, r.id) for r in got.orderBy("position").collect()] == expect
+
+
+def test_catalog_filters_and_cost_mask(spark, sf_dir, duck):
+    from souq.sources.tables import Tables
+
+    t = Tables(spark, sf_dir)
+    cat_id, slug = duck.execute("SELECT id, slug FROM shop_categories ORDER BY id LIMIT 1").fetchone()
+    by_id = catalog.product_catalog(t.shop_products, t.shop_categories, t.order_items, category_id=cat_id, badge="featured")
+    expect = duck.execute(
+        f"SELECT count(*) FROM shop_products WHERE is_active AND category_id = {cat_id} AND badge = 'featured'"
+    ).fetchone()[0]
+    assert by_id.count() == expect
+    by_slug = catalog.product_catalog(t.shop_products, t.shop_categories, t.order_items, category_slug=slug)
+    assert by_slug.count() == duck.execute(
+        f"SELECT count(*) FROM shop_products WHERE is_active AND category_id = {cat_id}"
+    ).fetchone()[0]
+    assert "wholesale_price" not in catalog.mask_costs(by_slug, "user").columns
+    assert "wholesale_price" in catalog.mask_costs(by_slug, "admin").columns
+
+
+def test_paged_lists(spark, sf_dir, duck):
+    from souq.sources.tables import Tables
+
+    t = Tables(spark, sf_dir)
+    page = order_views.order_list(t.shop_orders, t.shop_users, status="pending", limit=5, offset=10)
+    expect = duck.execute(
+        "SELECT id FROM shop_orders WHERE status = 'pending' ORDER BY created_at DESC NULLS FIRST, id DESC LIMIT 5 OFFSET 10"
+    ).fetchall()
+    assert [r.id for r in page.orderBy("position").collect()] == [e[0] for e in expect]
+    assert [r.position for r in page.orderBy("position").collect()] == list(range(11, 16))
+    users = catalog.user_search(t.shop_users, limit=4)
+    expect = duck.execute("SELECT id FROM shop_users ORDER BY created_at DESC NULLS FIRST, id LIMIT 4").fetchall()
+    assert [r.id for r in users.orderBy("position").collect()] == [e[0] for e in expect]
