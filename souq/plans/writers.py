@@ -165,3 +165,11 @@ def write_reset(spark: SparkSession, data_dir: str, out_dir: str, targets: list[
     names = ("shop_orders", "order_items", "order_status_history", "notifications", "shop_products")
     return _write_all(out_dir, maintenance.reset_records({n: getattr(t, n) for n in names}, targets))
 
+
+
+def write_ingested_feed(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+    """Write the inbound feed as typed order, status and carrier tables plus a quarantine of malformed bodies."""
+    from souq.streaming.ingest_stream import typed_outputs
+
+    distinct = feeds.distinct_deliveries(Tables(spark, data_dir).inbound_messages)
+    return _write_all(out_dir, typed_outputs(distinct))

@@ -117,3 +117,16 @@ def test_admin_buyer_gets_one_order_notice(spark):
     )
     got = sorted((r.source_seq, r.user_id) for r in batch_notices(feed, products, regions, orders, users).collect())
     assert got == [(100, 1), (100, 2), (101, 1), (101, 2), (101, 3)]
+
+
+def test_ingest_stream_equals_batch_and_restarts(spark, sf_dir, tmp_path):
+    from souq.streaming import ingest_stream
+
+    data = str(tmp_path / "data")
+    os.makedirs(os.path.join(data, "inbound_messages.parquet"))
+    staged = _split_feed(spark, sf_dir, str(tmp_path / "feed"), "inbound_messages", 2)
+    for i in range(2):
+        _publish(staged[i], os.path.join(data, "inbound_messages.parquet"), i)
+        got = ingest_stream.ingest_stream(spark, data, run="ingest")
+    expect = feeds.ingest_inbound_messages(Tables(spark, sf_dir).inbound_messages)
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expect.collect())

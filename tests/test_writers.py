@@ -75,3 +75,12 @@ def test_period_reports_prune_month_partitions(spark, sf_dir, tmp_path):
     assert "PartitionFilters: [isnotnull(created_month" in plan and "2026-06" in plan
     got = sorted(tuple(r) for r in analytics.category_performance(spark, str(data)).collect())
     assert got == sorted(tuple(r) for r in analytics.category_performance(spark, sf_dir).collect())
+
+
+def test_ingested_feed_tables(spark, sf_dir, tmp_path):
+    paths = writers.write_ingested_feed(spark, sf_dir, str(tmp_path / "ingest"))
+    t = Tables(spark, sf_dir)
+    distinct = t.inbound_messages.dropDuplicates(["seq"])
+    total = sum(spark.read.parquet(paths[n]).count() for n in ("orders", "status_updates", "carrier_events", "quarantine"))
+    assert total == distinct.count()
+    assert spark.read.parquet(paths["messages"]).count() == distinct.count()
