@@ -17,6 +17,19 @@ from pyspark.sql import functions as F
 GENERAL_LIMIT = ("15 minutes", 200)
 AUTH_LIMIT = ("15 minutes", 10)
 STRICT_LIMIT = ("1 hour", 20)
+# The same limiters with the shop's development settings.
+DEVELOPMENT_LIMITS = {
+    "general": ("15 minutes", 2000),
+    "auth": ("15 minutes", 100),
+    "strict": ("1 hour", 500),
+}
+PRODUCTION_LIMITS = {"general": GENERAL_LIMIT, "auth": AUTH_LIMIT, "strict": STRICT_LIMIT}
+
+
+def limiter(name: str, environment: str = "production") -> tuple[str, int]:
+    """``(window, max_hits)`` of a named limiter in ``production`` or ``development``."""
+    presets = PRODUCTION_LIMITS if environment == "production" else DEVELOPMENT_LIMITS
+    return presets[name]
 # Paths of the sign-in and sign-up endpoints.
 AUTH_PATHS = ("/api/auth/login", "/api/auth/register", "/api/auth/admin-login")
 

@@ -66,3 +66,18 @@ class Tables:
                 self.spark, name, table_path(self.data_dir, name)
             )
         return self._cache[name]
+
+
+def scan_database_table(spark: SparkSession, url: str, name: str, properties: dict[str, str]) -> DataFrame:
+    """Read one shop table from a live database over JDBC, typed as declared.
+
+    ``properties`` carries the driver class and credentials.  The declared
+    schema is applied with ``customSchema`` so money stays ``decimal(10,2)``;
+    for large tables pass ``partitionColumn``, ``lowerBound``, ``upperBound``
+    and ``numPartitions`` in ``properties`` to read in parallel.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", name)
+    reader = reader.option("customSchema", schemas.ddl(name).replace("timestamp_ntz", "timestamp"))
+    for key, value in properties.items():
+        reader = reader.option(key, value)
+    return reader.load()

@@ -110,3 +110,11 @@ def test_constraint_audit_finds_planted_faults(spark):
             ("notifications", "enum", "type", 11, "spam"),
         ]
     )
+
+
+def test_limiter_presets():
+    from souq.operators.quota import limiter
+
+    assert limiter("general") == ("15 minutes", 200)
+    assert limiter("auth", "development") == ("15 minutes", 100)
+    assert limiter("strict", "development") == ("1 hour", 500)
