@@ -30,6 +30,8 @@ def limiter(name: str, environment: str = "production") -> tuple[str, int]:
     """``(window, max_hits)`` of a named limiter in ``production`` or ``development``."""
     presets = PRODUCTION_LIMITS if environment == "production" else DEVELOPMENT_LIMITS
     return presets[name]
+
+
 # Paths of the sign-in and sign-up endpoints.
 AUTH_PATHS = ("/api/auth/login", "/api/auth/register", "/api/auth/admin-login")
 
