@@ -91,8 +91,10 @@ def _spark_result(df):
     }
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("serial,prune", [(False, 0), (True, None), (True, 0)], ids=["snapshot", "serial", "serial-pruned"])
-def test_matches_one_at_a_time_model(spark, sf_dir, serial, prune):
+def test_matches_one_at_a_time_model(spark, folder, serial, prune):
+    sf_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     con = duckdb.connect()
     msgs = con.execute(
         f"SELECT DISTINCT ON (seq) seq, user_id, body FROM '{os.path.join(sf_dir, 'inbound_messages.parquet')}' "
