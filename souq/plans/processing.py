@@ -194,3 +194,10 @@ def orders_after_carrier_events(spark: SparkSession, data_dir: str) -> DataFrame
         "order_id", "status", F.coalesce("_delivered_on", "_was").alias("actual_delivery"), "_at"
     )
     return status.updated_orders(t.shop_orders, changes, F.col("_at"))
+
+
+def serial_stock_after_placement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products table after requests were placed one at a time in arrival order."""
+    t, requests, decisions = _placement(spark, data_dir, mode="serial")
+    lines = placement.placed_lines(decisions, requests, t.shop_products)
+    return placement.decrement_stock(t.shop_products, lines).select("id", "stock")

@@ -259,3 +259,15 @@ def test_serial_matches_model_on_random_shops(spark):
         assert got == expected
 
     check()
+
+
+def test_serial_stock_never_oversells(spark, sf_dir):
+    from souq.plans import processing
+
+    after = {r.id: r.stock for r in processing.serial_stock_after_placement(spark, sf_dir).collect()}
+    before = {r.id: r.stock for r in Tables(spark, sf_dir).shop_products.select("id", "stock").collect()}
+    for pid, stock in before.items():
+        if stock is not None and stock >= 0:
+            assert after[pid] >= 0
+        if stock is None:
+            assert after[pid] is None
