@@ -66,7 +66,11 @@ def start_notification_stream(
     orders, users = tables.shop_orders, tables.shop_users
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        # The batch feeds two branches (orders and status updates): keep it
+        # so the de-duplicated micro-batch is computed once.
+        batch = batch.persist()
         write(batch_notices(batch, products, regions, orders, users), batch_id)
+        batch.unpersist()
 
     return (
         unique.writeStream.foreachBatch(process)
