@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def section(name: str, df: DataFrame, single: bool) -> DataFrame:
-    """One dashboard section as ``(section, payload JSON)``.
+    """One document section as ``(section, payload JSON)``.
 
     Sections are bounded (one-row figures or top-k lists), so gathering a
     section's rows into one JSON array touches at most a few rows.
