@@ -84,3 +84,20 @@ def test_ingested_feed_tables(spark, sf_dir, tmp_path):
     total = sum(spark.read.parquet(paths[n]).count() for n in ("orders", "status_updates", "carrier_events", "quarantine"))
     assert total == distinct.count()
     assert spark.read.parquet(paths["messages"]).count() == distinct.count()
+
+
+def test_user_deletion_modes(spark, sf_dir, tmp_path):
+    t = Tables(spark, sf_dir)
+    victims = t.shop_users.where("role = 'user'").orderBy("id").limit(20).select("id")
+    owned = t.shop_orders.join(victims.withColumnRenamed("id", "user_id"), "user_id", "left_semi")
+    actor = t.shop_users.where("role = 'admin'").agg(F.min("id")).collect()[0][0]
+    kept = writers.write_user_deletion(spark, sf_dir, str(tmp_path / "nulls"), victims, actor, mode="set_null")
+    orders = spark.read.parquet(kept["shop_orders"])
+    assert orders.count() == t.shop_orders.count()
+    assert orders.join(victims.withColumnRenamed("id", "user_id"), "user_id", "left_semi").count() == 0
+    gone = writers.write_user_deletion(spark, sf_dir, str(tmp_path / "cascade"), victims, actor, mode="cascade")
+    assert spark.read.parquet(gone["shop_orders"]).count() == t.shop_orders.count() - owned.count()
+    lines = spark.read.parquet(gone["order_items"])
+    assert lines.join(owned.select(F.col("id").alias("order_id")), "order_id", "left_semi").count() == 0
+    notes = spark.read.parquet(gone["notifications"])
+    assert notes.join(victims.withColumnRenamed("id", "user_id"), "user_id", "left_semi").count() == 0
