@@ -37,7 +37,6 @@ def resolve_claims(
     order: str,
     keys: list[str],
     opening_clash: Column | None = None,
-    max_rounds: int = 500,
 ) -> DataFrame:
     """``(order, accepted, clash_keys)`` for every change.
 
@@ -61,9 +60,11 @@ def resolve_claims(
         .alias("decision"),
     )
     state = cut_lineage(state)
-    for _ in range(max_rounds):
-        if state.where(F.col("decision").isNull()).limit(1).count() == 0:
-            break
+    open_before = None
+    while open_count := state.where(F.col("decision").isNull()).count():
+        if open_count == open_before:
+            raise RuntimeError(f"batch uniqueness settled none of {open_count} changes in a round")
+        open_before = open_count
         live = claims.join(state.where(F.coalesce(F.col("decision"), F.lit("open")) != "rejected"), "_order")
         firsts = live.groupBy("key", "value").agg(
             F.min(F.when(F.col("decision") == "accepted", F.col("_order"))).alias("_acc_min"),
@@ -85,8 +86,6 @@ def resolve_claims(
             "_order", F.coalesce(F.col("decision"), F.col("_new")).alias("decision")
         )
         state = cut_lineage(state)
-    else:
-        raise RuntimeError(f"batch uniqueness did not settle within {max_rounds} rounds")
     accepted = state.where(F.col("decision") == "accepted").select("_order")
     return _explain(claims, state, accepted, base, order)
 

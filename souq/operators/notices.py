@@ -17,9 +17,9 @@ ORDER_UPDATE = "order_update"
 MAX_ADMINS = 10_000
 
 # Notice texts (Arabic): order received (buyer), new order (admins), status update.
-BUYER_TITLE = "تم استلام طلبك"
-ADMIN_TITLE = "طلب جديد"
-STATUS_TITLE = "تحديث حالة الطلب"
+BUYER_TITLE = "وصلنا طلبك بنجاح"
+ADMIN_TITLE = "طلب بانتظار المراجعة"
+STATUS_TITLE = "مستجدات طلبك"
 
 
 def channel(user_id: Column) -> Column:

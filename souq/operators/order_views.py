@@ -134,7 +134,7 @@ def order_history(history: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def order_detail(
+def order_documents(
     orders: DataFrame,
     users: DataFrame,
     items: DataFrame,
@@ -164,11 +164,17 @@ def order_detail(
         "user_name",
         "user_email",
         "item_count",
+        "items",
         F.coalesce(F.size("history"), F.lit(0)).cast("int").alias("history_count"),
         _empty_if_null("history", _HISTORY_DDL).alias("history"),
     )
 
 
+def order_detail(*tables: DataFrame, order_ids: DataFrame | None = None) -> DataFrame:
+    """Orders with their buyer, counts and status history; takes what ``order_documents`` takes."""
+    return order_documents(*tables, order_ids=order_ids).drop("items")
+
+
 def visible_orders(orders: DataFrame, viewers: DataFrame, max_admins: int = 10_000) -> DataFrame:
     """``(viewer_id, order_id)`` pairs a viewer may see.
 

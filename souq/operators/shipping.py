@@ -164,6 +164,12 @@ def book_shipments(
     )
 
 
+def failed_bookings(outcomes: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Orders (``order_id``) whose booking was tried with an error and never came through."""
+    tried = bookings.where(F.col("error").isNotNull()).select("order_id")
+    return outcomes.where(~F.col("booked")).select("order_id").join(tried, "order_id", "left_semi")
+
+
 def attach_shipments(orders: DataFrame, outcomes: DataFrame, waybill_base: str) -> DataFrame:
     """Orders with carrier ids and waybill link set where a booking succeeded.
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from souq.functions.columns import blank_to_null, js_trim
 from souq.operators.placement import derived_id
-from souq.operators.quality import is_iso_date
 from souq.schemas import ORDER_STATUSES
 
 # Arabic labels the shop shows for each order status.
@@ -41,17 +40,22 @@ def _date_or_null(col: Column) -> Column:
     return F.try_to_date(F.substring(col, 1, 10), "yyyy-MM-dd")
 
 
+def _is_date(col: Column) -> Column:
+    """True for a calendar date written YYYY-MM-DD, with nothing after it."""
+    return F.coalesce(col.rlike(r"^\d{4}-\d{2}-\d{2}$") & F.try_to_date(col, "yyyy-MM-dd").isNotNull(), F.lit(False))
+
+
 def checked_status_updates(updates: DataFrame, orders: DataFrame) -> DataFrame:
     """Status updates with ``reason``: NULL when valid, else why the update is left out.
 
-    Valid: a well-formed body, a status from the list (exact text), ISO dates
-    when given, and an ``order_id`` that names an order.
+    Valid: a well-formed body, a status from the list (exact text), dates
+    (YYYY-MM-DD) when given, and an ``order_id`` that names an order.
     """
     known = orders.select(F.col("id").alias("order_id"), F.lit(True).alias("_known"))
     checked = updates.join(known, "order_id", "left")
 
     def bad_date(c: str) -> Column:
-        return F.col(c).isNotNull() & ~is_iso_date(F.col(c))
+        return F.col(c).isNotNull() & ~_is_date(F.col(c))
 
     reason = (
         F.when(F.col("malformed"), F.lit("malformed"))
@@ -185,26 +189,23 @@ def classify_carrier_events(events: DataFrame) -> DataFrame:
     )
 
 
-def _first_order_by(orders: DataFrame, key: str) -> DataFrame:
-    """One order per key value: the lowest id (partial ``min`` per key)."""
-    return orders.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_k")).agg(F.min("id").alias("_oid"))
-
-
 def match_carrier_events(classified: DataFrame, orders: DataFrame) -> DataFrame:
     """Adds ``order_id``: shipment id first, then carrier tracking, then manual tracking.
 
-    An OR-join would plan as a nested loop; three equi-joins on
-    de-duplicated keys keep it a hash or sort-merge join.
+    The orders are read once and reduced to the numbers that the feed names;
+    of several orders with one number, the lowest id counts.
     """
-    by_shipment = _first_order_by(orders, "carrier_shipment_id").select(F.col("_k").alias("_k1"), F.col("_oid").alias("_o1"))
-    by_carrier = _first_order_by(orders, "carrier_tracking_number").select(F.col("_k").alias("_k2"), F.col("_oid").alias("_o2"))
-    by_manual = _first_order_by(orders, "tracking_number").select(F.col("_k").alias("_k3"), F.col("_oid").alias("_o3"))
-    m = (
-        classified.join(by_shipment, F.col("_sid") == F.col("_k1"), "left")
-        .join(by_carrier, F.col("_tid") == F.col("_k2"), "left")
-        .join(by_manual, F.col("_tid") == F.col("_k3"), "left")
-    )
-    return m.withColumn("order_id", F.coalesce("_o1", "_o2", "_o3")).drop("_k1", "_k2", "_k3", "_o1", "_o2", "_o3")
+    named = classified.select(
+        F.explode(F.array(F.struct(F.lit("shipment").alias("by"), F.col("_sid").alias("number")), F.struct(F.lit("tracking").alias("by"), F.col("_tid").alias("number")))).alias("n")
+    ).select("n.*").where("number IS NOT NULL").distinct()
+    numbers = [("shipment", 1, "carrier_shipment_id"), ("tracking", 2, "carrier_tracking_number"), ("tracking", 3, "tracking_number")]
+    held = orders.select(
+        "id", F.explode(F.array(*(F.struct(F.lit(by).alias("by"), F.lit(rank).alias("rank"), F.col(c).alias("number")) for by, rank, c in numbers))).alias("n")
+    ).select("id", "n.*")
+    found = held.join(named, ["by", "number"]).groupBy("by", "number").agg(F.min(F.struct("rank", "id"))["id"].alias("_oid"))
+    one = lambda by, key, oid: found.where(F.col("by") == by).select(F.col("number").alias(key), F.col("_oid").alias(oid))
+    matched = classified.join(one("shipment", "_k1", "_o1"), F.col("_sid") == F.col("_k1"), "left").join(one("tracking", "_k2", "_o2"), F.col("_tid") == F.col("_k2"), "left")
+    return matched.withColumn("order_id", F.coalesce("_o1", "_o2")).drop("_k1", "_k2", "_o1", "_o2")
 
 
 def recognised_carrier_events(events: DataFrame, orders: DataFrame) -> DataFrame:
@@ -213,18 +214,22 @@ def recognised_carrier_events(events: DataFrame, orders: DataFrame) -> DataFrame
     return match_carrier_events(classified, orders)
 
 
-def apply_carrier_events(events: DataFrame, orders: DataFrame) -> DataFrame:
+def apply_carrier_events(events: DataFrame, orders: DataFrame, current: DataFrame | None = None) -> DataFrame:
     """Events that change their order's status: ``seq, order_id, old_status, new_status``.
 
     Per order and in ``seq`` order, starting from the order's current status,
     an event applies only if it differs from the status before it; since an
     event leaves the order at its own status either way, the status before it
-    is the previous event's (or the starting one).
+    is the previous event's (or the starting one).  ``current`` (``order_id,
+    current_status``) names orders whose status has changed since ``orders``.
     """
     matched = recognised_carrier_events(events, orders).where(F.col("order_id").isNotNull())
     start = orders.select(F.col("id").alias("order_id"), F.col("status").alias("_start"))
+    started = matched.join(start, "order_id")
+    if current is not None:
+        started = started.join(current, "order_id", "left").withColumn("_start", F.coalesce("current_status", "_start"))
     seq_order = Window.partitionBy("order_id").orderBy("seq")
-    with_prev = matched.join(start, "order_id").withColumn(
+    with_prev = started.withColumn(
         "old_status", F.coalesce(F.lag("new_status").over(seq_order), F.col("_start"))
     )
     applied = with_prev.where(~F.col("new_status").eqNullSafe(F.col("old_status")))

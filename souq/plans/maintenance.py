@@ -26,7 +26,7 @@ def export_order_documents(spark: SparkSession, data_dir: str, out_path: str | N
     With ``out_path`` the documents are also written there as JSON-lines files.
     """
     t = Tables(spark, data_dir)
-    docs = order_views.order_detail(t.shop_orders, t.shop_users, t.order_items, t.shop_products, t.order_status_history)
+    docs = order_views.order_documents(t.shop_orders, t.shop_users, t.order_items, t.shop_products, t.order_status_history)
     if out_path is not None:
         export_json(docs, out_path)
     return docs.select(F.col("id").alias("order_id"), F.to_json(F.struct(*docs.columns)).alias("document"))

@@ -176,11 +176,14 @@ def carrier_history_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_after_status_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next orders table after the feed's valid status updates; changed rows get ``updated_at``."""
     t = Tables(spark, data_dir)
-    updates = feeds.status_updates(t.inbound_messages)
-    changes = status.apply_status_updates(updates, t.shop_orders)
-    valid = status.valid_status_updates(updates, t.shop_orders)
-    last_at = valid.groupBy("order_id").agg(F.max("received_at").alias("_at"))
-    return status.updated_orders(t.shop_orders, changes.drop("updates_applied").join(last_at, "order_id"), F.col("_at"))
+    return orders_after_updates(t.shop_orders, feeds.status_updates(t.inbound_messages))
+
+
+def orders_after_updates(orders: DataFrame, updates: DataFrame) -> DataFrame:
+    """``orders`` after the valid ones among ``updates``."""
+    changes = status.apply_status_updates(updates, orders)
+    last_at = status.valid_status_updates(updates, orders).groupBy("order_id").agg(F.max("received_at").alias("_at"))
+    return status.updated_orders(orders, changes.drop("updates_applied").join(last_at, "order_id"), F.col("_at"))
 
 
 def orders_after_carrier_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,17 +14,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from souq.functions.checkpoints import cut_lineage
 from souq.operators import accounts, maintenance, notices, placement, shipping, status
 from souq.plans import processing
 from souq.sources import feeds
 from souq.sources.sinks import export_json, write_table
-from souq.sources.tables import Tables
+from souq.sources.tables import Tables, table_path
 
 
 def _write_all(out_dir: str, tables: dict[str, DataFrame]) -> dict[str, str]:
     paths = {}
     for name, df in tables.items():
-        path = os.path.join(out_dir, name)
+        path = table_path(out_dir, name)
         if name == "shop_orders":
             write_table(df.withColumn("created_month", F.date_format("created_at", "yyyy-MM")), path, ["created_month"])
         else:
@@ -68,9 +69,14 @@ def write_order_placement(spark: SparkSession, data_dir: str, out_dir: str, mode
 def write_status_updates(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     """Apply the feed's status updates: next orders, history rows, owner notices and rejects."""
     t = Tables(spark, data_dir)
-    updates = feeds.status_updates(t.inbound_messages)
+    every = feeds.status_updates(t.inbound_messages)
+    outcomes = shipping.book_shipments(status.valid_status_updates(every, t.shop_orders), t.shop_orders, t.delivery_zones, t.carrier_bookings)
+    failed = shipping.failed_bookings(outcomes, t.carrier_bookings)
+    # An update that asked for a booking which failed leaves its order as it was.
+    refused = every.where(F.col("status").isin("confirmed", "processing")).join(failed, "order_id", "left_semi").select("seq")
+    updates = cut_lineage(every.join(refused, "seq", "left_anti"))
     valid = status.valid_status_updates(updates, t.shop_orders)
-    orders = processing.orders_after_status_updates(spark, data_dir)
+    orders = processing.orders_after_updates(t.shop_orders, updates)
     owner_notes = notices.status_notifications(valid, t.shop_orders).join(valid.select("seq", "received_at"), "seq")
     rows = notices.notification_rows(owner_notes, F.lit(notices.STATUS_TITLE), F.col("received_at"))
     return _write_all(
@@ -102,7 +108,8 @@ def write_carrier_events(spark: SparkSession, data_dir: str, out_dir: str) -> di
 def write_shipment_bookings(spark: SparkSession, data_dir: str, out_dir: str, waybill_base: str) -> dict[str, str]:
     """Write carrier request documents and the orders with booking ids attached.
 
-    Status updates whose booking failed are written as rejects.
+    Status updates whose booking was tried and failed are written as rejects;
+    ``write_status_updates`` leaves them out.
     """
     t = Tables(spark, data_dir)
     valid = status.valid_status_updates(feeds.status_updates(t.inbound_messages), t.shop_orders)
@@ -112,7 +119,7 @@ def write_shipment_bookings(spark: SparkSession, data_dir: str, out_dir: str, wa
     )
     requests_path = os.path.join(out_dir, "carrier_requests")
     export_json(shipping.manifest_documents(manifest), requests_path)
-    failed = outcomes.where(~F.col("booked")).select("order_id")
+    failed = shipping.failed_bookings(outcomes, t.carrier_bookings)
     rejected = (
         valid.where(F.col("status").isin("confirmed", "processing"))
         .join(failed, "order_id", "left_semi")

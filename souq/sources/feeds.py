@@ -46,12 +46,17 @@ def is_integer(v: Column) -> Column:
     return F.coalesce(json_type(v).isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.lit(False))
 
 
-def parse_messages(feed: DataFrame, dedupe: bool = True) -> DataFrame:
+def parse_messages(feed: DataFrame, dedupe: bool = True, kind: str | None = None) -> DataFrame:
     """Messages with the body parsed: adds ``doc`` (variant) and ``malformed``.
 
-    ``dedupe`` keeps one row per ``seq``; a stream de-duplicates with its own
-    watermark or state instead.
+    ``kind`` keeps the messages of one kind; deliveries of a message are
+    identical, so only those are shuffled to drop repeats.  ``dedupe`` keeps one
+    row per ``seq``; a stream has dropped repeats before.  Where an object
+    repeats a key, the last value counts; the session is set to parse so.
     """
+    feed.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    if kind is not None:
+        feed = feed.where(F.col("kind") == kind)
     doc = F.try_parse_json("body")
     parsed = (distinct_deliveries(feed) if dedupe else feed).withColumn("_doc", doc)
     is_object = F.coalesce(json_type(F.col("_doc")).startswith("OBJECT"), F.lit(False))
@@ -95,6 +100,21 @@ def quarantine(feed: DataFrame) -> DataFrame:
 
 # Quantities may arrive as JSON integers or as strings of digits.
 _DIGITS = r"^[0-9]+$"
+# Stock is a 32-bit integer: larger quantities exceed any stock and count as this one.
+BEYOND_STOCK = 2**31
+
+
+def _quantity(x: Column) -> Column:
+    """The item's quantity, at most ``BEYOND_STOCK``; NULL unless an integer of any length or a digit string."""
+    value = F.try_variant_get(x, "$.quantity", "variant")
+    text = F.try_variant_get(x, "$.quantity", "string")
+    kind = F.coalesce(json_type(value), F.lit(""))
+    # JSON integers past 38 digits parse as doubles.
+    long_integer = (kind == "DOUBLE") & (F.abs(F.try_variant_get(x, "$.quantity", "double")) >= 1e38)
+    integer = is_integer(value) | kind.rlike(r"^DECIMAL\(\d+,0\)$") | ((kind == "STRING") & F.coalesce(text.rlike(_DIGITS), F.lit(False)))
+    number = F.coalesce(text.try_cast("decimal(38,0)"), F.lit(BEYOND_STOCK).cast("decimal(38,0)"))
+    bounded = lambda n: F.greatest(F.lit(-BEYOND_STOCK), F.least(F.lit(BEYOND_STOCK), n)).cast("bigint")
+    return F.when(integer, bounded(number)).when(long_integer, bounded(F.signum(F.try_variant_get(x, "$.quantity", "double")) * BEYOND_STOCK))
 
 
 def order_requests(feed: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -105,23 +125,18 @@ def order_requests(feed: DataFrame, dedupe: bool = True) -> DataFrame:
     which may exceed any stock).  ``valid_product``/``valid_quantity`` say
     whether each item passed those rules.
     """
-    m = parse_messages(feed, dedupe).where(F.col("kind") == "order")
+    m = parse_messages(feed, dedupe, "order")
     doc = F.col("doc")
     raw_items = F.try_variant_get(doc, "$.items", "array<variant>")
 
     def item(x: Column) -> Column:
         pid = F.try_variant_get(x, "$.product_id", "variant")
-        qty = F.try_variant_get(x, "$.quantity", "variant")
-        qty_text = F.try_variant_get(x, "$.quantity", "string")
-        qty_is_int = is_integer(qty) | (
-            F.coalesce(json_type(qty) == "STRING", F.lit(False)) & F.coalesce(qty_text.rlike(_DIGITS), F.lit(False))
-        )
-        qty_value = F.when(qty_is_int, qty_text.try_cast("decimal(38,0)"))
+        quantity = _quantity(x)
         return F.struct(
             F.when(is_integer(pid), F.try_variant_get(x, "$.product_id", "bigint")).alias("product_id"),
-            qty_value.alias("quantity"),
+            quantity.alias("quantity"),
             is_integer(pid).alias("valid_product"),
-            F.coalesce(qty_is_int & (qty_value >= 1), F.lit(False)).alias("valid_quantity"),
+            F.coalesce(quantity >= 1, F.lit(False)).alias("valid_quantity"),
         )
 
     address = F.try_variant_get(doc, "$.shipping_address", "variant")
@@ -142,7 +157,7 @@ def order_requests(feed: DataFrame, dedupe: bool = True) -> DataFrame:
 
 def status_updates(feed: DataFrame, dedupe: bool = True) -> DataFrame:
     """Status updates: one row per distinct ``seq`` of kind ``status``, fields as sent."""
-    m = parse_messages(feed, dedupe).where(F.col("kind") == "status")
+    m = parse_messages(feed, dedupe, "status")
     doc = F.col("doc")
     return m.select(
         "seq",
@@ -160,7 +175,7 @@ def status_updates(feed: DataFrame, dedupe: bool = True) -> DataFrame:
 
 def carrier_events(feed: DataFrame, dedupe: bool = True) -> DataFrame:
     """Carrier webhook messages with well-formed bodies, fields as sent."""
-    m = parse_messages(feed, dedupe).where((F.col("kind") == "carrier") & ~F.col("malformed"))
+    m = parse_messages(feed, dedupe, "carrier").where(~F.col("malformed"))
     doc = F.col("doc")
     return m.select(
         "seq",

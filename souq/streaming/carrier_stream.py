@@ -1,97 +1,56 @@
 """Continuous carrier status updates with one current status per order.
 
-Carrier messages are parsed, classified and matched to orders with
-stream-static joins (no aggregation before the stateful step).  The state
-kept per order is its current status and the last applied sequence number:
-events apply in ``seq`` order, a message delivered again (same or older
-``seq``) is skipped, and an event is emitted only when it changes the
-status.  State lives in the checkpoint, so a restart continues where it
-stopped without losing or repeating events.  No event is dropped for
-lateness.
+Each micro-batch goes through the same operators as the batch job.  An order's
+status before an event is that of its previous event in the batch, or else the
+last one that an earlier batch gave it, or else its status in the snapshot.  The
+changes written so far are that state, so a restart continues where the stream
+stopped.  A message delivered again is skipped and none is dropped for lateness.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import os
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from souq.operators.status import recognised_carrier_events
+from souq.operators.status import apply_carrier_events, carrier_history_rows
 from souq.sources import feeds
 from souq.sources.tables import Tables
-from souq.streaming.runner import drain, read_stream, run_folders
+from souq.streaming.runner import batch_writer, drain, first_deliveries, read_batches, read_stream, run_folders
 
 OUTPUT_DDL = "seq bigint, order_id bigint, old_status string, new_status string, received_at timestamp_ntz, status string"
-STATE_DDL = "status string, last_seq bigint"
-_COLUMNS = ["seq", "order_id", "old_status", "new_status", "received_at", "status"]
-
-# The state function is the only Python that runs on executors; shipping this
-# module by value means executors need pandas but not this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-_NO_CHANGES = pd.DataFrame({c: pd.Series(dtype="object") for c in _COLUMNS})
-
 
-def advance_order(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply one order's new carrier events in ``seq`` order, emitting status changes.
-
-    An order has few events, so they are walked as plain lists: building and
-    slicing pandas frames per order would cost more than the work itself.
-    """
-    frames = list(batches)
-    events = frames[0] if len(frames) == 1 else pd.concat(frames)
-    seqs = events["seq"].tolist()
-    news = events["new_status"].tolist()
-    times = events["received_at"].tolist()
-    texts = events["status"].tolist()
-    if state.exists:
-        current, last_seq = state.get
-    else:
-        current, last_seq = events["_start"].iloc[0], None
-    out = {c: [] for c in _COLUMNS}
-    for i in sorted(range(len(seqs)), key=seqs.__getitem__):
-        if last_seq is not None and seqs[i] <= last_seq:
-            continue
-        if news[i] != current:
-            for col, value in zip(_COLUMNS, (seqs[i], key[0], current, news[i], times[i], texts[i])):
-                out[col].append(value)
-            current = news[i]
-        last_seq = seqs[i]
-    state.update((current, last_seq))
-    yield _NO_CHANGES if not out["seq"] else pd.DataFrame(out, columns=_COLUMNS)
 
-
-def carrier_changes(feed_stream: DataFrame, orders: DataFrame) -> DataFrame:
-    """Streaming status changes: ``seq, order_id, old_status, new_status`` (+ time and carrier text)."""
-    events = feeds.carrier_events(feed_stream, dedupe=False)
-    matched = recognised_carrier_events(events, orders).where(F.col("order_id").isNotNull())
-    start = orders.select(F.col("id").alias("order_id"), F.col("status").alias("_start"))
-    rows = matched.join(start, "order_id").select("order_id", "seq", "new_status", "received_at", "status", "_start")
-    return rows.groupBy("order_id").applyInPandasWithState(
-        advance_order, OUTPUT_DDL, STATE_DDL, "append", GroupStateTimeout.NoTimeout
-    )
+def last_statuses(changes: DataFrame) -> DataFrame:
+    """The status each changed order has now: ``order_id, current_status``."""
+    return changes.groupBy("order_id").agg(F.max_by("new_status", F.struct("batch_id", "seq")).alias("current_status"))
 
 
 def start_carrier_stream(
     feed_stream: DataFrame, orders: DataFrame, checkpoint: str, output: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Start the query appending status changes as Parquet (the file sink commits exactly once).
+    """Start the query; ``changes`` and ``history`` rows go to folders of these names under ``output``.
 
     ``trigger`` takes ``DataStreamWriter.trigger`` arguments; the default processes what is available and stops.
     """
+    folders = {name: os.path.join(output, name) for name in ("changes", "history", "taken")}
+    write = {name: batch_writer(folder) for name, folder in folders.items()}
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batch = first_deliveries(batch, folders["taken"], batch_id).persist()
+        earlier = read_batches(batch.sparkSession, folders["changes"], OUTPUT_DDL).where(F.col("batch_id") < batch_id)
+        applied = apply_carrier_events(feeds.carrier_events(batch, dedupe=False), orders, last_statuses(earlier)).persist()
+        write["history"](carrier_history_rows(applied, orders), batch_id)
+        write["changes"](applied, batch_id)
+        write["taken"](batch.select("seq"), batch_id)
+        applied.unpersist()
+        batch.unpersist()
+
     return (
-        carrier_changes(feed_stream, orders)
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", output)
+        feed_stream.where(F.col("kind") == "carrier")
+        .writeStream.foreachBatch(process)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
@@ -103,4 +62,4 @@ def carrier_status_stream(spark: SparkSession, data_dir: str, run: str | None =
     checkpoint, output = run_folders(spark, "carrier_status_stream", run)
     orders = Tables(spark, data_dir).shop_orders
     drain(start_carrier_stream(read_stream(spark, data_dir, "inbound_messages"), orders, checkpoint, output))
-    return spark.read.schema(OUTPUT_DDL).parquet(output).select("seq", "order_id", "old_status", "new_status")
+    return read_batches(spark, os.path.join(output, "changes"), OUTPUT_DDL).select("seq", "order_id", "old_status", "new_status")

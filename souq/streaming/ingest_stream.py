@@ -2,8 +2,8 @@
 
 Each micro-batch of distinct messages is split by kind into typed order,
 status and carrier tables, and malformed bodies go to a quarantine table
-with their raw text.  Repeated deliveries are dropped within a lateness
-bound; every output writes each micro-batch once, so a stopped stream
+with their raw text.  Repeated deliveries are dropped, however late they come;
+every output writes each micro-batch once, so a stopped stream
 resumes from its checkpoint without losing or repeating rows.
 """
 
@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from souq.sources import feeds
-from souq.streaming.runner import batch_writer, drain, read_stream, run_folders
+from souq.streaming.runner import batch_writer, drain, first_deliveries, read_batches, read_stream, run_folders
 
-LATENESS = "3 hours"
+MESSAGES_DDL = (
+    "seq bigint, received_at timestamp_ntz, kind string, user_id bigint, malformed boolean, order_id bigint, "
+    "status string, shipment_id string, tracking_number string, item_count int"
+)
 OUTPUTS = ("messages", "orders", "status_updates", "carrier_events", "quarantine")
 
 
@@ -38,25 +41,21 @@ def typed_outputs(batch: DataFrame) -> dict[str, DataFrame]:
 
 
 def start_ingest_stream(
-    feed_stream: DataFrame, checkpoint: str, output: str, lateness: str = LATENESS, trigger: dict | None = None
+    feed_stream: DataFrame, checkpoint: str, output: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Start ingestion; each output table gets one folder per micro-batch under ``output``."""
-    unique = (
-        feed_stream.withColumn("_t", F.col("received_at").cast("timestamp"))
-        .withWatermark("_t", lateness)
-        .dropDuplicatesWithinWatermark(["seq"])
-        .drop("_t")
-    )
     writers = {name: batch_writer(os.path.join(output, name)) for name in OUTPUTS}
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        for name, df in typed_outputs(batch).items():
-            writers[name](df, batch_id)
+        batch = first_deliveries(batch, os.path.join(output, "messages"), batch_id).persist()
+        outputs = typed_outputs(batch)
+        # The typed messages also tell later batches what was taken: they are written last.
+        for name in (*(n for n in OUTPUTS if n != "messages"), "messages"):
+            writers[name](outputs[name], batch_id)
         batch.unpersist()
 
     return (
-        unique.writeStream.foreachBatch(process)
+        feed_stream.writeStream.foreachBatch(process)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
@@ -67,4 +66,4 @@ def ingest_stream(spark: SparkSession, data_dir: str, run: str | None = None) ->
     """Ingest everything in the feed now; returns the typed view of every message ingested."""
     checkpoint, output = run_folders(spark, "ingest_stream", run)
     drain(start_ingest_stream(read_stream(spark, data_dir, "inbound_messages"), checkpoint, output))
-    return spark.read.parquet(os.path.join(output, "messages")).drop("batch_id")
+    return read_batches(spark, os.path.join(output, "messages"), MESSAGES_DDL).drop("batch_id")

@@ -1,10 +1,10 @@
 """Continuous user notifications for new orders and applied status updates.
 
-The feed is de-duplicated by ``seq`` within a lateness bound; each
+Repeated deliveries are dropped by ``seq``, however late they come; each
 micro-batch is then a plain DataFrame, so it goes through the same batch
 operators as the batch jobs (order placement against opening stock, status
 update validation, notice builders).  Every notice is keyed ``user_<id>``
-for delivery.  Each micro-batch writes its own folder, replaced on replay.
+for delivery.  Each micro-batch is written once, also when it is replayed.
 """
 
 from __future__ import annotations
@@ -16,10 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 from souq.operators import notices, placement, status
 from souq.sources import feeds
 from souq.sources.tables import Tables
-from souq.streaming.runner import batch_writer, drain, read_batches, read_stream, run_folders
+from souq.streaming.runner import batch_writer, drain, first_deliveries, read_batches, read_stream, run_folders
 
 OUTPUT_DDL = "source_seq bigint, user_id bigint, source string, type string, channel string, message string"
-LATENESS = "3 hours"
 
 
 def batch_notices(batch: DataFrame, products: DataFrame, regions: DataFrame, orders: DataFrame, users: DataFrame) -> DataFrame:
@@ -48,32 +47,27 @@ def start_notification_stream(
     tables: Tables,
     checkpoint: str,
     output: str,
-    lateness: str = LATENESS,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Start the query; each micro-batch's notices go to their own folder.
 
     ``trigger`` takes ``DataStreamWriter.trigger`` arguments; the default processes what is available and stops.
     """
-    unique = (
-        feed_stream.withColumn("_t", F.col("received_at").cast("timestamp"))
-        .withWatermark("_t", lateness)
-        .dropDuplicatesWithinWatermark(["seq"])
-        .drop("_t")
-    )
-    write = batch_writer(output)
+    taken = f"{output}-taken"
+    write, write_taken = batch_writer(output), batch_writer(taken)
     products, regions = tables.shop_products, tables.shipping_regions
     orders, users = tables.shop_orders, tables.shop_users
 
     def process(batch: DataFrame, batch_id: int) -> None:
         # The batch feeds two branches (orders and status updates): keep it
         # so the de-duplicated micro-batch is computed once.
-        batch = batch.persist()
+        batch = first_deliveries(batch, taken, batch_id).persist()
         write(batch_notices(batch, products, regions, orders, users), batch_id)
+        write_taken(batch.select("seq"), batch_id)
         batch.unpersist()
 
     return (
-        unique.writeStream.foreachBatch(process)
+        feed_stream.writeStream.foreachBatch(process)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()

@@ -1,9 +1,13 @@
 """Shared plumbing for the streaming jobs: sources, batch-versioned sinks, runs.
 
-Sinks written from ``foreachBatch`` put each micro-batch in its own
-``batch_id=N`` folder.  A batch replayed after a failure or restart is
-skipped when its folder was already committed (``_SUCCESS`` present), so
-output is neither duplicated nor deleted.
+Sinks written from ``foreachBatch`` put each attempt at a micro-batch in a new
+folder, ``batch_id=N/attempt=...``.  A batch replayed after a failure or restart
+is skipped if an attempt was committed (``_SUCCESS`` present), and readers look
+at committed attempts only, so output is neither duplicated nor deleted.
+
+Repeated deliveries are found by ``seq`` among all earlier messages, however
+late they come: a stream keeps the sequence numbers it has taken, and each
+micro-batch reads only those within its own range.
 """
 
 from __future__ import annotations
@@ -32,28 +36,45 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_tri
     return reader.parquet(pattern)
 
 
-def committed(spark: SparkSession, folder: str) -> bool:
-    """True when a Spark write to ``folder`` finished (its ``_SUCCESS`` marker exists)."""
+def committed(spark: SparkSession, path: str, batch: str = "*") -> list[str]:
+    """Folders of finished writes (``_SUCCESS`` present) under ``path``, one for each micro-batch."""
     jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(os.path.join(folder, "_SUCCESS"))
-    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(marker))
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path}/batch_id={batch}/attempt=*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    folders = sorted(status.getPath().getParent().toString() for status in found)
+    return list({os.path.dirname(folder): folder for folder in folders}.values())
 
 
 def batch_writer(path: str):
-    """``foreachBatch`` function writing each micro-batch once to ``path/batch_id=N``."""
+    """``foreachBatch`` function writing each micro-batch once under ``path``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        folder = os.path.join(path, f"batch_id={batch_id}")
-        if not committed(batch.sparkSession, folder):
-            batch.write.mode("append").parquet(folder)
+        if not committed(batch.sparkSession, path, str(batch_id)):
+            batch.write.parquet(os.path.join(path, f"batch_id={batch_id}", f"attempt={uuid.uuid4().hex}"))
 
     return write
 
 
 def read_batches(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    """All micro-batch outputs under ``path`` with their ``batch_id``."""
-    return spark.read.schema(f"{ddl}, batch_id bigint").parquet(path)
+    """All committed micro-batch outputs under ``path`` with their ``batch_id``."""
+    folders = committed(spark, path)
+    if not folders:
+        return spark.createDataFrame([], f"{ddl}, batch_id bigint")
+    return spark.read.schema(f"{ddl}, batch_id bigint").option("basePath", path).parquet(*folders).drop("attempt")
+
+
+def first_deliveries(batch: DataFrame, seen: str, batch_id: int) -> DataFrame:
+    """Messages of a micro-batch whose ``seq`` no earlier micro-batch had, each once.
+
+    ``seen`` is the folder where ``batch_writer`` keeps the ``seq`` of every
+    message taken.  Only numbers within the batch's own range are read.
+    """
+    batch = batch.dropDuplicates(["seq"])
+    low, high = batch.agg(F.min("seq"), F.max("seq")).first()
+    if low is None:
+        return batch
+    taken = read_batches(batch.sparkSession, seen, "seq bigint").where(F.col("seq").between(low, high) & (F.col("batch_id") < batch_id))
+    return batch.join(taken.select("seq"), "seq", "left_anti")
 
 
 def latest_version(batches: DataFrame, keys: list[str]) -> DataFrame:

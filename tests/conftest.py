@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-import decimal
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from souq import schemas
+from shop_support import duck_for
 
 
 def data_root() -> str:
@@ -59,51 +56,6 @@ def odd_dir():
     return os.path.join(data_root(), "odd")
 
 
-def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for name in schemas.TABLE_NAMES:
-        path = os.path.join(folder, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
 @pytest.fixture(scope="session")
 def duck(sf_dir):
     return duck_for(sf_dir)
-
-
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
-    if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(_norm(x) for x in v.values())
-    return v
-
-
-def rows_of_spark(df):
-    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=repr)
-
-
-def rows_of_duck(con, sql):
-    return sorted((tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()), key=repr)
-
-
-def assert_same(df, con, sql):
-    """The Spark result equals the DuckDB reference SQL as a multiset of rows."""
-    ours = rows_of_spark(df)
-    ref = rows_of_duck(con, sql)
-    cols = [d[0] for d in con.execute(sql).description]
-    assert df.columns == cols, (df.columns, cols)
-    assert len(ours) == len(ref), (len(ours), len(ref))
-    for a, b in zip(ours, ref):
-        assert a == b, (a, b)

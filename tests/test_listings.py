@@ -1,7 +1,7 @@
 import json
 
 import pytest
-from conftest import assert_same
+from shop_support import assert_same
 
 from souq.operators import catalog, dashboard, notification_views, order_views, reports
 from souq.plans import listings
@@ -45,7 +45,7 @@ def test_matches_reference_sql(spark, sf_dir, duck, job, sql):
 
 @pytest.mark.parametrize("job,sql", CASES[:12], ids=[c[0].__name__ for c in CASES[:12]])
 def test_odd_tables(spark, odd_dir, job, sql):
-    from conftest import duck_for
+    from shop_support import duck_for
 
     assert_same(job(spark, odd_dir), duck_for(odd_dir), sql)
 

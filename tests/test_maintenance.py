@@ -1,7 +1,7 @@
 import datetime as dt
 from decimal import Decimal
 
-from conftest import assert_same
+from shop_support import assert_same
 from pyspark.sql import functions as F
 
 from souq.functions.claims import resolve_claims

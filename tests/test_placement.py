@@ -92,8 +92,8 @@ def _spark_result(df):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("serial,prune", [(False, 0), (True, None), (True, 0)], ids=["snapshot", "serial", "serial-pruned"])
-def test_matches_one_at_a_time_model(spark, folder, serial, prune):
+@pytest.mark.parametrize("serial", [False, True], ids=["snapshot", "serial"])
+def test_matches_one_at_a_time_model(spark, folder, serial):
     sf_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     con = duckdb.connect()
     msgs = con.execute(
@@ -117,7 +117,6 @@ def test_matches_one_at_a_time_model(spark, folder, serial, prune):
             t.shop_products,
             t.shipping_regions,
             mode="serial" if serial else "snapshot",
-            prune_above=placement.PRUNE_ABOVE_LINES if prune is None else prune,
         )
     )
     assert got == expected
@@ -253,7 +252,7 @@ def test_serial_matches_model_on_random_shops(spark):
         regions = spark.createDataFrame([(1, "North", Decimal("65.00"))], "id bigint, name string, shipping_cost decimal(10,2)")
         got = _spark_result(
             placement.place_order_requests(
-                feeds.order_requests(_feed(spark, bodies)), products, regions, mode="serial", prune_above=0
+                feeds.order_requests(_feed(spark, bodies)), products, regions, mode="serial"
             )
         )
         assert got == expected
@@ -271,3 +270,18 @@ def test_serial_stock_never_oversells(spark, sf_dir):
             assert after[pid] >= 0
         if stock is None:
             assert after[pid] is None
+
+
+@pytest.mark.parametrize("mode", ["snapshot", "serial"])
+def test_any_quantity_is_decided(spark, mode):
+    """Quantities are made up for the test: integers of any length exceed all stock, others are invalid."""
+    products = spark.createDataFrame([(1, True, 5, Decimal("99999999.99"), None)], "id bigint, is_active boolean, stock int, price decimal(10,2), wholesale_price decimal(10,2)")
+    regions = spark.createDataFrame([], "id bigint, name string, shipping_cost decimal(10,2)")
+    quantities = ["9" * 38, '"' + "9" * 40 + '"', "1" + "0" * 20, "9" * 45, "-" + "9" * 45, "1.5", '"000"', "2"]
+    address = json.dumps(_address())
+    bodies = [(i, f'{{"items":[{{"product_id":1,"quantity":{q}}}],"shipping_address":{address}}}') for i, q in enumerate(quantities)]
+    # A repeated key: the last value counts.
+    bodies.append((8, f'{{"notes":"a","notes":"b","items":[{{"product_id":1,"quantity":1}}],"shipping_address":{address}}}'))
+    got = placement.place_order_requests(feeds.order_requests(_feed(spark, bodies)), products, regions, mode=mode)
+    reasons = {r.seq: r.reason for r in got.collect()}
+    assert [reasons[i] for i in range(9)] == ["insufficient_stock"] * 4 + ["invalid_request"] * 3 + [None, None]

@@ -1,5 +1,5 @@
 import pytest
-from conftest import assert_same, duck_for
+from shop_support import assert_same, duck_for
 
 from souq.operators import quality, quota, shipping, status
 from souq.plans import processing

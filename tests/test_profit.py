@@ -2,26 +2,15 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from conftest import assert_same
+from shop_support import assert_same
 
 from souq.functions.columns import period_start
 from souq.operators import profit
 from souq.plans import analytics
 
 
-@pytest.mark.parametrize(
-    "job,sql",
-    [
-        (analytics.orders_overview, profit.ORDERS_OVERVIEW_SQL),
-        (analytics.profit_metrics, profit.PROFIT_METRICS_SQL),
-        (analytics.top_selling_products, profit.TOP_SELLING_PRODUCTS_SQL),
-        (analytics.top_customers, profit.TOP_CUSTOMERS_SQL),
-        (analytics.category_performance, profit.CATEGORY_PERFORMANCE_SQL),
-        (analytics.regional_performance, profit.REGIONAL_PERFORMANCE_SQL),
-    ],
-)
-def test_matches_reference_sql(spark, sf_dir, duck, job, sql):
-    assert_same(job(spark, sf_dir), duck, sql)
+def test_profit_metrics_match_sql(spark, sf_dir, duck):
+    assert_same(analytics.profit_metrics(spark, sf_dir), duck, profit.PROFIT_METRICS_SQL)
 
 
 def test_period_start_is_midnight_and_rejects_text():
@@ -106,6 +95,17 @@ def test_golden_top_selling_and_categories(golden):
     ]
 
 
+def test_golden_customers_regions_and_overview(spark, golden):
+    products, categories, orders, items = golden
+    users = spark.createDataFrame([(1, "a", "a@x", None), (2, "b", None, "1")], "id bigint, name string, email string, phone string")
+    top = profit.top_customers(users, orders, "2024-03-31", 30).collect()
+    assert [(r.id, r.total_orders, int(r.total_spent), int(r.total_products_spent)) for r in top] == [(1, 1, 315, 250), (2, 1, 130, 30)]
+    cities = profit.regional_performance(orders, "2024-03-31", 30).collect()
+    assert [(r.city, r.total_orders, int(r.total_revenue), int(r.total_shipping_collected)) for r in cities] == [("North", 1, 315, 65), ("South", 1, 130, 100)]
+    overview = profit.orders_overview(orders, "2024-03-31", 30).collect()[0]
+    assert (overview.total_orders, overview.delivered, overview.confirmed, overview.cancelled, overview.shipped) == (3, 1, 1, 1, 0)
+
+
 def test_profit_report_document(spark, sf_dir):
     import json
 

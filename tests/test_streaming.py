@@ -1,16 +1,19 @@
 """Streams equal their batch forms, also when stopped and restarted between files."""
 
+import datetime as dt
 import os
 import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
+from souq import schemas
 from souq.operators import quota, status
 from souq.sources import feeds
 from souq.sources.tables import Tables
-from souq.streaming import carrier_stream, notification_stream, quota_stream
+from souq.streaming import carrier_stream, ingest_stream, notification_stream, quota_stream
 from souq.streaming.notification_stream import batch_notices
+from souq.streaming.runner import read_batches, run_folders
 
 
 def _rows(df, cols):
@@ -89,6 +92,9 @@ def test_streams_survive_restarts(spark, sf_dir, tmp_path, parts):
     assert _rows(carrier, CARRIER_COLS) == _rows(_carrier_batch(spark, sf_dir), CARRIER_COLS)
     assert _rows(quotas, QUOTA_COLS) == _rows(quota.request_quota(Tables(spark, sf_dir).request_log), QUOTA_COLS)
     t = Tables(spark, sf_dir)
+    _, output = run_folders(spark, "carrier_status_stream", "restart")
+    history = read_batches(spark, os.path.join(output, "history"), schemas.ddl("order_status_history"))
+    assert _rows(history, ["id", "order_id", "status"]) == _rows(status.carrier_history_rows(_carrier_batch(spark, sf_dir), t.shop_orders), ["id", "order_id", "status"])
     expect = batch_notices(
         feeds.distinct_deliveries(t.inbound_messages), t.shop_products, t.shipping_regions, t.shop_orders, t.shop_users
     )
@@ -130,3 +136,16 @@ def test_ingest_stream_equals_batch_and_restarts(spark, sf_dir, tmp_path):
         got = ingest_stream.ingest_stream(spark, data, run="ingest")
     expect = feeds.ingest_inbound_messages(Tables(spark, sf_dir).inbound_messages)
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expect.collect())
+
+
+def test_late_messages_arrive_and_old_repeats_do_not(spark, tmp_path):
+    """Messages are made up for the test: one comes twelve hours late, one is delivered again in a later file."""
+    at = lambda day, hour: dt.datetime(2026, 7, day, hour)
+    ddl = schemas.ddl("inbound_messages")
+    body = '{"order_id": 1, "status": "shipped"}'
+    files = [[(1, at(2, 0), "status", 9, body), (5, at(2, 12), "status", 9, body)], [(3, at(2, 0), "status", 9, body), (1, at(2, 0), "status", 9, body)]]
+    got = None
+    for rows in files:
+        spark.createDataFrame(rows, ddl).coalesce(1).write.mode("append").parquet(str(tmp_path / "inbound_messages.parquet"))
+        got = ingest_stream.ingest_stream(spark, str(tmp_path), run=tmp_path.name)
+    assert sorted(r.seq for r in got.collect()) == [1, 3, 5]

@@ -101,3 +101,10 @@ def test_user_deletion_modes(spark, sf_dir, tmp_path):
     assert lines.join(owned.select(F.col("id").alias("order_id")), "order_id", "left_semi").count() == 0
     notes = spark.read.parquet(gone["notifications"])
     assert notes.join(victims.withColumnRenamed("id", "user_id"), "user_id", "left_semi").count() == 0
+
+
+def test_written_tables_are_the_next_input(spark, small_dir, tmp_path):
+    first = writers.write_order_placement(spark, small_dir, str(tmp_path / "next"))
+    nxt = Tables(spark, str(tmp_path / "next"))
+    assert nxt.shop_orders.count() == spark.read.parquet(first["shop_orders"]).count()
+    assert nxt.shop_products.count() == Tables(spark, small_dir).shop_products.count()
