@@ -134,7 +134,7 @@ def learn_weights(pages: DataFrame, *, max_pages: int = 2_000) -> dict[str, floa
     """Weights of words by context (``+context``) and of tags, from pages that mark their article.
 
     ``pages`` has ``html``.  At most ``max_pages`` pages with an article or
-    main element are read, chosen by a hash of the page.  A weight is the log
+    main element are read, chosen by a hash of the page; equal pages count as one.  A weight is the log
     odds of standing inside the article; words never count against
     unmarked contexts and tags never count in favour of a region.
     """
@@ -150,7 +150,10 @@ def learn_weights(pages: DataFrame, *, max_pages: int = 2_000) -> dict[str, floa
             rows.append([{"key": key, "inside": inside, "n": n} for (key, inside), n in seen.items() if n])
         return pd.Series(rows)
 
-    sample = pages.select("html").where(F.lower("html").rlike("<(article|main)[ >]")).orderBy(F.xxhash64("html")).limit(max_pages)
+    marked = pages.select("html").where(F.col("html").rlike("(?i)<(article|main)[ >]")).withColumn("pick", F.xxhash64("html"))
+    # Only hashes are gathered to find the sample's bound; the pages stay where they are.
+    last = marked.select("pick").distinct().orderBy("pick").limit(max_pages).agg(F.max("pick")).first()[0]
+    sample = marked.where(F.col("pick") <= last) if last is not None else marked.limit(0)
     counts = sample.select(F.explode(counted("html")).alias("c")).groupBy("c.key", "c.inside").agg(F.sum("c.n").alias("n"))
     table: dict[str, list[int]] = {}
     for row in counts.collect():  # one row for each tag name and context name
