@@ -83,14 +83,25 @@ class QualityModel:
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a lightly penalised logistic curve through (x, y), by Newton steps."""
-    design, at = np.column_stack([x, np.ones_like(x)]), np.array([0.5, 0.0])
-    ridge = np.diag([1e-2, 1e-2])
-    for _ in range(50):
+    """Slope and offset of a lightly penalised logistic curve through (x, y).
+
+    Newton steps are halved until they lower the loss: on classes that separate
+    cleanly, full steps would overshoot and never settle.
+    """
+    design, at, ridge = np.column_stack([x, np.ones_like(x)]), np.zeros(2), 1e-2
+
+    def loss(w: np.ndarray) -> float:
+        z = design @ w
+        return float((np.logaddexp(0, z) - y * z).sum() + ridge / 2 * w @ w)
+
+    for _ in range(100):
         p = 1 / (1 + np.exp(-np.clip(design @ at, -35, 35)))
-        step = np.linalg.solve((design * (p * (1 - p))[:, None]).T @ design + ridge, design.T @ (y - p) - ridge @ at)
-        at = at + np.clip(step, -2, 2)
-        if np.abs(step).max() < 1e-8:
+        gradient = design.T @ (p - y) + ridge * at
+        step = np.linalg.solve((design * (p * (1 - p))[:, None]).T @ design + ridge * np.eye(2), gradient)
+        while loss(at - step) > loss(at) and np.abs(step).max() > 1e-9:
+            step = step / 2
+        at = at - step
+        if np.abs(step).max() < 1e-6:
             break
     return float(at[0]), float(at[1])
 

@@ -168,3 +168,11 @@ def test_toxicity_scores_hold_on_unseen_documents(spark):
     assert sorted(scored.columns) == sorted(docs.columns)
     got = {r.doc_id: r.label for r in scored.collect()}
     assert all((got[i] >= 0.7) == truth[i] for i in range(450, 600)) and len(got) == docs.select("doc_id").distinct().count()
+
+
+def test_score_curve_settles_between_separate_classes():
+    rng = np.random.default_rng(8)
+    margins = np.concatenate([rng.normal(-9, 1, 2000), rng.normal(4, 0.3, 14000)])
+    slope, offset = quality_classifier._logistic(margins, (margins > 0).astype(float))
+    middle = -offset / slope
+    assert slope > 0 and margins[margins < 0].max() < middle < margins[margins > 0].min()
