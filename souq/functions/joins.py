@@ -1,4 +1,4 @@
-"""Join helpers with an explicit size check before broadcasting."""
+"""Join helpers: a size check before broadcasting, and lookups that spread hot keys."""
 
 from __future__ import annotations
 
@@ -21,3 +21,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     shuffle join on statistics (AQE can still switch to broadcast at runtime).
     """
     return F.broadcast(df) if fits(df, max_rows) else df
+
+
+def spread_lookup(rows: DataFrame, lookup: DataFrame, key: str, by: str, copies: int = 16) -> DataFrame:
+    """Left join of ``rows`` with ``lookup`` on ``key``, where a few keys hold many of the rows.
+
+    ``lookup`` (unique keys) is repeated ``copies`` times and every row picks
+    one by a hash of its ``by`` column, so a key's rows go to as many tasks.
+    """
+    dealt = rows.withColumn("_copy", F.pmod(F.xxhash64(by), F.lit(copies)).cast("int"))
+    repeated = lookup.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    return dealt.join(repeated, [key, "_copy"], "left").drop("_copy")

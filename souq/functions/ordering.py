@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 _TAG = "_row_tag"
 _PART = "_tag_part"
 _OFFSET = "_tag_offset"
+_COPIES = 16
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -77,9 +78,11 @@ def rank_in_groups(
     pos_name = "_global_pos"
     positioned = with_position(df, *[F.col(k).asc_nulls_first() for k in keys], *order, name=pos_name)
     firsts = positioned.groupBy(*keys).agg(F.min(pos_name).alias("_first_pos"))
-    firsts = firsts.select(*[F.col(k).alias(f"_grp_{k}") for k in keys], "_first_pos")
+    # Each group's first position is repeated, and its rows are dealt over the copies.
+    copy = F.explode(F.sequence(F.lit(0), F.lit(_COPIES - 1))).cast("bigint")
+    firsts = firsts.select(*[F.col(k).alias(f"_grp_{k}") for k in keys], "_first_pos", copy.alias("_copy"))
     cond = [F.col(k).eqNullSafe(F.col(f"_grp_{k}")) for k in keys]
-    joined = positioned.join(firsts, cond)
+    joined = positioned.join(firsts, [*cond, F.col(pos_name) % _COPIES == F.col("_copy")])
     return joined.select(
         *[F.col(k) for k in keys],
         (F.col(pos_name) - F.col("_first_pos") + F.lit(1)).cast("int").alias(name),

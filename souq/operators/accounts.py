@@ -14,11 +14,7 @@ from pyspark.sql import functions as F
 
 from souq.functions.claims import resolve_claims
 from souq.functions.columns import blank_to_null, js_trim, ts_literal
-from souq.functions.joins import broadcast_if_small
-from souq.operators.placement import derived_id
-
-# Largest list of bulk-mark owners shipped to every task.
-MAX_MARK_OWNERS = 100_000
+from souq.functions.ids import with_new_ids
 
 
 def normal_email(col: Column) -> Column:
@@ -74,10 +70,9 @@ def import_users(users: DataFrame, registrations: DataFrame) -> DataFrame:
     return decided.withColumn("outcome", F.coalesce(F.col("reason"), F.lit("created"))).drop("_change", "reason")
 
 
-def created_users(decided: DataFrame, now) -> DataFrame:
-    """Rows to append to the users table for created registrations (ids derived from ``reg_no``)."""
-    return decided.where(F.col("outcome") == "created").select(
-        derived_id("user", F.col("reg_no")).alias("id"),
+def created_users(users: DataFrame, decided: DataFrame, now) -> DataFrame:
+    """Rows to append to ``users`` for created registrations."""
+    new = decided.where(F.col("outcome") == "created").select(
         js_trim(F.col("name")).alias("name"),
         "email",
         F.lit(None).cast("string").alias("phone"),
@@ -86,6 +81,7 @@ def created_users(decided: DataFrame, now) -> DataFrame:
         ts_literal(now).alias("created_at"),
         ts_literal(now).alias("updated_at"),
     )
+    return with_new_ids(new, users)
 
 
 def update_profiles(users: DataFrame, updates: DataFrame, now) -> DataFrame:
@@ -198,7 +194,7 @@ def mark_read(notifications: DataFrame, marks: DataFrame) -> DataFrame:
     single = (
         marks.where(F.col("id").isNotNull()).select("id", "user_id").distinct().withColumn("_one", F.lit(True))
     )
-    joined = notifications.join(broadcast_if_small(whole, MAX_MARK_OWNERS), "user_id", "left").join(
+    joined = notifications.join(whole, "user_id", "left").join(
         single, ["id", "user_id"], "left"
     )
     hit = F.coalesce(F.col("_all"), F.lit(False)) | F.coalesce(F.col("_one"), F.lit(False))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from souq.functions.claims import resolve_claims
 from souq.functions.columns import ts_literal
-from souq.functions.joins import broadcast_if_small
+from souq.functions.ids import with_new_ids
 from souq.schemas import MONEY, schema
 
 # Product columns a patch may change.
@@ -95,18 +95,21 @@ def rejected_patches(products: DataFrame, patches: DataFrame) -> DataFrame:
     return patches.join(products.select("id"), "id", "left_anti").withColumn("reason", F.lit("unknown_product"))
 
 
-def toggle_products(products: DataFrame, requests: DataFrame) -> DataFrame:
+def toggle_products(products: DataFrame, requests: DataFrame, now) -> DataFrame:
     """Flip ``is_active`` once per request (``id``): odd counts flip, NULL stays NULL.
 
-    Adds ``toggles``, the number of requests per product.  Requests are
+    Requested products get ``updated_at = now``.  Adds ``toggles``, the number of requests per product.  Requests are
     counted with a partial aggregate, so a product named by very many
     requests is pre-counted in every task.
     """
     counts = requests.groupBy("id").agg(F.count(F.lit(1)).alias("toggles"))
     joined = products.join(counts, "id", "left").withColumn("toggles", F.coalesce(F.col("toggles"), F.lit(0)))
-    flipped = F.when(F.col("toggles") % 2 == 1, ~F.col("is_active")).otherwise(F.col("is_active"))
+    replaced = {
+        "is_active": F.when(F.col("toggles") % 2 == 1, ~F.col("is_active")).otherwise(F.col("is_active")),
+        "updated_at": F.when(F.col("toggles") > 0, ts_literal(now)).otherwise(F.col("updated_at")),
+    }
     return joined.select(
-        *[flipped.alias(c) if c == "is_active" else F.col(c) for c in products.columns],
+        *[replaced.get(c, F.col(c)).alias(c) for c in products.columns],
         F.col("toggles").cast("bigint").alias("toggles"),
     )
 
@@ -134,11 +137,7 @@ def image_asset_id(url: Column, host: str) -> Column:
     """
     on_cdn = url.contains(host) & url.contains("/upload/")
     piece = F.split(url, "/upload/").getItem(1)
-    segments = F.split(piece, "/")
-    kept = F.when(F.coalesce(segments.getItem(0).rlike(r"^v[0-9]+$"), F.lit(False)), F.slice(segments, 2, 1_000_000)).otherwise(
-        segments
-    )
-    path = F.array_join(kept, "/")
+    path = F.regexp_replace(piece, r"\Av[0-9]+(/|\z)", "")
     stem = F.regexp_replace(path, r"\.[^.]*\z", "")
     decoded = F.try_url_decode(F.replace(stem, F.lit("+"), F.lit("%2B")))
     bad_utf8 = decoded.contains("�") & ~stem.contains("�")
@@ -161,7 +160,7 @@ def load_products_by_slug(
     Rows with an unknown slug are dropped; with ``skip_existing``, rows whose
     name an existing product already has are skipped.
     """
-    slugs = broadcast_if_small(categories.select(F.col("slug").alias("category_slug"), F.col("id").alias("category_id")))
+    slugs = categories.select(F.col("slug").alias("category_slug"), F.col("id").alias("category_id"))
     resolved = rows.join(slugs, "category_slug")
     if skip_existing:
         resolved = resolved.join(products.select("name").distinct(), "name", "left_anti")
@@ -219,9 +218,7 @@ def delete_categories(categories: DataFrame, products: DataFrame, ids: DataFrame
     """Remove categories; their products stay, uncategorised.  Returns ``(categories, products)``."""
     gone = ids.select("id").distinct()
     remaining = categories.join(gone, "id", "left_anti")
-    marked = products.join(
-        broadcast_if_small(gone.select(F.col("id").alias("category_id"), F.lit(True).alias("_gone"))), "category_id", "left"
-    )
+    marked = products.join(gone.select(F.col("id").alias("category_id"), F.lit(True).alias("_gone")), "category_id", "left")
     next_products = marked.select(
         *[F.when(F.col("_gone"), F.lit(None)).otherwise(F.col(c)).alias(c) if c == "category_id" else F.col(c) for c in products.columns]
     )
@@ -381,12 +378,12 @@ UNION ALL SELECT 'shop_products', count(*) FROM shop_products
 """
 
 
-def next_categories(categories: DataFrame, changes: DataFrame, decisions: DataFrame, new_ids: DataFrame | None = None) -> DataFrame:
+def next_categories(categories: DataFrame, changes: DataFrame, decisions: DataFrame) -> DataFrame:
     """The categories table after the accepted changes of ``upsert_categories``.
 
     Updates replace name and slug (and ``description``/``sort_order`` when the
-    change carries them); inserts get ``sort_order`` 0 unless given and an id
-    derived from their change number.  Only these four columns can change.
+    change carries them); inserts get ``sort_order`` 0 unless given and a new
+    id.  Only these four columns can change.
     """
     accepted = changes.join(decisions.where(F.col("outcome").isin("updated", "inserted")).select("change_no"), "change_no")
     writable = [c for c in CATEGORY_COLUMNS if c in accepted.columns]
@@ -397,11 +394,10 @@ def next_categories(categories: DataFrame, changes: DataFrame, decisions: DataFr
         *[F.when(F.col("_upd"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) if c in writable else F.col(c) for c in categories.columns]
     )
     inserts = accepted.where(F.col("category_id").isNull()).select(
-        F.xxhash64(F.lit("category"), F.col("change_no")).alias("id"),
         *[F.col(c) for c in writable if c != "sort_order"],
         (F.coalesce(F.col("sort_order"), F.lit(0)) if "sort_order" in writable else F.lit(0)).alias("sort_order"),
     )
-    return kept.unionByName(inserts, allowMissingColumns=True)
+    return kept.unionByName(with_new_ids(inserts, categories), allowMissingColumns=True)
 
 
 def next_regions(regions: DataFrame, changes: DataFrame, decisions: DataFrame, now, default_cost: str = "65.00") -> DataFrame:
@@ -422,10 +418,9 @@ def next_regions(regions: DataFrame, changes: DataFrame, decisions: DataFrame, n
     )
     cost = F.col("shipping_cost") if "shipping_cost" in applied.columns else F.lit(default_cost)
     inserts = applied.where(F.col("kind") == "insert").select(
-        F.xxhash64(F.lit("region"), F.col("change_no")).alias("id"),
         "name",
         F.coalesce(cost, F.lit(default_cost)).cast(MONEY).alias("shipping_cost"),
         ts_literal(now).alias("created_at"),
         ts_literal(now).alias("updated_at"),
     )
-    return kept.unionByName(inserts, allowMissingColumns=True)
+    return kept.unionByName(with_new_ids(inserts, regions), allowMissingColumns=True)

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from souq.functions.joins import broadcast_if_small
-from souq.operators.placement import derived_id
 from souq.operators.status import STATUS_LABELS
 
 ORDER_UPDATE = "order_update"
@@ -101,9 +100,8 @@ def status_notifications(valid_updates: DataFrame, orders: DataFrame) -> DataFra
 
 
 def notification_rows(notices: DataFrame, title: Column, created_at: Column) -> DataFrame:
-    """Notices shaped as rows of the notifications table (unread)."""
+    """Notices shaped as rows of the notifications table (unread), still without ids."""
     return notices.select(
-        derived_id("notification", F.col("user_id"), F.col("message"), created_at).alias("id"),
         "user_id",
         "type",
         title.alias("title"),

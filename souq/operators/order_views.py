@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from souq.functions.joins import broadcast_if_small
+from souq.functions.joins import broadcast_if_small, spread_lookup
 from souq.functions.ordering import rank_within, top_k, with_position
 
 LINE_FIELDS = ("id", "product_id", "product_name", "quantity", "price_at_purchase")
@@ -122,7 +122,7 @@ def order_history(history: DataFrame, users: DataFrame) -> DataFrame:
     """Status changes with who made them, numbered per order oldest first."""
     names = users.select(F.col("id").alias("changed_by"), F.col("name").alias("changed_by_name"))
     step = rank_within(["order_id"], F.col("created_at").asc_nulls_last(), F.col("id").asc())
-    return history.join(names, "changed_by", "left").select(
+    return spread_lookup(history, names, "changed_by", by="id").select(
         "id",
         "order_id",
         step.cast("int").alias("step"),
@@ -149,7 +149,7 @@ def order_documents(
         items = items.join(keep.withColumnRenamed("id", "order_id"), "order_id", "left_semi")
         history = history.join(keep.withColumnRenamed("id", "order_id"), "order_id", "left_semi")
     names = users.select(F.col("id").alias("changed_by"), F.col("name").alias("changed_by_name"))
-    steps = history.join(names, "changed_by", "left")
+    steps = spread_lookup(history, names, "changed_by", by="id")
     entry = F.struct(F.col("created_at").alias("_at"), F.col("id").alias("_id"), *[F.col(c) for c in HISTORY_FIELDS])
     per_order_history = steps.groupBy("order_id").agg(F.sort_array(F.collect_list(entry)).alias("_h"))
     per_order_history = per_order_history.select(

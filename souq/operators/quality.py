@@ -248,7 +248,10 @@ def constraint_audit(tables: dict[str, DataFrame]) -> DataFrame:
     parts.append(_duplicates(users.where(F.col("role") == "user"), "shop_users", "phone"))
     for name, column, target in REFERENCES:
         keys = tables[target].select(F.col("id").alias("_ref")).where(F.col("_ref").isNotNull())
-        dangling = tables[name].where(F.col(column).isNotNull()).join(keys, F.col(column) == F.col("_ref"), "left_anti")
+        # Keys are checked once each, however many rows hold them.
+        used = tables[name].where(F.col(column).isNotNull()).select(column).distinct()
+        unknown = used.join(keys, F.col(column) == F.col("_ref"), "left_anti")
+        dangling = tables[name].join(unknown, column, "left_semi")
         parts.append(_violation(dangling, name, "foreign_key", column, F.col("id"), F.col(column)))
     for name, df in tables.items():
         parts.append(_row_rules(df, name))

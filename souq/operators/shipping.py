@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from souq.functions.columns import blank_to_null, fold_arabic, js_trim
-from souq.functions.joins import broadcast_if_small
 
 DEFAULT_ZONE = 284
 # Values the carrier request uses when the address leaves a field empty:
@@ -23,8 +22,6 @@ DEFAULT_PHONE = "01000000000"
 DEFAULT_ADDRESS_LINE = "العنوان غير محدد"
 DEFAULT_CITY = "Cairo"
 DEFAULT_NOTES = "لا يوجد ملاحظات"
-# Largest zone list shipped whole to every task.
-MAX_ZONE_ALIASES = 1_000_000
 
 
 def zone_aliases(zones: DataFrame) -> DataFrame:
@@ -54,9 +51,8 @@ def city_key(city: Column) -> Column:
 
 def resolve_zones(addresses: DataFrame, zones: DataFrame, default: int = DEFAULT_ZONE) -> DataFrame:
     """Adds ``zone`` to rows with a ``city`` column (``default`` when nothing matches)."""
-    aliases = broadcast_if_small(zone_aliases(zones), MAX_ZONE_ALIASES)
     keyed = addresses.withColumn("_key", city_key(F.coalesce(F.col("city"), F.lit(""))))
-    joined = keyed.join(aliases, F.col("_key") == F.col("alias"), "left")
+    joined = keyed.join(zone_aliases(zones), F.col("_key") == F.col("alias"), "left")
     return joined.withColumn("zone", F.coalesce(F.col("zone"), F.lit(default)).cast("int")).drop("_key", "alias")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from souq.functions.columns import blank_to_null, js_trim
-from souq.operators.placement import derived_id
+from souq.functions.ids import message_id
 from souq.schemas import ORDER_STATUSES
 
 # Arabic labels the shop shows for each order status.
@@ -144,7 +144,7 @@ def updated_orders(orders: DataFrame, changes: DataFrame, updated_at: Column) ->
 def status_history_rows(valid_updates: DataFrame) -> DataFrame:
     """One history row per valid update, even when the status does not change."""
     return valid_updates.select(
-        derived_id("history", F.lit("status"), F.col("seq")).alias("id"),
+        message_id(F.col("seq")).alias("id"),
         "order_id",
         "status",
         "changed_by",
@@ -259,7 +259,7 @@ def carrier_history_rows(applied: DataFrame, orders: DataFrame) -> DataFrame:
     """History rows for applied carrier events, made by the order's owner, quoting the carrier."""
     owners = orders.select(F.col("id").alias("order_id"), F.col("user_id").alias("changed_by"))
     return applied.join(owners, "order_id").select(
-        derived_id("history", F.lit("carrier"), F.col("seq")).alias("id"),
+        message_id(F.col("seq")).alias("id"),
         "order_id",
         F.col("new_status").alias("status"),
         "changed_by",

@@ -2,8 +2,8 @@
 
 Parquet tables are never changed in place: each job writes the next version
 of every affected table, plus its side outputs (history, notices, rejects),
-into a new output folder.  Ids of new rows derive from the source message's
-``seq``, so rerunning a job on the same input writes the same rows.  Orders
+into a new output folder.  New orders and history rows take their id from the
+source message's ``seq``; other new rows are numbered below the ids in use.  Orders
 are partitioned by month of creation so report periods prune whole folders.
 """
 
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souq.functions.checkpoints import cut_lineage
+from souq.functions.ids import with_new_ids
 from souq.operators import accounts, maintenance, notices, placement, shipping, status
 from souq.plans import processing
 from souq.sources import feeds
@@ -38,9 +39,10 @@ def write_order_placement(spark: SparkSession, data_dir: str, out_dir: str, mode
     """Place the feed's order requests and write orders, lines, history, stock, notices and rejects."""
     t = Tables(spark, data_dir)
     requests = feeds.order_requests(t.inbound_messages)
-    decisions = placement.place_order_requests(requests, t.shop_products, t.shipping_regions, mode=mode)
-    new_orders = placement.placed_orders(decisions, requests)
-    new_lines = placement.placed_lines(decisions, requests, t.shop_products)
+    decisions = cut_lineage(placement.place_order_requests(requests, t.shop_products, t.shipping_regions, mode=mode))
+    new_orders = cut_lineage(placement.placed_orders(decisions, requests))
+    new_lines = placement.placed_lines(decisions, requests, t.shop_products).drop("line_no")
+    new_lines = with_new_ids(new_lines.join(new_orders.select(F.col("id").alias("order_id"), "created_at"), "order_id"), t.order_items)
     history = placement.creation_history(new_orders)
     products = placement.decrement_stock(t.shop_products, new_lines)
     order_notes = notices.order_notifications(
@@ -54,13 +56,10 @@ def write_order_placement(spark: SparkSession, data_dir: str, out_dir: str, mode
         out_dir,
         {
             "shop_orders": t.shop_orders.unionByName(new_orders.drop("seq"), allowMissingColumns=True),
-            "order_items": t.order_items.unionByName(
-                new_lines.join(new_orders.select(F.col("id").alias("order_id"), "created_at"), "order_id"),
-                allowMissingColumns=True,
-            ),
+            "order_items": t.order_items.unionByName(new_lines, allowMissingColumns=True),
             "order_status_history": t.order_status_history.unionByName(history),
             "shop_products": products,
-            "notifications": t.notifications.unionByName(rows),
+            "notifications": t.notifications.unionByName(with_new_ids(rows, t.notifications)),
             "rejected_order_requests": decisions.where(~F.col("accepted")).select("seq", "user_id", "reason"),
         },
     )
@@ -75,7 +74,7 @@ def write_status_updates(spark: SparkSession, data_dir: str, out_dir: str) -> di
     # An update that asked for a booking which failed leaves its order as it was.
     refused = every.where(F.col("status").isin("confirmed", "processing")).join(failed, "order_id", "left_semi").select("seq")
     updates = cut_lineage(every.join(refused, "seq", "left_anti"))
-    valid = status.valid_status_updates(updates, t.shop_orders)
+    valid = cut_lineage(status.valid_status_updates(updates, t.shop_orders))
     orders = processing.orders_after_updates(t.shop_orders, updates)
     owner_notes = notices.status_notifications(valid, t.shop_orders).join(valid.select("seq", "received_at"), "seq")
     rows = notices.notification_rows(owner_notes, F.lit(notices.STATUS_TITLE), F.col("received_at"))
@@ -84,7 +83,7 @@ def write_status_updates(spark: SparkSession, data_dir: str, out_dir: str) -> di
         {
             "shop_orders": orders,
             "order_status_history": t.order_status_history.unionByName(status.status_history_rows(valid)),
-            "notifications": t.notifications.unionByName(rows),
+            "notifications": t.notifications.unionByName(with_new_ids(rows, t.notifications)),
             "rejected_status_updates": status.rejected_status_updates(updates, t.shop_orders),
         },
     )
@@ -136,6 +135,69 @@ def write_shipment_bookings(spark: SparkSession, data_dir: str, out_dir: str, wa
     return paths
 
 
+def write_product_patches(spark: SparkSession, data_dir: str, out_dir: str, patches: DataFrame, now) -> dict[str, str]:
+    """Apply partial product updates: next products, and the patches that name no product."""
+    products = Tables(spark, data_dir).shop_products
+    return _write_all(
+        out_dir,
+        {
+            "shop_products": maintenance.patch_products(products, patches, now),
+            "rejected_product_patches": maintenance.rejected_patches(products, patches),
+        },
+    )
+
+
+def write_product_toggles(spark: SparkSession, data_dir: str, out_dir: str, requests: DataFrame, now) -> dict[str, str]:
+    """Switch products on or off, once for each request."""
+    products = Tables(spark, data_dir).shop_products
+    return _write_all(out_dir, {"shop_products": maintenance.toggle_products(products, requests, now).drop("toggles")})
+
+
+def write_category_changes(spark: SparkSession, data_dir: str, out_dir: str, changes: DataFrame) -> dict[str, str]:
+    """Update and insert categories: next categories, and the changes whose name or slug was taken."""
+    categories = Tables(spark, data_dir).shop_categories
+    decided = cut_lineage(maintenance.upsert_categories(categories, changes))
+    return _write_all(
+        out_dir,
+        {
+            "shop_categories": maintenance.next_categories(categories, changes, decided),
+            "rejected_category_changes": decided.where(F.col("outcome").startswith("rejected")),
+        },
+    )
+
+
+def write_region_changes(spark: SparkSession, data_dir: str, out_dir: str, changes: DataFrame, now) -> dict[str, str]:
+    """Update and insert shipping regions: next regions, and the changes whose name was taken."""
+    regions = Tables(spark, data_dir).shipping_regions
+    decided = cut_lineage(maintenance.upsert_regions(regions, changes))
+    return _write_all(
+        out_dir,
+        {
+            "shipping_regions": maintenance.next_regions(regions, changes, decided, now),
+            "rejected_region_changes": decided.where("outcome = 'rejected'"),
+        },
+    )
+
+
+def write_region_deletion(spark: SparkSession, data_dir: str, out_dir: str, ids: DataFrame) -> dict[str, str]:
+    """Delete shipping regions: next regions, and the removed rows."""
+    regions, removed = maintenance.delete_regions(Tables(spark, data_dir).shipping_regions, ids)
+    return _write_all(out_dir, {"shipping_regions": regions, "removed_regions": removed})
+
+
+def write_user_import(spark: SparkSession, data_dir: str, out_dir: str, registrations: DataFrame, now) -> dict[str, str]:
+    """Register accounts in bulk: next users, and the registrations whose email or number was taken."""
+    users = Tables(spark, data_dir).shop_users
+    decided = cut_lineage(accounts.import_users(users, registrations))
+    return _write_all(
+        out_dir,
+        {
+            "shop_users": users.unionByName(accounts.created_users(users, decided, now)),
+            "rejected_registrations": decided.where("outcome <> 'created'"),
+        },
+    )
+
+
 def write_product_deletion(spark: SparkSession, data_dir: str, out_dir: str, ids: DataFrame, cdn_host: str) -> dict[str, str]:
     """Delete products: next products and order lines, and the image assets left behind."""
     t = Tables(spark, data_dir)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from souq.functions.ids import message_id
 from souq.operators import notices, placement, status
 from souq.sources import feeds
 from souq.sources.tables import Tables
@@ -26,7 +27,7 @@ def batch_notices(batch: DataFrame, products: DataFrame, regions: DataFrame, ord
     requests = feeds.order_requests(batch, dedupe=False)
     decided = placement.place_order_requests(requests, products, regions)
     placed = decided.where("accepted").select(
-        "seq", placement.derived_id("order", F.col("seq")).alias("order_id"), "user_id", F.col("user_id").alias("_buyer")
+        "seq", message_id(F.col("seq")).alias("order_id"), "user_id", F.col("user_id").alias("_buyer")
     )
     # A buyer who is also an admin gets one notice per order, the buyer's.
     new_order = (

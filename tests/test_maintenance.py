@@ -65,7 +65,7 @@ def test_insert_defaults_and_toggle(spark):
     )
     active = spark.createDataFrame([(1, True), (2, None), (3, False)], "id bigint, is_active boolean")
     reqs = spark.createDataFrame([(1,), (1,), (2,), (3,)], "id bigint")
-    flipped = {r.id: (r.toggles, r.is_active) for r in maintenance.toggle_products(active, reqs).collect()}
+    flipped = {r.id: (r.toggles, r.is_active) for r in maintenance.toggle_products(active, reqs, "2026-07-01 00:00:00").collect()}
     assert flipped == {1: (2, True), 2: (1, None), 3: (1, True)}
 
 

@@ -108,3 +108,72 @@ def test_written_tables_are_the_next_input(spark, small_dir, tmp_path):
     nxt = Tables(spark, str(tmp_path / "next"))
     assert nxt.shop_orders.count() == spark.read.parquet(first["shop_orders"]).count()
     assert nxt.shop_products.count() == Tables(spark, small_dir).shop_products.count()
+    lines = nxt.order_items
+    assert lines.select("id").distinct().count() == lines.count()
+    before = Tables(spark, small_dir).shop_products.select("id", F.col("stock").alias("opening"), F.col("updated_at").alias("was"))
+    sold = nxt.shop_products.join(before, "id").where("stock < opening")
+    assert sold.count() > 0 and sold.where("updated_at <= was OR updated_at IS NULL").count() == 0
+
+
+NOW = "2026-07-02 00:00:00"
+
+
+def test_product_changes_chain(spark, small_dir, tmp_path):
+    known = Tables(spark, small_dir).shop_products.agg(F.min("id")).first()[0]
+    patches = spark.createDataFrame(
+        [(1, known, ["stock"], 7), (2, -5, ["stock"], 1), (3, None, ["stock"], 1)], "seq bigint, id bigint, set_fields array<string>, stock int"
+    )
+    paths = writers.write_product_patches(spark, small_dir, str(tmp_path / "patched"), patches, NOW)
+    assert {r.seq for r in spark.read.parquet(paths["rejected_product_patches"]).collect()} == {2, 3}
+    opening = Tables(spark, str(tmp_path / "patched")).shop_products.where(F.col("id") == known).first()
+    assert opening.stock == 7 and str(opening.updated_at) == NOW
+    once = spark.createDataFrame([(known,)], "id bigint")
+    writers.write_product_toggles(spark, str(tmp_path / "patched"), str(tmp_path / "toggled"), once, "2026-07-03 00:00:00")
+    after = Tables(spark, str(tmp_path / "toggled")).shop_products.where(F.col("id") == known).first()
+    assert after.stock == 7 and after.is_active == (None if opening.is_active is None else not opening.is_active)
+    assert str(after.updated_at) == "2026-07-03 00:00:00"
+
+
+def test_category_and_region_changes_chain(spark, small_dir, tmp_path):
+    """Each batch numbers its changes from 1, and still no id is given twice."""
+    folder = small_dir
+    for batch in ("a", "b"):
+        changes = spark.createDataFrame(
+            [(1, None, f"New {batch}", f"new-{batch}"), (2, None, f"New {batch}", "other")],
+            "change_no int, category_id bigint, name string, slug string",
+        )
+        paths = writers.write_category_changes(spark, folder, str(tmp_path / batch), changes)
+        assert [r.outcome for r in spark.read.parquet(paths["rejected_category_changes"]).collect()] == ["rejected_name"]
+        folder = str(tmp_path / batch)
+    categories = Tables(spark, folder).shop_categories
+    assert categories.count() == categories.select("id").distinct().count() == Tables(spark, small_dir).shop_categories.count() + 2
+
+    folder = small_dir
+    for batch in ("c", "d"):
+        changes = spark.createDataFrame(
+            [(1, "insert", None, f"Port {batch}"), (2, "insert", None, f"PORT {batch}")], "change_no int, kind string, region_id bigint, name string"
+        )
+        writers.write_region_changes(spark, folder, str(tmp_path / batch), changes, NOW)
+        folder = str(tmp_path / batch)
+    regions = Tables(spark, folder).shipping_regions
+    assert regions.count() == regions.select("id").distinct().count() == Tables(spark, small_dir).shipping_regions.count() + 2
+    gone = regions.where("name = 'Port c'").select("id")
+    paths = writers.write_region_deletion(spark, folder, str(tmp_path / "e"), gone)
+    assert [r.name for r in spark.read.parquet(paths["removed_regions"]).collect()] == ["Port c"]
+    assert Tables(spark, str(tmp_path / "e")).shipping_regions.count() == regions.count() - 1
+
+
+def test_imported_users_are_written(spark, small_dir, tmp_path):
+    # Made-up registrations: the second asks for the number of the first.
+    rows = [(1, "First", None, " 01012340001 "), (2, "Second", None, "01012340001")]
+    folder = small_dir
+    for batch, expected in (("a", {2}), ("b", {1, 2})):
+        paths = writers.write_user_import(
+            spark, folder, str(tmp_path / batch), spark.createDataFrame(rows, "reg_no bigint, name string, email string, whatsapp string"), NOW
+        )
+        rejected = spark.read.parquet(paths["rejected_registrations"])
+        assert {r.reg_no for r in rejected.collect()} == expected
+        folder = str(tmp_path / batch)
+    users = Tables(spark, folder).shop_users
+    assert users.count() == Tables(spark, small_dir).shop_users.count() + 1
+    assert users.where("whatsapp = '01012340001'").count() == 1
