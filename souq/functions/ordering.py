@@ -79,7 +79,7 @@ def rank_in_groups(
     positioned = with_position(df, *[F.col(k).asc_nulls_first() for k in keys], *order, name=pos_name)
     firsts = positioned.groupBy(*keys).agg(F.min(pos_name).alias("_first_pos"))
     # Each group's first position is repeated, and its rows are dealt over the copies.
-    copy = F.explode(F.sequence(F.lit(0), F.lit(_COPIES - 1))).cast("bigint")
+    copy = F.explode(F.sequence(F.lit(0), F.lit(_COPIES - 1)))
     firsts = firsts.select(*[F.col(k).alias(f"_grp_{k}") for k in keys], "_first_pos", copy.alias("_copy"))
     cond = [F.col(k).eqNullSafe(F.col(f"_grp_{k}")) for k in keys]
     joined = positioned.join(firsts, [*cond, F.col(pos_name) % _COPIES == F.col("_copy")])
