@@ -30,19 +30,24 @@ def drop_poor(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return docs.where(quality_classifier.quality_score(model, "text") >= jobs.QUALITY_THRESHOLD)
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(ids.select(F.col("doc_id").alias("_dropped")).distinct(), F.col("doc_id") == F.col("_dropped"), "left_anti")
-
-
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest id."""
-    found = simhash.near_duplicates(docs)
-    return _without(docs, found.where("doc_id != component_id"))
+    """One document of each near-duplicate group: the one with the smallest id.
+
+    Ids may be missing or repeated: rows are told apart by id and text, and of
+    rows that agree in both one stays.
+    """
+    marks = {"_a": F.xxhash64("doc_id", "text"), "_b": F.xxhash64("text", "doc_id", F.lit("b"))}
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", *(mark.alias(name) for name, mark in marks.items()))
+    found = simhash.near_duplicates(docs.select(row.alias("doc_id"), "text"))
+    first = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id._a", "doc_id._b")
+    return docs.withColumns(marks).join(first, ["_a", "_b"], "left_semi").dropDuplicates(["_a", "_b"]).select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    return _without(docs, decontamination.find_leaks(docs, jobs.table(spark, data_dir, "benchmark")))
+    """Documents that hold no benchmark item; rows are told apart by id and text."""
+    row = F.xxhash64("doc_id", "text")
+    leaks = decontamination.find_leaks(docs.select(row.alias("doc_id"), "text"), jobs.table(spark, data_dir, "benchmark"))
+    return docs.withColumn("_row", row).join(leaks.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
