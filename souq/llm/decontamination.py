@@ -27,6 +27,8 @@ _WORD = re.compile(r"\w+")
 _STEPS = (4, 8, 12, 24)
 _SAMPLES = 3
 _BLOCK_WORDS = 1 << 20
+# Unknown words after each document: no embedding reads on into the next one.
+_GAP = np.zeros(2 * _STEPS[-1], np.int64)
 
 LEAKS = "doc_id long, item_id long, edits int, item_words int, first_word long, last_word long"
 
@@ -108,27 +110,28 @@ class ItemIndex:
             at += self.walks[r, step][here]
         return {steps: key ^ (key >> np.uint64(31)) for steps, key in keys.items()}
 
-    def starts(self, text: np.ndarray) -> np.ndarray:
-        """Starts of windows with enough known words to be within the edits allowed for some item."""
+    def starts(self, text: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Starts of windows with enough known words, up to their document's end, to be within the edits allowed for some item."""
         known = np.concatenate([[0], np.cumsum(text > 0, dtype=np.int32)])
+        at, stop = np.arange(len(text)), np.repeat(ends, np.diff(ends, prepend=0))
         possible = np.zeros(len(text), bool)
         lengths = sorted({len(item) for _, item in self.items})
         while lengths:
             low = lengths[0]
             band = [n for n in lengths if n <= low * 1.15]
             lengths = lengths[len(band) :]
-            if low <= len(text):
-                possible[: len(text) - low + 1] |= known[low:] - known[:-low] >= low - self.most_edits(band[-1])
-            # Windows that run past the end may still hold a shortened item.
-            possible[max(0, len(text) - low + 1) :] = True
+            possible |= known[np.minimum(at + low, stop)] - known[:-1] >= low - self.most_edits(band[-1])
         return np.flatnonzero(possible)
 
     def search(self, text: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
-        """``(document, item, edits, first, last)`` for every item in the documents that end at ``ends``."""
-        starts = self.starts(text)
+        """``(document, item, edits, first, last)`` for every item in the documents that end at ``ends``.
+
+        Each document must end with ``_GAP``, so that none is read together with its neighbour.
+        """
+        starts = self.starts(text, ends)
         padded = np.pad(text, (0, _STEPS[-1] + 1))
         found: dict[tuple[int, int], tuple[int, int, int]] = {}
-        tried: set[tuple[int, int]] = set()
+        tried: set[tuple[int, int, int]] = set()
         for r, tables in enumerate(self.tables if self.items else []):
             for steps, keys in self.keys(padded, starts, r, tuple(tables)).items():
                 for hit in np.flatnonzero(self.filters[r, steps][keys >> self.shift]).tolist():
@@ -137,14 +140,14 @@ class ItemIndex:
                         item = self.items[number][1]
                         most = self.most_edits(len(item))
                         document = int(np.searchsorted(ends, start, "right"))
+                        first = int(ends[document - 1]) if document else 0
                         # One look covers all starts within the edits allowed.
-                        place = (number, start // (most + 1))
+                        place = (document, number, (start - first) // (most + 1))
                         if found.get((document, number), (1,))[0] == 0 or place in tried:
                             continue
                         tried.add(place)
-                        first = int(ends[document - 1]) if document else 0
-                        low = max(first, place[1] * (most + 1) - most)
-                        high = min(int(ends[document]), (place[1] + 1) * (most + 1) + len(item) + most)
+                        low = first + max(0, place[2] * (most + 1) - most)
+                        high = min(int(ends[document]), first + (place[2] + 1) * (most + 1) + len(item) + 2 * most)
                         # Every item word that the stretch lacks is an edit, which most chance hits fail on.
                         if len(self.known[number].difference(text[low:high].tolist())) > most:
                             continue
@@ -192,7 +195,7 @@ def _search(docs: DataFrame, items: list[tuple[int, str]], repetitions: int, sim
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 words = _WORD.findall((text or "").lower())
-                parts.append(np.fromiter(map(get, words, repeat(0)), np.int64, len(words)))
+                parts.append(np.concatenate([np.fromiter(map(get, words, repeat(0)), np.int64, len(words)), _GAP]))
                 ids.append(None if pd.isna(doc_id) else int(doc_id))
                 size += len(words)
                 if size >= _BLOCK_WORDS:
