@@ -13,8 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from souq.functions.claims import resolve_claims
-from souq.functions.columns import blank_to_null, js_trim, ts_literal
+from souq.functions.columns import blank_to_null, js_trim, matches, ts_literal
+from souq.functions.components import components
 from souq.functions.ids import with_new_ids
+from souq.operators.quality import EMAIL_PATTERN, WHATSAPP_PATTERN
 
 
 def normal_email(col: Column) -> Column:
@@ -73,7 +75,7 @@ def import_users(users: DataFrame, registrations: DataFrame) -> DataFrame:
 def created_users(users: DataFrame, decided: DataFrame, now) -> DataFrame:
     """Rows to append to ``users`` for created registrations."""
     new = decided.where(F.col("outcome") == "created").select(
-        js_trim(F.col("name")).alias("name"),
+        "name",
         "email",
         F.lit(None).cast("string").alias("phone"),
         "whatsapp",
@@ -206,3 +208,44 @@ def mark_read(notifications: DataFrame, marks: DataFrame) -> DataFrame:
 def delete_notifications(notifications: DataFrame, keys: DataFrame) -> DataFrame:
     """Remove notifications whose id and owner both match a request."""
     return notifications.join(keys.select("id", "user_id").distinct(), ["id", "user_id"], "left_anti")
+
+
+# ------------------------------------------------------------- duplicate accounts
+
+
+def _mobile(number: Column) -> Column:
+    """The ASCII digits of a number without the country's leading 2; NULL unless a mobile number."""
+    digits = F.regexp_replace(number, "[^0-9]", "")
+    local = F.when(F.length(digits) == 12, F.regexp_replace(digits, "^2", "")).otherwise(digits)
+    return F.when(matches(local, WHATSAPP_PATTERN), local)
+
+
+def merge_duplicate_accounts(users: DataFrame, orders: DataFrame) -> DataFrame:
+    """The account to keep for every user: ``id, main_id, accounts, orders``.
+
+    Accounts are one person's if they share a cleaned email or number, directly
+    or by way of others.  ``main_id`` is the lowest id of the person's accounts,
+    ``accounts`` their number and ``orders`` what all of them ordered.
+    """
+    email = normal_email(F.col("email"))
+    contacts = F.array(
+        F.concat(F.lit("mail "), F.when(matches(email, EMAIL_PATTERN), email)),
+        F.concat(F.lit("call "), _mobile(F.col("phone"))),
+        F.concat(F.lit("call "), _mobile(F.col("whatsapp"))),
+    )
+    held = users.select("id", F.explode(F.array_distinct(F.array_compact(contacts))).alias("contact"))
+    # Linking each holder to the lowest one joins them all, however many share a contact.
+    lowest = held.groupBy("contact").agg(F.min("id").alias("a"), F.count("*").alias("n")).where("n > 1")
+    links = held.join(lowest, "contact").select("a", F.col("id").alias("b"))
+    found = components(links).select(F.col("node").alias("id"), "root")
+    placed = orders.groupBy(F.col("user_id").alias("id")).agg(F.count("*").alias("n"))
+    rooted = users.select("id").join(found, "id", "left").join(placed, "id", "left").select("id", F.coalesce("root", "id").alias("root"), "n")
+    people = rooted.groupBy("root").agg(F.min("id").alias("main_id"), F.count("*").alias("accounts"), F.coalesce(F.sum("n"), F.lit(0)).alias("orders"))
+    return rooted.select("id", "root").join(people, "root").select("id", "main_id", "accounts", "orders")
+
+
+def merged_orders(orders: DataFrame, merged: DataFrame) -> DataFrame:
+    """The next orders table, with every order under its buyer's main account."""
+    main = merged.where("id <> main_id").select(F.col("id").alias("user_id"), F.col("main_id").alias("_main"))
+    moved = orders.join(main, "user_id", "left")
+    return moved.select(*(F.coalesce("_main", "user_id").alias(c) if c == "user_id" else c for c in orders.columns))

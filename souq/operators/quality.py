@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from souq.functions.columns import JS_SPACE_CLASS, is_blank, js_trim
+from souq.functions.columns import JS_SPACE_CLASS, is_blank, is_iso_date, js_trim, matches
 from souq.schemas import BADGES, NOTIFICATION_TYPES, ORDER_STATUSES, ROLES
 from souq.sources import feeds
 
@@ -25,11 +25,6 @@ WHATSAPP_PATTERN = r"^01[0125][0-9]{8}\z"
 _NO_WS_AT = rf"[^@{JS_SPACE_CLASS[1:-1]}]"
 # One '@' between a non-empty local part and a domain that contains a dot; no white space.
 EMAIL_PATTERN = rf"^{_NO_WS_AT}+@{_NO_WS_AT}*\.{_NO_WS_AT}*\z"
-# ISO-8601 calendar date, optionally followed by a time and zone.
-ISO_DATE_PATTERN = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?\z"
-)
 
 
 def error_list(*checks: tuple[Column, str, str]) -> Column:
@@ -41,15 +36,6 @@ def error_list(*checks: tuple[Column, str, str]) -> Column:
     return F.array_compact(F.array(*entries)).cast(ERROR_DDL)
 
 
-def matches(col: Column, pattern: str) -> Column:
-    return F.coalesce(col.rlike(pattern), F.lit(False))
-
-
-def is_iso_date(col: Column) -> Column:
-    """True for an ISO-8601 date (optionally with a time) naming a real calendar day."""
-    return matches(col, ISO_DATE_PATTERN) & F.try_to_date(F.substring(col, 1, 10), "yyyy-MM-dd").isNotNull()
-
-
 def validate_users(users: DataFrame) -> DataFrame:
     """Registration rules: name, WhatsApp number, email format and role."""
     email = F.col("email")
@@ -141,7 +127,7 @@ def status_update_checks() -> Column:
 
     return error_list(
         (F.col("malformed"), "body", "json"),
-        (~F.coalesce(F.col("status").isin(list(ORDER_STATUSES)), F.lit(False)), "status", "enum"),
+        (~F.col("malformed") & ~F.coalesce(F.col("status").isin(list(ORDER_STATUSES)), F.lit(False)), "status", "enum"),
         (bad_date("estimated_delivery"), "estimated_delivery", "date"),
         (bad_date("actual_delivery"), "actual_delivery", "date"),
     )
@@ -362,8 +348,8 @@ f AS (
 SELECT seq, CASE WHEN ok THEN {_trim_sql('notes')} END AS notes,
   CASE WHEN ok THEN {_trim_sql('tracking_number')} END AS tracking_number, list_filter([
   CASE WHEN NOT ok THEN {{'field': 'body', 'rule': 'json'}} END,
-  CASE WHEN NOT ok OR status IS NULL
-         OR status NOT IN ('pending','confirmed','processing','shipped','delivered','cancelled','returned')
+  CASE WHEN ok AND (status IS NULL
+         OR status NOT IN ('pending','confirmed','processing','shipped','delivered','cancelled','returned'))
        THEN {{'field': 'status', 'rule': 'enum'}} END,
   CASE WHEN ok AND eta IS NOT NULL AND NOT (regexp_full_match(eta, '{_ISO}')
          AND try_strptime(substr(eta, 1, 10), '%Y-%m-%d') IS NOT NULL)

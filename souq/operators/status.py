@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from souq.functions.columns import blank_to_null, js_trim
+from souq.functions.columns import blank_to_null, is_iso_date, js_trim
 from souq.functions.ids import message_id
 from souq.schemas import ORDER_STATUSES
 
@@ -40,22 +40,17 @@ def _date_or_null(col: Column) -> Column:
     return F.try_to_date(F.substring(col, 1, 10), "yyyy-MM-dd")
 
 
-def _is_date(col: Column) -> Column:
-    """True for a calendar date written YYYY-MM-DD, with nothing after it."""
-    return F.coalesce(col.rlike(r"^\d{4}-\d{2}-\d{2}$") & F.try_to_date(col, "yyyy-MM-dd").isNotNull(), F.lit(False))
-
-
 def checked_status_updates(updates: DataFrame, orders: DataFrame) -> DataFrame:
     """Status updates with ``reason``: NULL when valid, else why the update is left out.
 
-    Valid: a well-formed body, a status from the list (exact text), dates
-    (YYYY-MM-DD) when given, and an ``order_id`` that names an order.
+    Valid: a well-formed body, a status from the list (exact text), ISO
+    dates when given (a time after the date is dropped), and an ``order_id`` that names an order.
     """
     known = orders.select(F.col("id").alias("order_id"), F.lit(True).alias("_known"))
     checked = updates.join(known, "order_id", "left")
 
     def bad_date(c: str) -> Column:
-        return F.col(c).isNotNull() & ~_is_date(F.col(c))
+        return F.col(c).isNotNull() & ~is_iso_date(F.col(c))
 
     reason = (
         F.when(F.col("malformed"), F.lit("malformed"))
@@ -86,7 +81,7 @@ def valid_status_updates(updates: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def _last(col: str) -> Column:
+def last_given(col: str) -> Column:
     """Value of ``col`` from the order's latest update that gives one."""
     return F.max_by(F.col(col), F.when(F.col(col).isNotNull(), F.col("seq")))
 
@@ -101,10 +96,10 @@ def apply_status_updates(updates: DataFrame, orders: DataFrame) -> DataFrame:
     valid = valid_status_updates(updates, orders)
     per_order = valid.groupBy("order_id").agg(
         F.max_by("status", "seq").alias("_status"),
-        _last("tracking_number").alias("_tracking"),
-        _last("estimated_delivery").alias("_eta"),
-        _last("actual_delivery").alias("_actual"),
-        _last("notes").alias("_notes"),
+        last_given("tracking_number").alias("_tracking"),
+        last_given("estimated_delivery").alias("_eta"),
+        last_given("actual_delivery").alias("_actual"),
+        last_given("notes").alias("_notes"),
         F.count(F.lit(1)).alias("updates_applied"),
         F.max("received_at").alias("_last_at"),
     )

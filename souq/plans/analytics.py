@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from souq.operators import profit
+from souq.operators import accounts, insights, profit, visits
 from souq.sources.tables import Tables
 
 # The snapshot the shop tables were taken at: the end of every report period.
@@ -53,3 +53,31 @@ def profit_report(spark: SparkSession, data_dir: str, as_of=SNAPSHOT_DATE, days:
     return profit.profit_report(
         t.shop_categories, t.shop_products, t.order_items, t.shop_orders, t.shop_users, as_of, days
     )
+
+
+def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.customer_cohorts(Tables(spark, data_dir).shop_orders)
+
+
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return insights.bought_together(t.shop_orders, t.order_items, t.shop_products)
+
+
+def delivery_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return insights.delivery_times(t.shop_orders, t.order_status_history, t.delivery_zones)
+
+
+def reconcile_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return insights.reconcile_order_totals(t.shop_orders, t.order_items)
+
+
+def shopping_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return visits.shopping_sessions(Tables(spark, data_dir).request_log)
+
+
+def merge_duplicate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return accounts.merge_duplicate_accounts(t.shop_users, t.shop_orders)

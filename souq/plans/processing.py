@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souq.operators import notices, placement, quality, quota, shipping, status
+from souq.functions.checkpoints import cut_lineage
+from souq.operators import notices, placement, quality, quota, settlement, shipping, status
 from souq.sources import feeds
 from souq.sources.tables import Tables
 
@@ -204,3 +205,23 @@ def serial_stock_after_placement(spark: SparkSession, data_dir: str) -> DataFram
     t, requests, decisions = _placement(spark, data_dir, mode="serial")
     lines = placement.placed_lines(decisions, requests, t.shop_products)
     return placement.decrement_stock(t.shop_products, lines).select("id", "stock")
+
+
+def settle_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order as the whole feed leaves it, with its numbers of applied and refused messages."""
+    t = Tables(spark, data_dir)
+    applied, refused = settlement.settle(feeds.status_updates(t.inbound_messages), feeds.carrier_events(t.inbound_messages), t.shop_orders, t.carrier_bookings)
+    applied = cut_lineage(applied)
+    orders = settlement.settled_orders(t.shop_orders, applied)
+    per_order = lambda messages, name: messages.groupBy(F.col("order_id").alias("id")).agg(F.count("*").alias(name))
+    counted = orders.join(per_order(applied, "applied"), "id", "left").join(per_order(refused, "refused"), "id", "left")
+    return counted.select(
+        F.col("id").alias("order_id"),
+        "status",
+        "tracking_number",
+        "carrier_shipment_id",
+        "carrier_tracking_number",
+        "estimated_delivery",
+        "actual_delivery",
+        *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("applied", "refused")),
+    )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from souq.functions.checkpoints import cut_lineage
 from souq.functions.ids import with_new_ids
-from souq.operators import accounts, maintenance, notices, placement, shipping, status
+from souq.operators import accounts, maintenance, notices, placement, settlement, shipping, status
 from souq.plans import processing
 from souq.sources import feeds
 from souq.sources.sinks import export_json, write_table
@@ -104,6 +104,29 @@ def write_carrier_events(spark: SparkSession, data_dir: str, out_dir: str) -> di
     )
 
 
+def write_order_feed(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+    """Settle the whole feed, updates and carrier events as they came: next orders, history rows and rejected updates."""
+    t = Tables(spark, data_dir)
+    updates = feeds.status_updates(t.inbound_messages)
+    applied, refused = settlement.settle(updates, feeds.carrier_events(t.inbound_messages), t.shop_orders, t.carrier_bookings)
+    applied = cut_lineage(applied)
+    return _write_all(
+        out_dir,
+        {
+            "shop_orders": settlement.settled_orders(t.shop_orders, applied),
+            "order_status_history": t.order_status_history.unionByName(settlement.history_rows(applied)),
+            "rejected_status_updates": status.rejected_status_updates(updates, t.shop_orders).unionByName(refused),
+        },
+    )
+
+
+def write_account_merge(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+    """Put the orders of duplicate accounts under the account to keep: next orders, and which accounts belong together."""
+    t = Tables(spark, data_dir)
+    merged = cut_lineage(accounts.merge_duplicate_accounts(t.shop_users, t.shop_orders))
+    return _write_all(out_dir, {"shop_orders": accounts.merged_orders(t.shop_orders, merged), "merged_accounts": merged.where("accounts > 1")})
+
+
 def write_shipment_bookings(spark: SparkSession, data_dir: str, out_dir: str, waybill_base: str) -> dict[str, str]:
     """Write carrier request documents and the orders with booking ids attached.
 
