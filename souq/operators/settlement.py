@@ -69,7 +69,7 @@ def match_as_held(events: DataFrame, orders: DataFrame, changes: DataFrame) -> D
         F.explode(F.array(F.struct(F.lit("shipment").alias("by"), F.col("_sid").alias("number")), F.struct(F.lit("tracking").alias("by"), F.col("_tid").alias("number")))).alias("n"),
     ).select("seq", "n.*").where("number IS NOT NULL")
     named = asked.select("by", "number").distinct()
-    later = _numbers(changes, "order_id", F.col("seq").alias("since"))
+    later = _numbers(changes.withColumnRenamed("seq", "since"), "order_id", "since")
     until = F.lead("since").over(Window.partitionBy("order_id", "rank").orderBy("since"))
     ends = later.groupBy("order_id", "rank").agg(F.min("since").alias("until"))
     opening = _numbers(orders.withColumnRenamed("id", "order_id"), "order_id").join(named, ["by", "number"], "left_semi").join(ends, ["order_id", "rank"], "left")

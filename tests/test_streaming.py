@@ -11,7 +11,7 @@ from souq import schemas
 from souq.operators import quota, status
 from souq.sources import feeds
 from souq.sources.tables import Tables
-from souq.streaming import carrier_stream, ingest_stream, notification_stream, quota_stream
+from souq.streaming import carrier_stream, history_stream, ingest_stream, notification_stream, quota_stream
 from souq.streaming.notification_stream import batch_notices
 from souq.streaming.runner import read_batches, run_folders
 
@@ -78,7 +78,7 @@ def _publish(staged_dir, table_dir, i):
 def test_streams_survive_restarts(spark, sf_dir, tmp_path, parts):
     data = str(tmp_path / "data")
     os.makedirs(data)
-    for table in ("shop_orders", "shop_products", "shipping_regions", "shop_users"):
+    for table in ("shop_orders", "carrier_bookings", "shop_products", "shipping_regions", "shop_users"):
         shutil.copy(os.path.join(sf_dir, f"{table}.parquet"), os.path.join(data, f"{table}.parquet"))
     for feed in ("inbound_messages", "request_log"):
         os.makedirs(os.path.join(data, f"{feed}.parquet"))
@@ -89,6 +89,7 @@ def test_streams_survive_restarts(spark, sf_dir, tmp_path, parts):
         carrier = carrier_stream.carrier_status_stream(spark, data, run="restart")
         quotas = quota_stream.request_quota_stream(spark, data, run="restart")
         notes = notification_stream.notification_stream(spark, data, run="restart")
+        settled = history_stream.order_history_stream(spark, data, run="restart")
     assert _rows(carrier, CARRIER_COLS) == _rows(_carrier_batch(spark, sf_dir), CARRIER_COLS)
     assert _rows(quotas, QUOTA_COLS) == _rows(quota.request_quota(Tables(spark, sf_dir).request_log), QUOTA_COLS)
     t = Tables(spark, sf_dir)
@@ -99,6 +100,8 @@ def test_streams_survive_restarts(spark, sf_dir, tmp_path, parts):
         feeds.distinct_deliveries(t.inbound_messages), t.shop_products, t.shipping_regions, t.shop_orders, t.shop_users
     )
     assert _rows(notes, NOTICE_COLS) == _rows(expect, NOTICE_COLS)
+    at_once = history_stream.order_history_stream(spark, sf_dir)
+    assert sorted(map(repr, settled.collect())) == sorted(map(repr, at_once.collect()))
 
 
 def test_admin_buyer_gets_one_order_notice(spark):
