@@ -3,9 +3,11 @@
 Texts are compared as words.  A random walk (CGK embedding) turns edit distance
 between word sequences into Hamming distance: it copies the word it stands on
 and steps on or stays by a random bit of that word, so two walks fall into step
-again after an edit.  From every window of a document that could hold an item,
-a few positions of the embedding are sampled and looked up among those of the
-items; repetitions with new walks and samples bring recall to the target.
+again after an edit.  Items are embedded from several places along their length,
+so that edits or a cut at one of them leave the others to be found.  From every
+window of a document that could hold such a part, a few positions of the
+embedding are sampled and looked up among those of the items; repetitions with
+new walks and samples bring recall to the target.
 Every candidate is then verified by its exact word edit distance.
 """
 
@@ -23,13 +25,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _WORD = re.compile(r"\w+")
-# Items are embedded over as many steps as the largest of these that they have words.
+# Parts of items are embedded over as many steps as the largest of these that they have words.
 _STEPS = (4, 8, 12, 24)
 _SAMPLES = 3
 _BLOCK_WORDS = 1 << 20
 # Unknown words after each document: no embedding reads on into the next one.
 _GAP = np.zeros(2 * _STEPS[-1], np.int64)
 
+def part_starts(length: int) -> list[int]:
+    """Places in an item of ``length`` words from which it is embedded: its start, two fifths in, and on through long items."""
+    apart = max(1, min(2 * length // 5, length - _STEPS[0], _STEPS[-1]))
+    return [at for at in range(0, length, apart) if at == 0 or length - at >= (_STEPS[0] if at == apart else _STEPS[-1])]
+
+
 LEAKS = "doc_id long, item_id long, edits int, item_words int, first_word long, last_word long"
 
 
@@ -76,20 +84,21 @@ class ItemIndex:
         self.mixed = rng.integers(1, 2**63, size, dtype=np.uint64) | np.uint64(1)
         self.walks = rng.integers(0, 2, (self.repetitions, _STEPS[-1], size), dtype=np.int8)
         self.samples = {steps: [np.sort(rng.choice(steps, min(_SAMPLES, steps), replace=False)) for _ in range(self.repetitions)] for steps in _STEPS}
-        self.tables: list[dict[int, dict[int, list[int]]]] = [{} for _ in range(self.repetitions)]
+        self.tables: list[dict[int, dict[int, list[tuple[int, int]]]]] = [{} for _ in range(self.repetitions)]
         self.filters: dict[tuple[int, int], np.ndarray] = {}
-        bits = max(16, len(self.items).bit_length() + 6)
+        bits = max(16, sum(len(part_starts(len(item))) for _, item in self.items).bit_length() + 6)
         self.shift = np.uint64(64 - bits)
         by_steps = defaultdict(list)
         for number, (_, item) in enumerate(self.items):
-            by_steps[max(s for s in _STEPS if s <= len(item))].append(number)
-        for steps, numbers in by_steps.items():
-            joined = np.concatenate([np.pad(self.items[i][1][: _STEPS[-1]], (0, 2 * _STEPS[-1]))[: 2 * _STEPS[-1]] for i in numbers])
-            starts = np.arange(len(numbers)) * 2 * _STEPS[-1]
+            for offset in part_starts(len(item)):
+                by_steps[max(s for s in _STEPS if s <= len(item) - offset)].append((number, offset))
+        for steps, parts in by_steps.items():
+            joined = np.concatenate([np.pad(self.items[i][1][offset : offset + _STEPS[-1]], (0, 2 * _STEPS[-1]))[: 2 * _STEPS[-1]] for i, offset in parts])
+            starts = np.arange(len(parts)) * 2 * _STEPS[-1]
             for r in range(self.repetitions):
                 table = defaultdict(list)
-                for number, key in zip(numbers, self.keys(joined, starts, r, (steps,))[steps].tolist()):
-                    table[key].append(number)
+                for part, key in zip(parts, self.keys(joined, starts, r, (steps,))[steps].tolist()):
+                    table[key].append(part)
                 self.tables[r][steps] = dict(table)
                 self.filters[r, steps] = np.zeros(1 << bits, bool)
                 self.filters[r, steps][np.array(list(table), np.uint64) >> self.shift] = True
@@ -111,16 +120,16 @@ class ItemIndex:
         return {steps: key ^ (key >> np.uint64(31)) for steps, key in keys.items()}
 
     def starts(self, text: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Starts of windows with enough known words, up to their document's end, to be within the edits allowed for some item."""
+        """Starts of windows with enough known words, up to their document's end, to hold some item's part within the edits allowed for the item."""
         known = np.concatenate([[0], np.cumsum(text > 0, dtype=np.int32)])
         at, stop = np.arange(len(text)), np.repeat(ends, np.diff(ends, prepend=0))
         possible = np.zeros(len(text), bool)
-        lengths = sorted({len(item) for _, item in self.items})
-        while lengths:
-            low = lengths[0]
-            band = [n for n in lengths if n <= low * 1.15]
-            lengths = lengths[len(band) :]
-            possible |= known[np.minimum(at + low, stop)] - known[:-1] >= low - self.most_edits(band[-1])
+        parts = sorted({(n - offset, self.most_edits(n)) for n in {len(item) for _, item in self.items} for offset in part_starts(n)})
+        while parts:
+            low = parts[0][0]
+            band = [most for length, most in parts if length <= low * 1.15]
+            parts = parts[len(band) :]
+            possible |= known[np.minimum(at + low, stop)] - known[:-1] >= low - max(band)
         return np.flatnonzero(possible)
 
     def search(self, text: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
@@ -135,14 +144,14 @@ class ItemIndex:
         for r, tables in enumerate(self.tables if self.items else []):
             for steps, keys in self.keys(padded, starts, r, tuple(tables)).items():
                 for hit in np.flatnonzero(self.filters[r, steps][keys >> self.shift]).tolist():
-                    for number in tables[steps].get(int(keys[hit]), ()):
+                    for number, offset in tables[steps].get(int(keys[hit]), ()):
                         start = int(starts[hit])
                         item = self.items[number][1]
                         most = self.most_edits(len(item))
                         document = int(np.searchsorted(ends, start, "right"))
                         first = int(ends[document - 1]) if document else 0
-                        # One look covers all starts within the edits allowed.
-                        place = (document, number, (start - first) // (most + 1))
+                        # One look covers all starts of the item within the edits allowed; it may start before the document.
+                        place = (document, number, (start - offset - first) // (most + 1))
                         if found.get((document, number), (1,))[0] == 0 or place in tried:
                             continue
                         tried.add(place)

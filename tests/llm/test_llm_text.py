@@ -126,6 +126,21 @@ def test_leaks_are_found_under_edits(spark):
     assert decontamination.find_leaks(_docs(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_leaks_are_found_without_an_items_start(spark):
+    rng = random.Random(9)
+    words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(3000)]
+    items = [(i, " ".join(rng.choices(words, k=(5, 20, 30, 45, 59, 150)[i % 6]))) for i in range(60)]
+    texts = []
+    for i, text in items:
+        own = text.split()
+        most = len(own) // 5
+        # The start is missing at a document's start, missing inside one, or replaced.
+        before = [[], rng.choices(words, k=40), rng.choices(words, k=40) + ["changed"] * most][i // 6 % 3]
+        texts.append(" ".join(before + own[most:] + rng.choices(words, k=40)))
+    rows = decontamination.find_leaks(_docs(spark, texts), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in rows} == {(i, i) for i in range(60)}
+
+
 def test_main_text_leaves_out_what_stands_beside_it(spark):
     words = "Long enough words of an article that tells a story "
     page = (
