@@ -8,7 +8,8 @@ so that edits or a cut at one of them leave the others to be found.  From every
 window of a document that could hold such a part, a few positions of the
 embedding are sampled and looked up among those of the items; repetitions with
 new walks and samples bring recall to the target.
-Every candidate is then verified by its exact word edit distance.
+Every candidate is then verified by its exact word edit distance.  Items too
+short for this are looked up word by word.
 """
 
 from __future__ import annotations
@@ -24,7 +25,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_WORD = re.compile(r"\w+")
+# Scripts without spaces: Thai to Myanmar, Khmer, kana, Chinese characters with their extensions.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U0001b000-\U0001b16f\U00020000-\U000323af"
+# There, every letter is a word.
+_WORD = re.compile(rf"[^\W{_UNSPACED}]+|(?=\w)[{_UNSPACED}]")
 # Parts of items are embedded over as many steps as the largest of these that they have words.
 _STEPS = (4, 8, 12, 24)
 _SAMPLES = 3
@@ -74,9 +78,11 @@ class ItemIndex:
     items: list[tuple[int, list[int]]] = field(default_factory=list)
 
     def build(self, texts: list[tuple[int, str]], least_words: int) -> "ItemIndex":
+        # An embedding takes some words in any case.
+        least = max(least_words, _STEPS[0])
         for item_id, text in texts:
             found = _WORD.findall((text or "").lower())
-            if len(found) >= least_words:
+            if found:
                 self.items.append((item_id, [self.words.setdefault(w, len(self.words) + 1) for w in found]))
         self.known = [frozenset(item) for _, item in self.items]
         rng = np.random.default_rng(17)
@@ -86,10 +92,15 @@ class ItemIndex:
         self.samples = {steps: [np.sort(rng.choice(steps, min(_SAMPLES, steps), replace=False)) for _ in range(self.repetitions)] for steps in _STEPS}
         self.tables: list[dict[int, dict[int, list[tuple[int, int]]]]] = [{} for _ in range(self.repetitions)]
         self.filters: dict[tuple[int, int], np.ndarray] = {}
-        bits = max(16, sum(len(part_starts(len(item))) for _, item in self.items).bit_length() + 6)
+        self.lengths = {len(item) for _, item in self.items if len(item) >= least}
+        bits = max(16, sum(len(part_starts(len(item))) for _, item in self.items if len(item) >= least).bit_length() + 6)
         self.shift = np.uint64(64 - bits)
         by_steps = defaultdict(list)
+        self.short: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
         for number, (_, item) in enumerate(self.items):
+            if len(item) < least:
+                self.short[len(item)][int(self.joined(np.array([item]))[0])].append(number)
+                continue
             for offset in part_starts(len(item)):
                 by_steps[max(s for s in _STEPS if s <= len(item) - offset)].append((number, offset))
         for steps, parts in by_steps.items():
@@ -120,36 +131,57 @@ class ItemIndex:
         return {steps: key ^ (key >> np.uint64(31)) for steps, key in keys.items()}
 
     def starts(self, text: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Starts of windows with enough known words, up to their document's end, to hold some item's part within the edits allowed for the item."""
+        """Places where some item's part can start: around them are enough known words of the document to hold the whole item within its edits."""
         known = np.concatenate([[0], np.cumsum(text > 0, dtype=np.int32)])
-        at, stop = np.arange(len(text)), np.repeat(ends, np.diff(ends, prepend=0))
+        at, sizes = np.arange(len(text)), np.diff(ends, prepend=0)
+        begin, stop = np.repeat(ends - sizes, sizes), np.repeat(ends, sizes)
         possible = np.zeros(len(text), bool)
-        parts = sorted({(n - offset, self.most_edits(n)) for n in {len(item) for _, item in self.items} for offset in part_starts(n)})
+        parts = sorted((which, n, offset) for n in self.lengths for which, offset in enumerate(part_starts(n)))
         while parts:
-            low = parts[0][0]
-            band = [most for length, most in parts if length <= low * 1.15]
+            band = [(n, offset) for which, n, offset in parts if which == parts[0][0] and n <= parts[0][1] * 1.15]
             parts = parts[len(band) :]
-            possible |= known[np.minimum(at + low, stop)] - known[:-1] >= low - max(band)
+            before, after = min(offset for _, offset in band), min(n - offset for n, offset in band)
+            around = known[np.minimum(at + after, stop)] - known[np.maximum(at - before, begin)]
+            possible |= around >= before + after - max(self.most_edits(n) for n, _ in band)
         return np.flatnonzero(possible)
 
+    def joined(self, rows: np.ndarray) -> np.ndarray:
+        """One key for the words of each row, in their order."""
+        key = np.zeros(len(rows), np.uint64)
+        for column in rows.T:
+            key = (key ^ self.mixed[column]) * np.uint64(0x9E3779B97F4A7C15)
+        return key
+
+    def exact(self, text: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+        """Like ``search``, for items too short to be embedded: the first exact copy in each document."""
+        for length, numbers in self.short.items():
+            keys = self.joined(np.lib.stride_tricks.sliding_window_view(text, length))
+            at = np.flatnonzero(np.isin(keys, np.array(list(numbers), np.uint64)))
+            hits = pd.DataFrame({"document": np.searchsorted(ends, at, "right"), "key": keys[at], "start": at}).drop_duplicates(["document", "key"])
+            for document, key, start in hits.itertuples(index=False):
+                first = start - (int(ends[document - 1]) if document else 0)
+                for number in numbers[key]:
+                    yield document, number, 0, first, first + length
+
     def search(self, text: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
         """``(document, item, edits, first, last)`` for every item in the documents that end at ``ends``.
 
         Each document must end with ``_GAP``, so that none is read together with its neighbour.
         """
+        yield from self.exact(text, ends)
         starts = self.starts(text, ends)
+        documents = np.searchsorted(ends, starts, "right")
+        firsts = np.concatenate([[0], ends])[documents]
         padded = np.pad(text, (0, _STEPS[-1] + 1))
         found: dict[tuple[int, int], tuple[int, int, int]] = {}
         tried: set[tuple[int, int, int]] = set()
-        for r, tables in enumerate(self.tables if self.items else []):
+        for r, tables in enumerate(self.tables if self.lengths else []):
             for steps, keys in self.keys(padded, starts, r, tuple(tables)).items():
-                for hit in np.flatnonzero(self.filters[r, steps][keys >> self.shift]).tolist():
-                    for number, offset in tables[steps].get(int(keys[hit]), ()):
-                        start = int(starts[hit])
+                hits = np.flatnonzero(self.filters[r, steps][keys >> self.shift])
+                for key, start, document, first in zip(*(column[hits].tolist() for column in (keys, starts, documents, firsts))):
+                    for number, offset in tables[steps].get(key, ()):
                         item = self.items[number][1]
                         most = self.most_edits(len(item))
-                        document = int(np.searchsorted(ends, start, "right"))
-                        first = int(ends[document - 1]) if document else 0
                         # One look covers all starts of the item within the edits allowed; it may start before the document.
                         place = (document, number, (start - offset - first) // (most + 1))
                         if found.get((document, number), (1,))[0] == 0 or place in tried:
@@ -173,8 +205,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, *, similarity: float = 0.8
     ``docs`` has ``doc_id, text``; ``benchmark`` has ``item_id, text``.  An item
     is found where its word edit distance to a stretch of the text is at most
     ``1 - similarity`` of its words; the best stretch is reported, by word
-    positions.  Items of fewer than ``least_words`` words (or null) say too
-    little and are left out.  Case and punctuation don't count.
+    positions.  Items of fewer than ``least_words`` words are found as exact
+    copies only, at their first place.  Null items and those without words are
+    left out.  Case and punctuation don't count; in scripts without spaces every
+    letter is a word.
 
     Items are sent to every task in blocks of ``items_at_once``; a larger
     benchmark takes several passes over the documents.

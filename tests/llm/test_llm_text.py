@@ -141,6 +141,13 @@ def test_leaks_are_found_without_an_items_start(spark):
     assert {(r.doc_id, r.item_id) for r in rows} == {(i, i) for i in range(60)}
 
 
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    items = [(0, "Blue whale"), (1, "水の沸点は標準気圧で何度ですか"), (2, "Paris"), (3, "blue, WHALE!"), (4, "?!")]
+    texts = ["The blue whale sings. A blue whale!", "blue big whale", "問題：水の沸点は標準気圧では何度ですか。答え", "In Paris", "Parisian whale", "whale", "blue"]
+    rows = decontamination.find_leaks(_docs(spark, texts).coalesce(1), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.edits, r.last_word) for r in rows) == [(0, 0, 0, 3), (0, 3, 0, 3), (2, 1, 1, 18), (3, 2, 0, 2)]
+
+
 def test_main_text_leaves_out_what_stands_beside_it(spark):
     words = "Long enough words of an article that tells a story "
     page = (
