@@ -1,9 +1,10 @@
 """URL filtering by written rules and, where none applies, by trust along links.
 
-Hosts that the rules allow or block as a whole are seeds.  Trust flows from
-allowed hosts along their links; distrust flows from blocked hosts against the
-links, to those that point at them.  Both are personalised PageRanks over host
-edges, and a host is blocked where distrust outweighs trust.
+Hosts are seeds by the share of their pages that the rules allow or block.
+Trust flows from allowed hosts along their links; distrust flows from blocked
+hosts against the links, to those that point at them.  Both are personalised
+PageRanks over host edges.  A host is judged by what reaches it over links, and
+blocked where distrust outweighs trust.
 """
 
 from __future__ import annotations
@@ -59,30 +60,32 @@ def host_edges(pages: DataFrame) -> DataFrame:
 
 
 def _flow(edges: DataFrame, seeds: DataFrame, damping: float, rounds: int) -> DataFrame:
-    """Personalised PageRank ``host, score`` over weighted edges ``src, dst, n`` from ``seeds`` (``host``)."""
-    total = seeds.count()
+    """``host, score``: what reaches hosts over weighted edges ``src, dst, n`` in the personalised PageRank from ``seeds`` (``host, weight``)."""
+    total = seeds.agg(F.sum("weight")).first()[0]
     if not total:
-        return seeds.select("host", F.lit(0.0).alias("score"))
+        return seeds.select("host", F.lit(0.0).alias("score")).limit(0)
     out = edges.groupBy("src").agg(F.sum("n").alias("out"))
     shares = cut_lineage(edges.join(out, "src").select(F.col("src").alias("host"), "dst", (F.col("n") / F.col("out")).alias("share")))
-    base = seeds.select("host", F.lit((1 - damping) / total).alias("score"))
-    scores = seeds.select("host", F.lit(1 / total).alias("score"))
+    # "last" is what the newest round brought, and all that the next one passes on.
+    scores = seeds.select("host", F.lit(0.0).alias("score"), ((1 - damping) * F.col("weight") / total).alias("last"))
     for i in range(rounds):
-        passed = scores.join(shares, "host").select(F.col("dst").alias("host"), (damping * F.col("score") * F.col("share")).alias("score"))
-        scores = base.unionAll(passed).groupBy("host").agg(F.sum("score").alias("score"))
+        passed = scores.where("last > 0").join(shares, "host").select(F.col("dst").alias("host"), (damping * F.col("last") * F.col("share")).alias("last"))
+        both = scores.select("host", "score", F.lit(0.0).alias("last")).unionAll(passed.select("host", F.col("last").alias("score"), "last"))
+        scores = both.groupBy("host").agg(F.sum("score").alias("score"), F.sum("last").alias("last"))
         if i % 4 == 3:
             scores = cut_lineage(scores)
-    return scores
+    return scores.where("score > 0").select("host", "score")
 
 
 def distrusted_hosts(edges: DataFrame, trusted: DataFrame, blocked: DataFrame, *, damping: float = 0.85, rounds: int = 12, most_distrust: float = 0.5) -> DataFrame:
-    """Hosts (``host``) whose distrust is more than ``most_distrust`` of their trust and distrust together.
+    """Hosts (``host``) that links bring more distrust than ``most_distrust`` of their trust and distrust together.
 
-    Hosts that no seed reaches are not among them.
+    ``trusted`` and ``blocked`` are seeds (``host, weight``).  Hosts that no
+    seed reaches are not among them.
     """
     edges = cut_lineage(edges)
     if edges.isEmpty():
-        return blocked.select("host").distinct()
+        return blocked.select("host").limit(0)
     trust = _flow(edges, trusted, damping, rounds).withColumnRenamed("score", "trust")
     against = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "n")
     distrust = _flow(against, blocked, damping, rounds).withColumnRenamed("score", "distrust")
@@ -94,16 +97,17 @@ def judge_urls(pages: DataFrame, rules: list[Rule], *, damping: float = 0.85, ro
     """``page_id, host, path, rule, verdict`` of every page (``page_id, url, html``).
 
     The longest fitting rule decides; a page without one is blocked if its host
-    is distrusted, else allowed.  A host is a seed if rules give all of its
-    pages the same verdict.  Null urls and urls without ``://`` have empty host
+    is distrusted, else allowed.  A host is a seed of trust and of distrust by the
+    shares of its pages that rules allow and block.  Null urls and urls without ``://`` have empty host
     and path, no rule, and are allowed.
     """
     host, path = url_parts("url")
     judged = pages.select("page_id", host.alias("host"), path.alias("path"), "html").withColumn("r", ruling(F.col("host"), F.col("path"), rules))
     edges = host_edges(judged)
     judged = judged.drop("html")
-    whole = judged.where("host != ''").groupBy("host").agg(F.min(F.coalesce("r.verdict", F.lit("?"))).alias("least"), F.max(F.coalesce("r.verdict", F.lit("?"))).alias("most")).where("least = most")
-    whole = cut_lineage(whole)
-    distrusted = distrusted_hosts(edges, whole.where("most = 'allow'").select("host"), whole.where("most = 'block'").select("host"), damping=damping, rounds=rounds, most_distrust=most_distrust)
+    share = lambda verdict: F.avg(F.when(F.col("r.verdict") == verdict, 1.0).otherwise(0.0)).alias(verdict)
+    hosts = cut_lineage(judged.where("host != ''").groupBy("host").agg(share("allow"), share("block")))
+    seeds = lambda verdict: hosts.where(F.col(verdict) > 0).select("host", F.col(verdict).alias("weight"))
+    distrusted = distrusted_hosts(edges, seeds("allow"), seeds("block"), damping=damping, rounds=rounds, most_distrust=most_distrust)
     marked = judged.join(distrusted.select("host", F.lit("block").alias("_flow")), "host", "left")
     return marked.select("page_id", "host", "path", "r.rule", F.coalesce("r.verdict", "_flow", F.lit("allow")).alias("verdict"))

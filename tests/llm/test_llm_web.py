@@ -62,6 +62,14 @@ def test_url_rules_and_links(spark):
     assert url_filter.judge_urls(spark.createDataFrame([], PAGES), rules).count() == 0
 
 
+def test_partly_blocked_hosts_spread_distrust(spark):
+    rules = [url_filter.Rule("block", "mixed.org", "/bad/")]
+    link = '<a href="http://mixed.org/">'
+    rows = [(1, "http://mixed.org/bad/1", "", None), (2, "http://mixed.org/good", "", None), (3, "http://fan.net/", link, None), (4, "http://other.net/", "", None)]
+    got = url_filter.judge_urls(spark.createDataFrame(rows, PAGES), rules)
+    assert {r.page_id: r.verdict for r in got.collect()} == {1: "block", 2: "allow", 3: "block", 4: "allow"}
+
+
 def test_pipeline_stages_keep_the_columns(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     left = docs
