@@ -4,7 +4,9 @@ A page is read as a row of words and tags.  Words score positive and tags
 negative; how strongly depends on the element they stand in, with weights
 learned from pages whose own markup labels the article.  One linear scan finds
 the contiguous region of highest total score, from which blocks of menus,
-notices, adverts, forms and comments are left out.
+notices, adverts, forms and comments are left out.  Where a class, id or role
+alone says that text stands beside the article, its words still count a little:
+an element that outweighs the rest of the page is a wrapper of the article.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ import html
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -42,6 +44,8 @@ _ARTICLE = frozenset(("article", "main"))
 # Elements that running text is full of; they cost little where no page says otherwise.
 _PROSE = _INLINE | frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre figure figcaption".split())
 _MAX_WEIGHT = 6.0
+# Weight of words that only a class, id or role sets beside the article, when they compete with the rest.
+_MARKED_WEIGHT = 0.25
 
 
 def _tokens(page: str) -> Iterable[tuple[str, str, str]]:
@@ -73,8 +77,12 @@ def _context(name: str, tag: str, above: str) -> str:
     if name in _ASIDE or name in _ARTICLE:
         # The heading group of an article belongs to it.
         return above if name == "header" and above in _ARTICLE else name
+    if name in ("html", "body"):
+        return above
     roles = " ".join(next(filter(None, found), "") for found in _ROLE.findall(tag)).lower() if "=" in tag else ""
     marks = _ASIDE_ROLES.intersection(_ROLE_WORD.findall(roles))
+    if above in _ARTICLE:
+        marks -= {"header"}
     return "." + min(marks) if marks else above
 
 
@@ -161,9 +169,8 @@ def learn_weights(pages: DataFrame, *, max_pages: int = 2_000) -> dict[str, floa
     return {key: max(-_MAX_WEIGHT, min(_MAX_WEIGHT, math.log((inside + 1) / (outside + 1)))) for key, (outside, inside) in table.items()}
 
 
-def main_text(page: str | None, weights: dict[str, float]) -> str:
-    """The main text of one whole page: its blocks joined by line feeds, empty if it has none."""
-    blocks = read_blocks(page)
+def _best_region(blocks: list[tuple[str, str, list[str]]], weights: dict[str, float], word_weight: Callable[[str], float]) -> tuple[float, slice]:
+    """Score and place of the contiguous blocks with the highest total."""
     best, best_range, total, start = 0.0, (0, 0), 0.0, 0
     for i, (context, text, tags) in enumerate(blocks):
         for tag in tags:
@@ -171,11 +178,30 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
             total += min(-0.01, weights.get(name, -0.05 if name in _PROSE else -0.5))
         if total <= 0:
             total, start = 0.0, i
-        word = weights.get("+" + context, -1.0 if _beside(context) else 1.0)
-        total += (min(-0.5, word) if _beside(context) else max(0.5, word)) * len(text.split())
+        total += word_weight(context) * len(text.split())
         if total > best:
             best, best_range = total, (start, i + 1)
-    return "\n".join(text for context, text, _ in blocks[slice(*best_range)] if text and not _beside(context))
+    return best, slice(*best_range)
+
+
+def main_text(page: str | None, weights: dict[str, float]) -> str:
+    """The main text of one whole page: its blocks joined by line feeds, empty if it has none."""
+    blocks = read_blocks(page)
+
+    def word_weight(context: str) -> float:
+        word = weights.get("+" + context, -1.0 if _beside(context) else 1.0)
+        return min(-0.5, word) if _beside(context) else max(0.5, word)
+
+    best, region = _best_region(blocks, weights, word_weight)
+    marked = Counter()
+    for context, text, _ in blocks:
+        if context.startswith("."):
+            marked[context] += len(text.split())
+    wrappers = {mark for mark, words in marked.items() if words * _MARKED_WEIGHT > best}
+    if wrappers:
+        blocks = [("" if context in wrappers else context, text, tags) for context, text, tags in blocks]
+        _, region = _best_region(blocks, weights, word_weight)
+    return "\n".join(text for context, text, _ in blocks[region] if text and not _beside(context))
 
 
 def extracted_text(page: Column | str, weights: dict[str, float]) -> Column:

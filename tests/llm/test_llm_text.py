@@ -163,6 +163,17 @@ def test_main_text_leaves_out_what_stands_beside_it(spark):
     assert extraction.learn_weights(pages.limit(0)) == {}
 
 
+def test_marks_on_wrappers_do_not_remove_the_article():
+    words = "Long enough words of an article that tells a story. " * 5
+    text = f"<p>{words}</p><div class='ad'>Buy now</div><p>{words}</p>"
+    body = f"{words.strip()}\n{words.strip()}"
+    assert extraction.main_text(f"<body class='has-sidebar'>{text}</body>", {}) == body
+    assert extraction.main_text(f"<body><div>Site name</div><div id='content' class='comments-open'>{text}</div></body>", {}).endswith(body)
+    assert extraction.main_text(f"<article><div class='entry-header'><h1>Headline</h1></div>{text}</article>", {}) == f"Headline\n{body}"
+    assert extraction.main_text(f"<article><h1>Headline</h1><div class='has-sidebar'>{text}</div></article>", {}) == f"Headline\n{body}"
+    assert extraction.main_text(f"<div>{text}</div><div class='comments'><p>{words * 3}</p></div>", {}) == body
+
+
 def _labelled(spark, marked):
     rng = random.Random(6)
     words = ["".join(rng.choices("abcdefgh", k=rng.randint(2, 8))) for _ in range(2000)]
