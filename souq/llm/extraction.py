@@ -29,11 +29,15 @@ _ROLE_WORD = re.compile(r"[a-z]+")
 _SPACES = re.compile(r"\s+")
 
 # Elements whose content is never text of the page.
-_RAW = frozenset("script style noscript template textarea title svg math iframe object canvas".split())
+_RAW = frozenset("script style noscript template textarea title svg iframe object canvas".split())
+# Elements that a slash at the end of their start tag closes.
+_FOREIGN = frozenset(("svg", "math"))
 # Elements without an end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that run on within a line; all others start a new block.
-_INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
+_INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()) | frozenset(
+    "math annotation merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split()
+)
 # Elements beside the article, and words in class, id or role that say so.
 _ASIDE = frozenset("nav footer header aside form menu button select dialog head".split())
 _ASIDE_ROLES = frozenset(
@@ -65,6 +69,8 @@ def _tokens(page: str) -> Iterable[tuple[str, str, str]]:
         name = named.group(1).lower()
         if tag.group()[1] == "/":
             yield "end", name, ""
+        elif name in _FOREIGN and tag.group().endswith("/>"):
+            continue
         elif name in _RAW:
             end = re.compile(rf"</{re.escape(name)}\b[^>]*(?:>|\Z)", re.I).search(page, at)
             at = end.end() if end else len(page)

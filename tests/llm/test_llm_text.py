@@ -174,6 +174,11 @@ def test_marks_on_wrappers_do_not_remove_the_article():
     assert extraction.main_text(f"<div>{text}</div><div class='comments'><p>{words * 3}</p></div>", {}) == body
 
 
+def test_formulas_stay_and_empty_drawings_end_at_once():
+    page = "<article><p>An icon <svg class='i'/> and <math/> then <math><mi>x</mi><mo>=</mo><mn>2</mn></math> in a line <svg><text>no</text></svg></p><p>More text</p></article>"
+    assert extraction.main_text(page, {}) == "An icon and then x=2 in a line\nMore text"
+
+
 def _labelled(spark, marked):
     rng = random.Random(6)
     words = ["".join(rng.choices("abcdefgh", k=rng.randint(2, 8))) for _ in range(2000)]
