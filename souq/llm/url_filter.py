@@ -9,6 +9,7 @@ blocked where distrust outweighs trust.
 
 from __future__ import annotations
 
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -59,8 +60,11 @@ def host_edges(pages: DataFrame) -> DataFrame:
     return pages.select(F.col("host").alias("src"), F.explode(targets).alias("dst")).where("src != dst AND src != ''").groupBy("src", "dst").agg(F.count("*").alias("n"))
 
 
-def _flow(edges: DataFrame, seeds: DataFrame, damping: float, rounds: int) -> DataFrame:
-    """``host, score``: what reaches hosts over weighted edges ``src, dst, n`` in the personalised PageRank from ``seeds`` (``host, weight``)."""
+def _flow(edges: DataFrame, seeds: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """``host, score``: what reaches hosts over weighted edges ``src, dst, n`` in the personalised PageRank from ``seeds`` (``host, weight``).
+
+    Ends when a round reaches no new host and adds at most ``tolerance`` of its score to any.
+    """
     total = seeds.agg(F.sum("weight")).first()[0]
     if not total:
         return seeds.select("host", F.lit(0.0).alias("score")).limit(0)
@@ -68,16 +72,19 @@ def _flow(edges: DataFrame, seeds: DataFrame, damping: float, rounds: int) -> Da
     shares = cut_lineage(edges.join(out, "src").select(F.col("src").alias("host"), "dst", (F.col("n") / F.col("out")).alias("share")))
     # "last" is what the newest round brought, and all that the next one passes on.
     scores = seeds.select("host", F.lit(0.0).alias("score"), ((1 - damping) * F.col("weight") / total).alias("last"))
-    for i in range(rounds):
+    for i in count():
         passed = scores.where("last > 0").join(shares, "host").select(F.col("dst").alias("host"), (damping * F.col("last") * F.col("share")).alias("last"))
         both = scores.select("host", "score", F.lit(0.0).alias("last")).unionAll(passed.select("host", F.col("last").alias("score"), "last"))
         scores = both.groupBy("host").agg(F.sum("score").alias("score"), F.sum("last").alias("last"))
         if i % 4 == 3:
             scores = cut_lineage(scores)
+            # A host reached for the first time has all of its score from the newest round.
+            if scores.where(F.col("last") > tolerance * F.col("score")).isEmpty():
+                break
     return scores.where("score > 0").select("host", "score")
 
 
-def distrusted_hosts(edges: DataFrame, trusted: DataFrame, blocked: DataFrame, *, damping: float = 0.85, rounds: int = 12, most_distrust: float = 0.5) -> DataFrame:
+def distrusted_hosts(edges: DataFrame, trusted: DataFrame, blocked: DataFrame, *, damping: float = 0.85, tolerance: float = 1e-3, most_distrust: float = 0.5) -> DataFrame:
     """Hosts (``host``) that links bring more distrust than ``most_distrust`` of their trust and distrust together.
 
     ``trusted`` and ``blocked`` are seeds (``host, weight``).  Hosts that no
@@ -86,14 +93,14 @@ def distrusted_hosts(edges: DataFrame, trusted: DataFrame, blocked: DataFrame, *
     edges = cut_lineage(edges)
     if edges.isEmpty():
         return blocked.select("host").limit(0)
-    trust = _flow(edges, trusted, damping, rounds).withColumnRenamed("score", "trust")
+    trust = _flow(edges, trusted, damping, tolerance).withColumnRenamed("score", "trust")
     against = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "n")
-    distrust = _flow(against, blocked, damping, rounds).withColumnRenamed("score", "distrust")
+    distrust = _flow(against, blocked, damping, tolerance).withColumnRenamed("score", "distrust")
     both = distrust.join(trust, "host", "left").withColumn("trust", F.coalesce("trust", F.lit(0.0)))
     return both.where(F.col("distrust") > most_distrust * (F.col("trust") + F.col("distrust"))).select("host")
 
 
-def judge_urls(pages: DataFrame, rules: list[Rule], *, damping: float = 0.85, rounds: int = 12, most_distrust: float = 0.5) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: list[Rule], *, damping: float = 0.85, tolerance: float = 1e-3, most_distrust: float = 0.5) -> DataFrame:
     """``page_id, host, path, rule, verdict`` of every page (``page_id, url, html``).
 
     The longest fitting rule decides; a page without one is blocked if its host
@@ -108,6 +115,6 @@ def judge_urls(pages: DataFrame, rules: list[Rule], *, damping: float = 0.85, ro
     share = lambda verdict: F.avg(F.when(F.col("r.verdict") == verdict, 1.0).otherwise(0.0)).alias(verdict)
     hosts = cut_lineage(judged.where("host != ''").groupBy("host").agg(share("allow"), share("block")))
     seeds = lambda verdict: hosts.where(F.col(verdict) > 0).select("host", F.col(verdict).alias("weight"))
-    distrusted = distrusted_hosts(edges, seeds("allow"), seeds("block"), damping=damping, rounds=rounds, most_distrust=most_distrust)
+    distrusted = distrusted_hosts(edges, seeds("allow"), seeds("block"), damping=damping, tolerance=tolerance, most_distrust=most_distrust)
     marked = judged.join(distrusted.select("host", F.lit("block").alias("_flow")), "host", "left")
     return marked.select("page_id", "host", "path", "r.rule", F.coalesce("r.verdict", "_flow", F.lit("allow")).alias("verdict"))

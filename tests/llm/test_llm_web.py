@@ -70,6 +70,12 @@ def test_partly_blocked_hosts_spread_distrust(spark):
     assert {r.page_id: r.verdict for r in got.collect()} == {1: "block", 2: "allow", 3: "block", 4: "allow"}
 
 
+def test_distrust_travels_along_long_chains(spark):
+    rows = [(i, f"http://h{i}.net/", f'<a href="http://h{i - 1}.net/">' if i else "", None) for i in range(18)]
+    got = url_filter.judge_urls(spark.createDataFrame(rows, PAGES), [url_filter.Rule("block", "h0.net")])
+    assert {r.verdict for r in got.collect()} == {"block"}
+
+
 def test_pipeline_stages_keep_the_columns(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     left = docs
