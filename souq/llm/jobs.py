@@ -13,7 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souq.functions.checkpoints import checkpoint_root
-from souq.llm import decontamination, extraction, packing, quality_classifier, quality_rules, simhash, token_counts, toxicity, url_filter, warc
+from souq.llm import (
+    decontamination,
+    extraction,
+    languages,
+    lexical_search,
+    manifest,
+    packing,
+    quality_classifier,
+    quality_rules,
+    simhash,
+    token_counts,
+    toxicity,
+    url_filter,
+    warc,
+)
 from souq.llm.labelled import fold
 from souq.llm.vocabularies import tokenizer_file
 
@@ -112,3 +126,26 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host, path, deciding rule and verdict of every page's url."""
     return url_filter.judge_urls(table(spark, data_dir, "pages"), RULES)
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle proof of every document, checked against texts of which a third lost their capitals."""
+    docs = table(spark, data_dir, "documents")
+    values = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    found = F.when(fold("doc_id", 3) == 0, manifest.leaf_digest(*values, F.translate("text", capitals, capitals.lower())))
+    leaves = docs.select(F.col("lang").alias("part"), "doc_id", manifest.leaf_digest(*values, F.col("text")).alias("leaf"), found.alias("found"))
+    proofs = manifest.verify(manifest.build_manifest(leaves), F.coalesce("found", "leaf"))
+    return proofs.select("doc_id", "leaf", "subroot", "root", manifest.proof_digest().alias("proof_sha256"), "folded_root", "verified")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best: ``item_id, rank, doc_id, score``."""
+    return lexical_search.search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document: ``doc_id, held_out, lang_pred, score``; a fifth of the documents is held out of the fit."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    model = languages.fit_languages(docs.where(fold("doc_id", 5) != 0))
+    return docs.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), languages.language(model, "text").alias("found")).select("doc_id", "held_out", "found.*")
