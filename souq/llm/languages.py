@@ -132,8 +132,11 @@ def fit_languages(docs: DataFrame, *, rows_per_language: int = 1_000, max_rows:
     all are used, picked by a hash of their id, so reruns agree.  Each family is
     trained in a task of its own, and only the weights reach the driver.
     """
-    keys = docs.where("doc_id IS NOT NULL AND lang IS NOT NULL").select("lang", F.xxhash64("doc_id").alias("pick")).distinct()
-    ranked = keys.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("pick"))).where(F.col("place") <= rows_per_language)
+    keys = docs.where("doc_id IS NOT NULL AND lang IS NOT NULL").select("lang", F.xxhash64("doc_id").alias("pick"))
+    sizes = keys.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").limit(max_rows)
+    # Hashes are even: about twice the rows asked for lie below this share of their range.
+    low = F.col("pick") / 2.0**64 + 0.5 <= 2 * rows_per_language / F.col("n")
+    ranked = keys.join(F.broadcast(sizes), "lang").where(low).select("lang", "pick").distinct().withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("pick"))).where(F.col("place") <= rows_per_language)
     sample = ranked.orderBy("place", "lang").limit(max_rows).select("lang", "pick")
     texts = docs.select("lang", F.xxhash64("doc_id").alias("pick"), "text").join(F.broadcast(sample), ["lang", "pick"])
 
@@ -144,10 +147,11 @@ def fit_languages(docs: DataFrame, *, rows_per_language: int = 1_000, max_rows:
             rows = (profile(text, letters) for text in texts)
             yield pd.Series([None if row is None else row.astype(np.float32).tobytes() for row in rows], dtype=object)
 
-    rows = texts.select(_family("lang").alias("family"), "lang", described("text").alias("row")).where("row IS NOT NULL")
+    rows = texts.select(_family("lang").alias("family"), "lang", described("text").alias("row"))
     levels = F.inline(F.array(F.struct(F.lit("").alias("level"), F.col("family").alias("label")), F.struct(F.col("family").alias("level"), F.col("lang").alias("label"))))
 
     def trained(key: tuple[str], group: pd.DataFrame) -> pd.DataFrame:
+        group = group[group["row"].notna()]
         x = np.frombuffer(b"".join(group["row"]), np.float32).reshape(-1, _WIDTH)
         labels = sorted(group["label"].unique())
         found = []
