@@ -106,15 +106,25 @@ def settle(updates: DataFrame, events: DataFrame, orders: DataFrame, bookings: D
     return applied, judged.where("refused").select("seq", "received_at", "order_id", "status", F.lit("booking_failed").alias("reason"))
 
 
+# Values of an order that stay until a message gives another.
+_LASTING = ("tracking_number", "carrier_shipment_id", "carrier_tracking_number", "estimated_delivery", "actual_delivery", "notes")
+
+
+def lasting_rows(applied: DataFrame) -> DataFrame:
+    """The applied messages that still show in an order: its last one, and the last to give each value."""
+    by_order = Window.partitionBy("order_id")
+    last = [F.max("seq").over(by_order), *(F.max(F.when(F.col(c).isNotNull(), F.col("seq"))).over(by_order) for c in _LASTING)]
+    return applied.withColumn("_last", F.array(*last)).where(F.array_contains("_last", F.col("seq"))).drop("_last")
+
+
 def settled_orders(orders: DataFrame, applied: DataFrame) -> DataFrame:
     """The next orders table; ``applied`` may come from several parts of the feed."""
-    values = ("tracking_number", "carrier_shipment_id", "carrier_tracking_number", "estimated_delivery", "actual_delivery", "notes")
     changes = applied.groupBy(F.col("order_id").alias("id")).agg(
         F.max_by("status", "seq").alias("_status"),
         F.max_by("received_at", "seq").alias("_updated_at"),
-        *(last_given(c).alias(f"_{c}") for c in values),
+        *(last_given(c).alias(f"_{c}") for c in _LASTING),
     )
-    renewed = ("status", "updated_at", *values)
+    renewed = ("status", "updated_at", *_LASTING)
     return orders.join(changes, "id", "left").select(*(F.coalesce(f"_{c}", c).alias(c) if c in renewed else c for c in orders.columns))
 
 

@@ -1,8 +1,8 @@
 """Order history kept current from the feed: a row for every applied update or carrier event.
 
 Each micro-batch settles its messages against the orders as all earlier
-micro-batches left them.  What those applied is the stream's only state, so a
-restart continues where it stopped.  A message delivered again is skipped and
+micro-batches left them.  Of what those applied, the last value given for each
+column of an order is kept, so a restart continues where it stopped.  A message delivered again is skipped and
 none is dropped for lateness.
 """
 
@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from souq.operators.settlement import APPLIED_DDL, history_rows, settle, settled_orders
+from souq.operators.settlement import APPLIED_DDL, history_rows, lasting_rows, settle, settled_orders
 from souq.sources import feeds
 from souq.sources.tables import Tables
-from souq.streaming.runner import batch_writer, drain, first_deliveries, read_batches, read_stream, run_folders
+from souq.streaming.runner import batch_writer, drain, read_batches, read_stream, run_folders
+from souq.streaming.state import BatchState
 
 
 def start_history_stream(
@@ -27,20 +28,22 @@ def start_history_stream(
 
     ``trigger`` takes ``DataStreamWriter.trigger`` arguments; the default processes what is available and stops.
     """
-    folders = {name: os.path.join(output, name) for name in ("applied", "taken")}
-    write = {name: batch_writer(folder) for name, folder in folders.items()}
+    write = batch_writer(os.path.join(output, "applied"))
+    state = BatchState(os.path.join(output, "lasting"), APPLIED_DDL, lasting_rows)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = first_deliveries(batch, folders["taken"], batch_id).persist()
-        earlier = read_batches(batch.sparkSession, folders["applied"], APPLIED_DDL).where(F.col("batch_id") < batch_id)
-        now = settled_orders(orders, earlier)
+        batch = batch.persist()
+        now = settled_orders(orders, state.before(batch.sparkSession, batch_id))
         applied, _ = settle(feeds.status_updates(batch, dedupe=False), feeds.carrier_events(batch, dedupe=False), now, bookings)
-        write["applied"](applied, batch_id)
-        write["taken"](batch.select("seq"), batch_id)
+        applied = applied.persist()
+        write(applied, batch_id)
+        state.add(lasting_rows(applied), batch_id)
+        applied.unpersist()
         batch.unpersist()
 
     return (
         feed_stream.where(F.col("kind").isin("status", "carrier"))
+        .dropDuplicates(["seq"])
         .writeStream.foreachBatch(process)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))

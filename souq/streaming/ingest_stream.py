@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from souq.sources import feeds
-from souq.streaming.runner import batch_writer, drain, first_deliveries, read_batches, read_stream, run_folders
+from souq.streaming.runner import batch_writer, drain, read_batches, read_stream, run_folders
 
 MESSAGES_DDL = (
     "seq bigint, received_at timestamp_ntz, kind string, user_id bigint, malformed boolean, order_id bigint, "
@@ -47,15 +47,14 @@ def start_ingest_stream(
     writers = {name: batch_writer(os.path.join(output, name)) for name in OUTPUTS}
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = first_deliveries(batch, os.path.join(output, "messages"), batch_id).persist()
-        outputs = typed_outputs(batch)
-        # The typed messages also tell later batches what was taken: they are written last.
-        for name in (*(n for n in OUTPUTS if n != "messages"), "messages"):
-            writers[name](outputs[name], batch_id)
+        batch = batch.persist()
+        for name, rows in typed_outputs(batch).items():
+            writers[name](rows, batch_id)
         batch.unpersist()
 
     return (
-        feed_stream.writeStream.foreachBatch(process)
+        feed_stream.dropDuplicates(["seq"])
+        .writeStream.foreachBatch(process)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()

@@ -17,7 +17,7 @@ from souq.functions.ids import message_id
 from souq.operators import notices, placement, status
 from souq.sources import feeds
 from souq.sources.tables import Tables
-from souq.streaming.runner import batch_writer, drain, first_deliveries, read_batches, read_stream, run_folders
+from souq.streaming.runner import batch_writer, drain, read_batches, read_stream, run_folders
 
 OUTPUT_DDL = "source_seq bigint, user_id bigint, source string, type string, channel string, message string"
 
@@ -54,21 +54,20 @@ def start_notification_stream(
 
     ``trigger`` takes ``DataStreamWriter.trigger`` arguments; the default processes what is available and stops.
     """
-    taken = f"{output}-taken"
-    write, write_taken = batch_writer(output), batch_writer(taken)
+    write = batch_writer(output)
     products, regions = tables.shop_products, tables.shipping_regions
     orders, users = tables.shop_orders, tables.shop_users
 
     def process(batch: DataFrame, batch_id: int) -> None:
         # The batch feeds two branches (orders and status updates): keep it
         # so the de-duplicated micro-batch is computed once.
-        batch = first_deliveries(batch, taken, batch_id).persist()
+        batch = batch.persist()
         write(batch_notices(batch, products, regions, orders, users), batch_id)
-        write_taken(batch.select("seq"), batch_id)
         batch.unpersist()
 
     return (
-        feed_stream.writeStream.foreachBatch(process)
+        feed_stream.dropDuplicates(["seq"])
+        .writeStream.foreachBatch(process)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()

@@ -5,9 +5,9 @@ folder, ``batch_id=N/attempt=...``.  A batch replayed after a failure or restart
 is skipped if an attempt was committed (``_SUCCESS`` present), and readers look
 at committed attempts only, so output is neither duplicated nor deleted.
 
-Repeated deliveries are found by ``seq`` among all earlier messages, however
-late they come: a stream keeps the sequence numbers it has taken, and each
-micro-batch reads only those within its own range.
+Repeated deliveries are dropped by ``seq`` among all earlier messages, however
+late they come.  The numbers taken are the stream's own state; for a long feed
+keep it on disk (``spark.sql.streaming.stateStore.providerClass``).
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from souq import schemas
@@ -36,12 +35,16 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_tri
     return reader.parquet(pattern)
 
 
+def found_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders holding the files that match ``pattern``, in order of name."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
+    return sorted(status.getPath().getParent().toString() for status in found)
+
+
 def committed(spark: SparkSession, path: str, batch: str = "*") -> list[str]:
     """Folders of finished writes (``_SUCCESS`` present) under ``path``, one for each micro-batch."""
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{path}/batch_id={batch}/attempt=*/_SUCCESS")
-    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
-    folders = sorted(status.getPath().getParent().toString() for status in found)
+    folders = found_folders(spark, f"{path}/batch_id={batch}/attempt=*/_SUCCESS")
     return list({os.path.dirname(folder): folder for folder in folders}.values())
 
 
@@ -63,27 +66,6 @@ def read_batches(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     return spark.read.schema(f"{ddl}, batch_id bigint").option("basePath", path).parquet(*folders).drop("attempt")
 
 
-def first_deliveries(batch: DataFrame, seen: str, batch_id: int) -> DataFrame:
-    """Messages of a micro-batch whose ``seq`` no earlier micro-batch had, each once.
-
-    ``seen`` is the folder where ``batch_writer`` keeps the ``seq`` of every
-    message taken.  Only numbers within the batch's own range are read.
-    """
-    batch = batch.dropDuplicates(["seq"])
-    low, high = batch.agg(F.min("seq"), F.max("seq")).first()
-    if low is None:
-        return batch
-    taken = read_batches(batch.sparkSession, seen, "seq bigint").where(F.col("seq").between(low, high) & (F.col("batch_id") < batch_id))
-    return batch.join(taken.select("seq"), "seq", "left_anti")
-
-
-def latest_version(batches: DataFrame, keys: list[str]) -> DataFrame:
-    """The row from the latest micro-batch for each key (update-mode outputs)."""
-    cols = [c for c in batches.columns if c not in keys and c != "batch_id"]
-    latest = batches.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("_row"))
-    return latest.select(*keys, "_row.*")
-
-
 def run_folders(spark: SparkSession, name: str, run: str | None = None) -> tuple[str, str]:
     """``(checkpoint, output)`` folders of one run of a streaming job under the checkpoint root.
 

@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from souq import schemas
-from souq.operators import quota, status
+from souq.operators import quota, settlement, status
 from souq.sources import feeds
 from souq.sources.tables import Tables
 from souq.streaming import carrier_stream, history_stream, ingest_stream, notification_stream, quota_stream
 from souq.streaming.notification_stream import batch_notices
 from souq.streaming.runner import read_batches, run_folders
+from souq.streaming.state import BatchState
 
 
 def _rows(df, cols):
@@ -90,6 +91,9 @@ def test_streams_survive_restarts(spark, sf_dir, tmp_path, parts):
         quotas = quota_stream.request_quota_stream(spark, data, run="restart")
         notes = notification_stream.notification_stream(spark, data, run="restart")
         settled = history_stream.order_history_stream(spark, data, run="restart")
+    _, closed = run_folders(spark, "request_quota_stream", "restart")
+    closed = quota_stream.closed_counts(spark, closed)
+    assert quotas.count() > closed.count() == closed.select("client", "window_start").distinct().count() > 0
     assert _rows(carrier, CARRIER_COLS) == _rows(_carrier_batch(spark, sf_dir), CARRIER_COLS)
     assert _rows(quotas, QUOTA_COLS) == _rows(quota.request_quota(Tables(spark, sf_dir).request_log), QUOTA_COLS)
     t = Tables(spark, sf_dir)
@@ -152,3 +156,35 @@ def test_late_messages_arrive_and_old_repeats_do_not(spark, tmp_path):
         spark.createDataFrame(rows, ddl).coalesce(1).write.mode("append").parquet(str(tmp_path / "inbound_messages.parquet"))
         got = ingest_stream.ingest_stream(spark, str(tmp_path), run=tmp_path.name)
     assert sorted(r.seq for r in got.collect()) == [1, 3, 5]
+
+
+def _changes(spark, rows):
+    return spark.createDataFrame(rows, carrier_stream.STATE_DDL)
+
+
+def test_state_reads_as_much_after_many_batches(spark, tmp_path):
+    state = BatchState(str(tmp_path), carrier_stream.STATE_DDL, carrier_stream.last_statuses, every=4)
+    expect, folders = {}, []
+    for batch in range(14):
+        assert {r.order_id: r.current_status for r in state.before(spark, batch).collect()} == expect
+        folders.append(len(state.folders(spark, batch)))
+        rows = [(order, f"s{batch}", batch, 1) for order in (batch % 3, 7)]
+        # A micro-batch that is tried again writes nothing new.
+        for _ in range(2):
+            state.add(_changes(spark, rows), batch)
+        expect |= {order: status for order, status, *_ in rows}
+    assert max(folders) <= 5 and folders[13] == folders[9]
+
+
+def test_lasting_rows_settle_orders_alike(spark, small_dir):
+    t = Tables(spark, small_dir)
+    feed = feeds.distinct_deliveries(t.inbound_messages)
+    applied, _ = settlement.settle(feeds.status_updates(feed), feeds.carrier_events(feed), t.shop_orders, t.carrier_bookings)
+    kept = settlement.lasting_rows(applied)
+    assert kept.count() < applied.count()
+    assert settlement.settled_orders(t.shop_orders, kept).exceptAll(settlement.settled_orders(t.shop_orders, applied)).isEmpty()
+
+
+def test_quota_stream_without_requests(spark, tmp_path):
+    spark.createDataFrame([], schemas.ddl("request_log")).write.parquet(str(tmp_path / "request_log.parquet"))
+    assert quota_stream.request_quota_stream(spark, str(tmp_path)).count() == 0
