@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from souq.functions.checkpoints import cut_lineage
+from souq.functions.ordering import with_position
 
 
 def message_id(seq: Column) -> Column:
@@ -20,7 +21,9 @@ def message_id(seq: Column) -> Column:
 def with_new_ids(rows: DataFrame, table: DataFrame) -> DataFrame:
     """``rows`` with an ``id`` each, all below every id of ``table``.
 
-    The rows are checkpointed: a task that runs again must not number them anew.
+    Rows are numbered in the order of their values, so the same rows get the same
+    ids however they are spread over tasks.
     """
     lowest = table.agg(F.least(F.min("id"), F.lit(0).cast("bigint"))).first()[0]
-    return cut_lineage(rows.withColumn("id", F.lit(lowest - 1) - F.monotonically_increasing_id()))
+    numbered = with_position(rows, *map(F.col, rows.columns), name="_number")
+    return cut_lineage(numbered.select(*rows.columns, (F.lit(lowest) - F.col("_number")).alias("id")))

@@ -134,45 +134,50 @@ def order_history(history: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def order_documents(
-    orders: DataFrame,
-    users: DataFrame,
-    items: DataFrame,
-    products: DataFrame,
-    history: DataFrame,
-    order_ids: DataFrame | None = None,
-) -> DataFrame:
-    """Full order documents: buyer, nested lines and nested status history."""
-    if order_ids is not None:
-        keep = order_ids.select("id").distinct()
-        orders = orders.join(keep, "id", "left_semi")
-        items = items.join(keep.withColumnRenamed("id", "order_id"), "order_id", "left_semi")
-        history = history.join(keep.withColumnRenamed("id", "order_id"), "order_id", "left_semi")
+def _of_orders(order_ids: DataFrame | None, orders: DataFrame, *details: DataFrame) -> list[DataFrame]:
+    """The given tables (details by ``order_id``) with only the rows of ``order_ids``, or whole without."""
+    if order_ids is None:
+        return [orders, *details]
+    keep = order_ids.select("id").distinct()
+    return [orders.join(keep, "id", "left_semi"), *(rows.join(keep.withColumnRenamed("id", "order_id"), "order_id", "left_semi") for rows in details)]
+
+
+def _with_history(docs: DataFrame, history: DataFrame, users: DataFrame) -> DataFrame:
+    """``docs`` (``id`` of an order, ...) with ``history_count`` and the status ``history``, oldest first."""
     names = users.select(F.col("id").alias("changed_by"), F.col("name").alias("changed_by_name"))
     steps = spread_lookup(history, names, "changed_by", by="id")
     entry = F.struct(F.col("created_at").alias("_at"), F.col("id").alias("_id"), *[F.col(c) for c in HISTORY_FIELDS])
-    per_order_history = steps.groupBy("order_id").agg(F.sort_array(F.collect_list(entry)).alias("_h"))
-    per_order_history = per_order_history.select(
+    lists = steps.groupBy("order_id").agg(F.sort_array(F.collect_list(entry)).alias("_h")).select(
         F.col("order_id").alias("id"),
         F.transform("_h", lambda h: F.struct(*[h[c].alias(c) for c in HISTORY_FIELDS])).alias("history"),
     )
-    docs = orders_with_items(orders, users, items, products).join(per_order_history, "id", "left")
-    return docs.select(
-        "id",
-        "status",
-        "total_amount",
-        "user_name",
-        "user_email",
-        "item_count",
-        "items",
+    return docs.join(lists, "id", "left").select(
+        *docs.columns,
         F.coalesce(F.size("history"), F.lit(0)).cast("int").alias("history_count"),
         _empty_if_null("history", _HISTORY_DDL).alias("history"),
     )
 
 
-def order_detail(*tables: DataFrame, order_ids: DataFrame | None = None) -> DataFrame:
-    """Orders with their buyer, counts and status history; takes what ``order_documents`` takes."""
-    return order_documents(*tables, order_ids=order_ids).drop("items")
+def order_documents(
+    orders: DataFrame,
+    users: DataFrame,
+    items: DataFrame,
+    products: DataFrame,
+    history: DataFrame,
+    order_ids: DataFrame | None = None,
+) -> DataFrame:
+    """Full order documents: buyer, nested lines and nested status history."""
+    orders, items, history = _of_orders(order_ids, orders, items, history)
+    return _with_history(orders_with_items(orders, users, items, products).drop("created_at"), history, users)
+
+
+def order_detail(orders: DataFrame, users: DataFrame, items: DataFrame, history: DataFrame, order_ids: DataFrame | None = None) -> DataFrame:
+    """Orders with their buyer, line count and status history; lines are counted, never gathered."""
+    orders, items, history = _of_orders(order_ids, orders, items, history)
+    counts = items.groupBy(F.col("order_id").alias("id")).agg(F.count("*").cast("int").alias("item_count"))
+    counted = with_buyer(orders, users).join(counts, "id", "left")
+    docs = counted.select("id", "status", "total_amount", "user_name", "user_email", F.coalesce("item_count", F.lit(0)).alias("item_count"))
+    return _with_history(docs, history, users)
 
 
 def visible_orders(orders: DataFrame, viewers: DataFrame, max_admins: int = 10_000) -> DataFrame:

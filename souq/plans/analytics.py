@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from souq.operators import accounts, insights, profit, visits
+from souq.operators import accounts, insights, profit, rate_limits, visits
 from souq.sources.tables import Tables
 
 # The snapshot the shop tables were taken at: the end of every report period.
@@ -81,3 +81,7 @@ def shopping_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_duplicate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return accounts.merge_duplicate_accounts(t.shop_users, t.shop_orders)
+
+
+def replay_rate_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rate_limits.replay_rate_limits(Tables(spark, data_dir).request_log)

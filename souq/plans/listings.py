@@ -124,9 +124,7 @@ def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return order_views.order_detail(
-        t.shop_orders, t.shop_users, t.order_items, t.shop_products, t.order_status_history
-    )
+    return order_views.order_detail(t.shop_orders, t.shop_users, t.order_items, t.order_status_history)
 
 
 def notification_feed(spark: SparkSession, data_dir: str) -> DataFrame:

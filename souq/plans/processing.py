@@ -68,6 +68,11 @@ def place_order_requests_serial(spark: SparkSession, data_dir: str) -> DataFrame
     return place_order_requests(spark, data_dir, mode="serial")
 
 
+def lost_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return placement.lost_sales(feeds.order_requests(t.inbound_messages), t.shop_products)
+
+
 def apply_status_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return status.apply_status_updates(feeds.status_updates(t.inbound_messages), t.shop_orders)

@@ -1,17 +1,13 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 from shop_support import assert_same
 
 from souq.operators import catalog, dashboard, notification_views, order_views, reports
 from souq.plans import listings
 
 CASES = [
-    (listings.order_stats, dashboard.ORDER_STATS_SQL),
-    (listings.product_stats, dashboard.PRODUCT_STATS_SQL),
-    (listings.user_stats, dashboard.USER_STATS_SQL),
-    (listings.low_stock, dashboard.LOW_STOCK_SQL),
-    (listings.users_preview, dashboard.USERS_PREVIEW_SQL),
     (listings.unread_total, dashboard.UNREAD_TOTAL_SQL),
     (listings.category_count, dashboard.CATEGORY_COUNT_SQL),
     (listings.top_products, dashboard.TOP_PRODUCTS_SQL),
@@ -55,12 +51,40 @@ def test_admin_dashboard_is_one_json_document(spark, small_dir):
     assert len(rows) == 1
     doc = json.loads(rows[0].document)
     assert set(doc) >= {"orders", "products", "users", "low_stock", "top_products", "recent_orders"}
-    assert len(doc["top_products"]) <= 6
+    ids = lambda rows: [row["id"] for row in rows]
+    for name, job in (("top_products", listings.top_products), ("low_stock", listings.low_stock), ("recent_users", listings.users_preview)):
+        assert ids(doc[name]) == ids(job(spark, small_dir).collect()), name
+    recent = {(r.created_at, r.order_id) for r in listings.recent_orders(spark, small_dir).collect()}
+    assert [row["order_id"] for row in doc["recent_orders"]] == [order_id for _, order_id in sorted(recent, reverse=True)]
+
+
+def test_dashboard_figures_by_hand(spark):
+    """A made-up shop with unknown values in every counted column."""
+    orders = spark.createDataFrame(
+        [(1, "pending", 10), (2, "delivered", 20), (3, "shipped", 5), (4, "cancelled", 7), (5, None, 9)], "id bigint, status string, total_amount int"
+    ).withColumn("total_amount", F.col("total_amount").cast("decimal(10,2)"))
+    stats = dashboard.order_stats(orders).first().asDict()
+    assert stats == dict(total_orders=5, pending=1, confirmed=0, processing=0, shipped=1, delivered=1, cancelled=1, returned=0, total_revenue=25)
+    assert dashboard.order_stats(orders.limit(0)).first().total_revenue == 0
+    products = spark.createDataFrame(
+        [(1, "a", True, "featured", 3), (2, "b", True, None, 9), (3, "c", False, "best_seller", 1), (4, "d", None, "new_arrival", None), (5, "e", True, "none", 10), (6, "f", True, "none", -2)],
+        "id bigint, name string, is_active boolean, badge string, stock int",
+    ).withColumn("image_url", F.lit("u"))
+    assert tuple(dashboard.product_stats(products).first()) == (6, 4, 1, 1, 1, 21)
+    assert [r.id for r in dashboard.low_stock(products).collect()] == [6, 1, 2]
+    users = spark.createDataFrame([(1, "admin", 3), (2, "user", None), (3, None, 5), (4, "user", 5)], "id bigint, role string, day int")
+    users = users.select("*", F.lit("n").alias("name"), F.lit("e").alias("email"), F.timestamp_seconds("day").cast("timestamp_ntz").alias("created_at"))
+    assert tuple(dashboard.user_stats(users).first()) == (4, 1, 2)
+    assert [r.id for r in dashboard.users_preview(users, 3).collect()] == [4, 3, 1]
+
+
+def test_best_sellers_that_tie_are_newest_first(spark):
+    products = spark.sql("SELECT id, 'n' AS name, 'u' AS image_url, 1 AS price, 1 AS stock, 'b' AS badge, timestamp_ntz'2026-01-01' + make_dt_interval(id % 3) AS created_at FROM range(6)")
+    items = spark.createDataFrame([(4, 2), (4, 1), (None, 9)], "product_id bigint, quantity int")
+    assert [r.id for r in dashboard.top_products(products, items).collect()] == [4, 2, 5, 1, 0, 3]
 
 
 def test_position_survives_many_partitions(spark):
-    from pyspark.sql import functions as F
-
     from souq.functions.ordering import rank_in_groups, with_position
 
     df = spark.range(0, 5000, numPartitions=7).select(
@@ -84,8 +108,6 @@ def test_like_term_escapes():
 
 
 def test_running_totals_split_hot_keys(spark):
-    from pyspark.sql import functions as F
-
     from souq.functions.prefix import block_bounds, hot_key_bounds, totals_before
 
     # Key 0 holds most rows; several rows share an order value.

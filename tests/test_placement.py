@@ -212,7 +212,7 @@ def test_side_outputs_agree(spark, sf_dir):
     lines = processing.placed_order_lines(spark, sf_dir)
     assert orders.count() == accepted.count()
     assert orders.select("id").distinct().count() == orders.count()
-    assert lines.select("id").distinct().count() == lines.count()
+    assert lines.select("order_id", "line_no").distinct().count() == lines.count()
     assert lines.count() == accepted.agg(F.sum("line_count")).collect()[0][0]
     # Order totals are their lines at current price plus shipping.
     per_order = lines.groupBy("order_id").agg(F.sum(F.col("quantity") * F.col("price_at_purchase")).alias("items"))
@@ -285,3 +285,22 @@ def test_any_quantity_is_decided(spark, mode):
     got = placement.place_order_requests(feeds.order_requests(_feed(spark, bodies)), products, regions, mode=mode)
     reasons = {r.seq: r.reason for r in got.collect()}
     assert [reasons[i] for i in range(9)] == ["insufficient_stock"] * 4 + ["invalid_request"] * 3 + [None, None]
+
+
+def test_lost_sales_by_hand(spark):
+    """Made-up requests: product 1 has 3 units, product 2 none, product 9 doesn't exist."""
+    products = spark.createDataFrame(
+        [(1, True, 3, Decimal("10.00"), None), (2, True, 0, Decimal("7.00"), None), (3, False, 9, Decimal("1.00"), None)],
+        "id bigint, is_active boolean, stock int, price decimal(10,2), wholesale_price decimal(10,2)",
+    )
+    asked = [[(1, 2)], [(1, 2), (2, 1)], [(1, 1)], [(2, 4), (9, 1)], [(3, 1), (2, 1)], [(9, 1)], [(1, 1)]]
+    bodies = [(i, json.dumps({"items": [{"product_id": p, "quantity": q} for p, q in items], "shipping_address": _address()})) for i, items in enumerate(asked)]
+    got = placement.lost_sales(feeds.order_requests(_feed(spark, bodies + bodies[:2])), products).collect()
+    assert sorted(map(tuple, got)) == [(1, 2, 3, Decimal("37.00")), (2, 1, 4, Decimal("28.00"))]
+
+
+def test_every_refusal_for_stock_is_a_lost_sale(spark, small_dir):
+    from souq.plans import processing
+
+    refused = processing.place_order_requests(spark, small_dir, mode="serial").where("reason = 'insufficient_stock'").count()
+    assert processing.lost_sales(spark, small_dir).agg({"refused_requests": "sum"}).first()[0] == refused > 0

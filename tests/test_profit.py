@@ -120,6 +120,7 @@ def test_profit_report_document(spark, sf_dir):
         "category_performance",
         "regional_performance",
     }
-    assert len(doc["top_customers"]) <= 15
+    for name, key in (("top_selling_products", "id"), ("top_customers", "id"), ("category_performance", "category_id"), ("regional_performance", "city")):
+        assert [row[key] for row in doc[name]] == [row[key] for row in getattr(analytics, name)(spark, sf_dir).collect()], name
     expect = analytics.orders_overview(spark, sf_dir).collect()[0].asDict()
     assert doc["orders_overview"] == expect

@@ -2,6 +2,7 @@
 
 import pytest
 
+from souq.functions.ids import with_new_ids
 from souq.plans import listings, processing
 
 
@@ -30,3 +31,12 @@ def test_same_result_with_other_partition_counts(spark, sf_dir, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_new_ids_do_not_depend_on_partitions(spark):
+    table = spark.createDataFrame([(5,), (-3,)], "id bigint")
+    rows = spark.createDataFrame([(f"n{i % 40}", i if i % 7 else None) for i in range(300)], "name string, n bigint")
+    numbered = [sorted(map(repr, with_new_ids(rows.repartition(n), table).collect())) for n in (1, 5, 8)]
+    assert numbered[0] == numbered[1] == numbered[2]
+    ids = [r.id for r in with_new_ids(rows, table).collect()]
+    assert len(set(ids)) == 300 and max(ids) == -4
