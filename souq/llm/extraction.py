@@ -6,7 +6,9 @@ learned from pages whose own markup labels the article.  One linear scan finds
 the contiguous region of highest total score, from which blocks of menus,
 notices, adverts, forms and comments are left out.  Where a class, id or role
 alone says that text stands beside the article, its words still count a little:
-an element that outweighs the rest of the page is a wrapper of the article.
+an element that outweighs the rest of the page is a wrapper of the article.  The
+region then grows to the ends of the element that it fills, so that short blocks
+at its edges aren't lost.
 """
 
 from __future__ import annotations
@@ -16,13 +18,14 @@ import math
 import re
 from collections import Counter
 from collections.abc import Callable, Iterable
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Tags, comments and declarations; a quoted attribute may hold ">".
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|</?[a-zA-Z](?:[^\s>/\"']|/(?!>))*(?:[^>\"']|\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))*(?:>|\Z)", re.S)
+# Tags, comments and declarations.  As in browsers, only a quote that starts an attribute's value may hide a ">".
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|</?[a-zA-Z][^\s/>]*+(?:[^>=]++|=\s*+(?:\"[^\"]*\"|'[^']*'|[^\s\"'>][^\s>]*)?)*+(?:>|\Z)", re.S)
 _NAME = re.compile(r"</?([a-zA-Z][^\s>/]*)")
 _ROLE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+))", re.I)
 _ROLE_WORD = re.compile(r"[a-z]+")
@@ -48,6 +51,8 @@ _ARTICLE = frozenset(("article", "main"))
 # Elements that running text is full of; they cost little where no page says otherwise.
 _PROSE = _INLINE | frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre figure figcaption".split())
 _MAX_WEIGHT = 6.0
+# Elements open in a page's body: html and body.
+_BODY_DEPTH = 2
 # Weight of words that only a class, id or role sets beside the article, when they compete with the rest.
 _MARKED_WEIGHT = 0.25
 
@@ -96,23 +101,40 @@ def _beside(context: str) -> bool:
     return context in _ASIDE or context.startswith(".")
 
 
-def read_blocks(page: str | None) -> list[tuple[str, str, list[str]]]:
-    """Blocks of a page in order: ``(context, text, tags before it)``; text may be empty at the end."""
-    blocks: list[tuple[str, str, list[str]]] = []
-    stack: list[tuple[str, str]] = []
-    context, text, tags = "", [], []
+class Block(NamedTuple):
+    """A run of text between block elements, and where it stands in the page."""
+
+    context: str
+    text: str
+    tags: list[str]  # before it, since the last block
+    article: int  # number of the innermost article or main element around it, or 0
+    depth: int  # open elements around it
+    low: int  # fewest elements open since the last block
+    links: int  # words within links
+
+
+def read_blocks(page: str | None) -> list[Block]:
+    """Blocks of a page in order; the last has no text, only the tags at the page's end."""
+    blocks: list[Block] = []
+    stack: list[tuple[str, str, int]] = []
+    context, text, tags, links = "", [], [], []
+    article = articles = low = 0
+    opened: Counter = Counter()
 
     def close() -> None:
-        nonlocal tags
+        nonlocal tags, low
         joined = _SPACES.sub(" ", html.unescape("".join(text))).strip()
-        text.clear()
         if joined:
-            blocks.append((context, joined, tags))
-            tags = []
+            blocks.append(Block(context, joined, tags, article, len(stack), low, len(" ".join(links).split())))
+            tags, low = [], len(stack)
+        text.clear()
+        links.clear()
 
     for kind, name, content in _tokens(page or ""):
         if kind == "text":
             text.append(content)
+            if opened["a"]:
+                links.append(content)
             continue
         inline = name in _INLINE
         if name == "br":
@@ -125,18 +147,22 @@ def read_blocks(page: str | None) -> list[tuple[str, str, list[str]]]:
             if inner != context:
                 close()
             if name not in _VOID:
-                stack.append((name, context))
+                stack.append((name, context, article))
+                opened[name] += 1
                 context = inner
-        else:
-            for depth in range(len(stack) - 1, -1, -1):
-                if stack[depth][0] == name:
-                    if stack[depth][1] != context:
-                        close()
-                    context = stack[depth][1]
-                    del stack[depth:]
-                    break
+                if name in _ARTICLE:
+                    articles += 1
+                    article = articles
+        elif opened[name]:
+            depth = next(depth for depth in range(len(stack) - 1, -1, -1) if stack[depth][0] == name)
+            if stack[depth][1:] != (context, article):
+                close()
+            _, context, article = stack[depth]
+            opened.subtract(above[0] for above in stack[depth:])
+            del stack[depth:]
+            low = min(low, depth)
     close()
-    blocks.append((context, "", tags))
+    blocks.append(Block(context, "", tags, article, 0, 0, 0))
     return blocks
 
 
@@ -158,9 +184,11 @@ def learn_weights(pages: DataFrame, *, max_pages: int = 2_000) -> dict[str, floa
         rows = []
         for page in htmls:
             seen: Counter = Counter()
-            for context, text, tags in read_blocks(page):
-                seen["+" + context, context in _ARTICLE] += len(text.split())
-                seen.update((_outside(tag), tag.partition("@")[2] in _ARTICLE) for tag in tags)
+            for block in read_blocks(page):
+                seen["+" + block.context, block.context in _ARTICLE] += len(block.text.split())
+                places = (tag.partition("@") for tag in block.tags)
+                # What menus are made of says nothing of lists in running text.
+                seen.update((name, place in _ARTICLE) for name, _, place in places if not _beside(place))
             rows.append([{"key": key, "inside": inside, "n": n} for (key, inside), n in seen.items() if n])
         return pd.Series(rows)
 
@@ -175,21 +203,47 @@ def learn_weights(pages: DataFrame, *, max_pages: int = 2_000) -> dict[str, floa
     return {key: max(-_MAX_WEIGHT, min(_MAX_WEIGHT, math.log((inside + 1) / (outside + 1)))) for key, (outside, inside) in table.items()}
 
 
-def _best_region(blocks: list[tuple[str, str, list[str]]], weights: dict[str, float], word_weight: Callable[[str], float]) -> tuple[float, slice]:
+def _best_region(blocks: list[Block], weights: dict[str, float], word_weight: Callable[[str], float]) -> tuple[float, slice]:
     """Score and place of the contiguous blocks with the highest total."""
     best, best_range, total, start = 0.0, (0, 0), 0.0, 0
-    for i, (context, text, tags) in enumerate(blocks):
-        for tag in tags:
+    for i, block in enumerate(blocks):
+        for tag in block.tags:
             name = _outside(tag)
             total += min(-0.01, weights.get(name, -0.05 if name in _PROSE else -0.5))
         if total <= 0:
             total, start = 0.0, i
-        total += word_weight(context) * len(text.split())
+        # Link texts speak for no region: menus are made of them.
+        total += word_weight(block.context) * max(0, len(block.text.split()) - block.links)
         if total > best:
             best, best_range = total, (start, i + 1)
     return best, slice(*best_range)
 
 
+def _whole_element(blocks: list[Block], region: slice) -> slice:
+    """``region`` with the rest of the article it lies in, or else of the element that its blocks share.
+
+    Without an article, the page's body is no such element, and blocks that are
+    mostly links end it.
+    """
+    first, end = region.start, region.stop
+    words: Counter = Counter()
+    for block in blocks[first:end]:
+        if block.article and not _beside(block.context):
+            words[block.article] += len(block.text.split())
+    if words:
+        inside = [i for i, block in enumerate(blocks) if block.article == words.most_common(1)[0][0]]
+        return slice(min(first, inside[0]), max(end, inside[-1] + 1))
+    if first == end:
+        return region
+    shared = min([blocks[first].depth - 1, *(block.low for block in blocks[first + 1 : end])])
+    menu = lambda block: 2 * block.links > len(block.text.split())
+    while shared > _BODY_DEPTH and first > 0 and blocks[first].low >= shared and not menu(blocks[first - 1]):
+        first -= 1
+    while shared > _BODY_DEPTH and end < len(blocks) and blocks[end].low >= shared and not menu(blocks[end]):
+        end += 1
+    return slice(first, end)
+
+
 def main_text(page: str | None, weights: dict[str, float]) -> str:
     """The main text of one whole page: its blocks joined by line feeds, empty if it has none."""
     blocks = read_blocks(page)
@@ -200,14 +254,14 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
 
     best, region = _best_region(blocks, weights, word_weight)
     marked = Counter()
-    for context, text, _ in blocks:
-        if context.startswith("."):
-            marked[context] += len(text.split())
+    for block in blocks:
+        if block.context.startswith("."):
+            marked[block.context] += len(block.text.split())
     wrappers = {mark for mark, words in marked.items() if words * _MARKED_WEIGHT > best}
     if wrappers:
-        blocks = [("" if context in wrappers else context, text, tags) for context, text, tags in blocks]
+        blocks = [block._replace(context="") if block.context in wrappers else block for block in blocks]
         _, region = _best_region(blocks, weights, word_weight)
-    return "\n".join(text for context, text, _ in blocks[region] if text and not _beside(context))
+    return "\n".join(block.text for block in blocks[_whole_element(blocks, region)] if block.text and not _beside(block.context))
 
 
 def extracted_text(page: Column | str, weights: dict[str, float]) -> Column:

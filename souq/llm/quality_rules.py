@@ -1,9 +1,11 @@
 """Quality rules whose thresholds follow the data of each language and source.
 
 Documents are measured with built-in functions.  Documents that pass two fixed
-base rules feed quantile sketches per language and source; sketches merge, so
-small sources borrow the thresholds of their language, and languages those of
-the corpus.  The thresholds are joined back to reject outliers.
+base rules feed quantile sketches per language and source.  A threshold lies
+beyond the usual values of its group by several times their spread.  Sketches
+merge, so the fewer documents a source has, the more its thresholds lean on those
+of its language, and a language's on the corpus's.  The thresholds are joined
+back to reject outliers.
 """
 
 from __future__ import annotations
@@ -19,7 +21,10 @@ _SPACE = r"[\x20\x09-\x0D]"
 _WORD = r"[^\x20\x09-\x0D]"
 _SYMBOL = r"[#*$%&|<>]"
 
-# Measure: (lower slack, upper slack) around the median; None leaves that side open.
+# Quantiles that show what is usual, and how many of their distances from the median are still accepted.
+_USUAL = (0.2, 0.5, 0.8)
+_SPREADS = 5
+# Measure: (lower slack, upper slack) beyond that, for groups whose documents are all alike; None leaves that side open.
 _MEASURES = {
     "symbols_per_word": (None, 0.1),
     "repeat_share": (None, 0.4),
@@ -73,23 +78,39 @@ def measure(docs: DataFrame) -> DataFrame:
     ).select("doc_id", "lang", "source", "w.*", "n_symbols", "n_dup_lines")
 
 
-def _thresholds(rated: DataFrame, fewest: int) -> DataFrame:
-    """``lang, source, <measure>_low, <measure>_high`` for every pair present, from merged sketches."""
+def _quantiles(prefix: str) -> list[Column]:
+    """For every measure the values at ``_USUAL``, as ``<prefix><measure>``."""
+    at = lambda m: F.array(*(F.kll_sketch_get_quantile_double(m, F.lit(q)) for q in _USUAL))
+    return [at(m).alias(f"{prefix}{m}") for m in _MEASURES]
+
+
+def _leaning(own: Column, n: Column, wider: Column, fewest: int) -> Column:
+    """``own`` quantiles of ``n`` documents, moved towards the ``wider`` ones the fewer they are."""
+    return F.zip_with(own, wider, lambda a, b: b + (a - b) * n / (n + fewest))
+
+
+def thresholds(rated: DataFrame, fewest: int) -> DataFrame:
+    """``lang, source, <measure>_low, <measure>_high`` for every pair present, from merged sketches.
+
+    ``rated`` has ``lang, source, base_failed`` and the measures.  At ``fewest``
+    documents a group's own values count as much as those of the wider group.
+    """
     sketches = rated.where("NOT base_failed").groupBy("lang", "source").agg(F.count("*").alias("n"), *(F.kll_sketch_agg_double(m).alias(m) for m in _MEASURES))
     sketches = cut_lineage(sketches)
     merged = lambda *keys: sketches.groupBy(*keys).agg(F.sum("n").alias("n"), *(F.kll_merge_agg_double(m).alias(m) for m in _MEASURES))
-    languages = merged("lang").select(F.col("lang").alias("_lang"), F.col("n").alias("_n"), *(F.col(m).alias(f"_{m}") for m in _MEASURES))
-    corpus = merged().select(*(F.col(m).alias(f"__{m}") for m in _MEASURES))
-    wide = sketches.join(languages, F.col("lang").eqNullSafe(F.col("_lang"))).join(F.broadcast(corpus))  # one row
+    corpus = merged().select(*_quantiles("corpus_"))  # one row
+    languages = merged("lang").select(F.col("lang").alias("_lang"), F.col("n").alias("lang_n"), *_quantiles("lang_"))
+    own = sketches.select("lang", "source", "n", *_quantiles("own_"))
+    wide = own.join(languages, F.col("lang").eqNullSafe(F.col("_lang"))).join(F.broadcast(corpus))
+    for m in _MEASURES:
+        wide = wide.withColumn(m, _leaning(F.col(f"own_{m}"), F.col("n"), _leaning(F.col(f"lang_{m}"), F.col("lang_n"), F.col(f"corpus_{m}"), fewest), fewest))
 
     bounds = []
     for m, (below, above) in _MEASURES.items():
-        sketch = F.when(F.col("n") >= fewest, F.col(m)).when(F.col("_n") >= fewest, F.col(f"_{m}")).otherwise(F.col(f"__{m}"))
-        middle, low = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.1))
-        spread = 5 * (middle - low)
-        bounds.append((F.lit(None).cast("double") if below is None else middle - F.greatest(F.lit(below), spread)).alias(f"{m}_low"))
-        bounds.append((middle + F.greatest(F.lit(above), spread)).alias(f"{m}_high"))
-    return wide.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), *bounds)
+        low, middle, high = (F.col(m)[i] for i in range(3))
+        bounds.append((F.lit(None).cast("double") if below is None else middle - below - _SPREADS * (middle - low)).alias(f"{m}_low"))
+        bounds.append((middle + above + _SPREADS * (high - middle)).alias(f"{m}_high"))
+    return wide.select("lang", "source", *bounds)
 
 
 def judge(docs: DataFrame, *, fewest_words: int = 50, most_repeated: int = 50, fewest_documents: int = 200) -> DataFrame:
@@ -100,9 +121,8 @@ def judge(docs: DataFrame, *, fewest_words: int = 50, most_repeated: int = 50, f
     ``base_failed``: fewer than ``fewest_words`` words, or over ``most_repeated``
     percent of them in repeated windows.  ``kept``: no base rule failed and
     every measure lies within the thresholds of the document's language and
-    source.  Null languages and sources are groups of their own; pairs with
-    fewer than ``fewest_documents`` documents use their language's thresholds,
-    or else the corpus's.
+    source.  Null languages and sources are groups of their own; a pair with
+    ``fewest_documents`` documents leans on its language's thresholds by half.
     """
     rated = cut_lineage(measure(docs))
     words = F.greatest("n_words", F.lit(1))
@@ -115,7 +135,7 @@ def judge(docs: DataFrame, *, fewest_words: int = 50, most_repeated: int = 50, f
             "mean_word_chars": F.col("word_chars") / words,
         }
     )
-    limits = _thresholds(rated, fewest_documents)
+    limits = thresholds(rated, fewest_documents).withColumnsRenamed({"lang": "_lang", "source": "_source"})
     joined = rated.join(limits, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")), "left")
     outside = reduce(
         lambda a, b: a | b,

@@ -45,13 +45,13 @@ def _prefixes(words: set[str]) -> set[str]:
     return found | {word + " " for word in words}
 
 
-def learn_lexicons(sample: DataFrame, *, min_documents: int = 3, min_ratio: float = 25.0, max_entries: int = 5_000) -> tuple[dict[str, float], ...]:
+def learn_lexicons(sample: DataFrame, *, min_documents: int = 3, min_ratio: float = 25.0) -> tuple[dict[str, float], ...]:
     """Word beginnings with their log odds of toxicity: from half 0, from half 1 and from all.
 
     ``sample`` has ``text, label, half``.  A beginning is taken if it occurs in
     at least ``min_documents`` toxic texts and ``min_ratio`` times as often
-    there as in the others; each lexicon has at most ``max_entries``.  Texts
-    are counted in Spark; the driver gets only the lexicons.
+    there as in the others.  Texts are counted in Spark; the driver gets only the
+    lexicons, which the size of the sample bounds.
     """
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -60,10 +60,8 @@ def learn_lexicons(sample: DataFrame, *, min_documents: int = 3, min_ratio: floa
                 seen = {0: Counter(), 1: Counter()}
                 for text, label in zip(rows["text"], rows["label"]):
                     seen[label].update(_prefixes(set(_WORD.findall(text.lower()))))
-                keys = list(seen[1])
-                yield pd.DataFrame({"entry": keys, "half": half, "toxic": [seen[1][k] for k in keys], "clean": [seen[0][k] for k in keys]})
-                keys = list(seen[0].keys() - seen[1].keys())
-                yield pd.DataFrame({"entry": keys, "half": half, "toxic": 0, "clean": [seen[0][k] for k in keys]})
+                if keys := list(seen[0].keys() | seen[1].keys()):
+                    yield pd.DataFrame({"entry": keys, "half": half, "toxic": [seen[1][k] for k in keys], "clean": [seen[0][k] for k in keys]})
 
     sizes = {(row["half"], row["label"]): row["count"] for row in sample.groupBy("half", "label").count().collect()}
     column = lambda label, half: F.coalesce(F.sum(F.when(F.col("half") == half, F.col(label))), F.lit(0)).alias(f"{label}{half}")
@@ -81,10 +79,8 @@ def learn_lexicons(sample: DataFrame, *, min_documents: int = 3, min_ratio: floa
         weight = F.log(((both[0] + 0.5) / (toxic + 1)) / ((both[1] + 0.5) / (clean + 1)))
         lexicons.append(
             entries.where(both[0] >= min_documents)
-            .select("entry", weight.alias("weight"), both[0].alias("toxic"), F.lit(len(lexicons)).alias("lexicon"))
+            .select("entry", weight.alias("weight"), F.lit(len(lexicons)).alias("lexicon"))
             .where(F.col("weight") >= math.log(min_ratio))
-            .orderBy(F.desc("toxic"), "entry")
-            .limit(max_entries)
         )
     found: tuple[dict[str, float], ...] = ({}, {}, {})
     entries.persist()

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from souq.functions.checkpoints import cut_lineage
 
-_CHUNK = 1 << 20
+_CHUNK = 1 << 16
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 _HEADER = re.compile(rb"^([^:\r\n]+):[ \t]*(.*?)\r?$", re.M)
 _UNSAFE = re.compile(r"[\x00-\x20\x7f]")
@@ -50,7 +50,7 @@ def payload_digest(payload: bytes) -> str:
 
 def record_bytes(page_id: int | None, url: str | None, date: str, payload: bytes, digest: str) -> bytes:
     """One uncompressed response record."""
-    lines = ["WARC/1.1", "WARC-Type: response", f"WARC-Record-ID: <urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{page_id} {url}')}>", f"WARC-Date: {date}"]
+    lines = ["WARC/1.1", "WARC-Type: response", f"WARC-Record-ID: <urn:uuid:{uuid.uuid4()}>", f"WARC-Date: {date}"]
     if url:
         lines.append("WARC-Target-URI: " + _UNSAFE.sub(lambda c: f"%{ord(c.group()):02X}", url))
     if page_id is not None:
@@ -106,9 +106,11 @@ class Records:
         self.file, self.inflater, self.rest, self.held = file, zlib.decompressobj(31), b"", bytearray()
 
     def _more(self) -> bool:
-        data = self.rest or self.file.read(_CHUNK)
+        data = self.rest
         if self.inflater.eof:
-            data, self.inflater = self.inflater.unused_data + (data if not self.rest else b""), zlib.decompressobj(31)
+            # What follows a finished gzip member belongs to the next one.
+            data, self.inflater = self.inflater.unused_data, zlib.decompressobj(31)
+        data = data or self.file.read(_CHUNK)
         if not data:
             return False
         self.held += self.inflater.decompress(data, _CHUNK)

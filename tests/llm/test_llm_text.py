@@ -214,3 +214,45 @@ def test_score_curve_settles_between_separate_classes():
     slope, offset = quality_classifier._logistic(margins, (margins > 0).astype(float))
     middle = -offset / slope
     assert slope > 0 and margins[margins < 0].max() < middle < margins[margins > 0].min()
+
+
+def test_thresholds_follow_each_source(spark):
+    """Made-up measures of a tidy and a messy source, and of a few documents from a third."""
+    rng, measures = np.random.default_rng(4), list(quality_rules._MEASURES)
+    habits = {"tidy": (4000, 0.01), "messy": (4000, 0.3), "few": (20, 0.6)}
+    rows = [("en", source, False, *map(float, rng.gamma(2, scale, 4))) for source, (n, scale) in habits.items() for _ in range(n)]
+    frame = spark.createDataFrame([*rows, ("en", "tidy", True, 9.0, 9.0, 9.0, 9.0)], f"lang string, source string, base_failed boolean, {', '.join(m + ' double' for m in measures)}")
+    got = {r.source: r for r in quality_rules.thresholds(frame.repartition(6), 200).collect()}
+    values = {source: np.array([r[3:] for r in rows if r[1] == source]) for source in habits}
+    everything = np.concatenate(list(values.values()))
+    for number, (measure, (below, above)) in enumerate(quality_rules._MEASURES.items()):
+        wide = np.quantile(everything[:, number], (0.2, 0.5, 0.8))
+        for source, own in values.items():
+            low, middle, high = wide + (np.quantile(own[:, number], (0.2, 0.5, 0.8)) - wide) * len(own) / (len(own) + 200)
+            assert abs(got[source][f"{measure}_high"] - (middle + above + 5 * (high - middle))) < 0.15 * high
+            if below is not None:
+                assert abs(got[source][f"{measure}_low"] - (middle - below - 5 * (middle - low))) < 0.15 * high
+        assert got["tidy"][f"{measure}_high"] + 0.3 < min(got["few"][f"{measure}_high"], got["messy"][f"{measure}_high"])
+
+
+def test_articles_stay_whole(spark):
+    """Pages made up for the test: lists, tables and short blocks at the edges, and stray quotes."""
+    text = "Words of an article that tells a long story to the end. " * 8
+    menu = "<ul>" + "<li><a href='/x'>Menu entry</a></li>" * 9 + "</ul>"
+    page = lambda body: f"<html><body><nav>{menu}</nav>{body}<footer>Imprint</footer></body></html>"
+    pages = spark.createDataFrame([(page(f"<article><h1>Head {i}</h1><p>{text}</p></article>"),) for i in range(30)], "html string")
+    weights = extraction.learn_weights(pages)
+    words = text.strip()
+    cases = {
+        f"<article><h1>T</h1><p>{text}</p><ul><li>one</li><li>two</li></ul></article>": ["T", words, "one", "two"],
+        f"<article><h1>T</h1><p>{text}</p><div><div><div><p>End.</p></div></div></div></article>": ["T", words, "End."],
+        f"<div><h1>T</h1><p>{text}</p><ul>{'<li>x</li>' * 9}</ul><p>{text}</p><table><tr><td>1</td><td>2</td></tr></table></div>": ["T", words, *"x" * 9, words, "1", "2"],
+        f"<article><p class='a''>One</p><img alt=it's><p>{text}</p><p title=\"a>b\">Last</p></article>": ["One", words, "Last"],
+        f"<div>{menu}</div><div><p>{text}</p><p>{text}</p><ol><li>End</li></ol></div><div>{menu}</div>": [words, words, "End"],
+        f"<main><article><p>{text}</p></article><section class='comments'><p>No</p></section></main>": [words],
+    }
+    for body, blocks in cases.items():
+        assert extraction.main_text(page(body), weights).split("\n") == blocks, body
+    # Deep nesting and stray end tags take linear time.
+    deep = "<div>" * 100_000 + "<p>deep</p>" + "</span>" * 100_000 + "</div>" * 100_000
+    assert extraction.main_text(deep, {}) == "deep"

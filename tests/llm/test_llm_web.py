@@ -87,3 +87,21 @@ def test_pipeline_stages_keep_the_columns(spark, small_dir):
     packed = corpus_pipeline.STAGES[-1][1](spark, left, small_dir)
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == {r.doc_id for r in left.select("doc_id").collect()}
     assert packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 2048").count() == 0
+
+
+def test_any_gzip_layout_is_read_in_little_memory(tmp_path):
+    """Archives made up for the test: one member for each record, one for all, and cuts within records."""
+    payloads = [b"%d " % i + b"x" * (i % 4000) for i in range(2000)]
+    records = [warc.record_bytes(i, "u", "2026-01-01T00:00:00Z", payload, warc.payload_digest(payload)) for i, payload in enumerate(payloads)]
+    assert len({line for record in records for line in record.split(b"\r\n") if line.startswith(b"WARC-Record-ID")}) == len(records)
+    whole = b"".join(records)
+    layouts = {"each": records, "one": [whole], "cut": [whole[i : i + 3001] for i in range(0, len(whole), 3001)]}
+    for name, members in layouts.items():
+        path = tmp_path / name
+        path.write_bytes(b"".join(gzip.compress(member, 1) for member in members))
+        with open(path, "rb") as file:
+            reader, held = warc.Records(file), 0
+            for (_, block), payload in zip(reader, payloads, strict=True):
+                assert block.endswith(b"\r\n\r\n" + payload)
+                held = max(held, len(reader.held) + len(reader.rest) + len(reader.inflater.unused_data))
+        assert held < 400_000, name
