@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import dataclass
+from typing import Any
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -88,3 +92,54 @@ def rank_in_groups(
         (F.col(pos_name) - F.col("_first_pos") + F.lit(1)).cast("int").alias(name),
         *[F.col(c) for c in df.columns if c not in keys],
     )
+
+
+@dataclass(frozen=True)
+class SortKey:
+    """One column of a listing's order; ``missing`` stands in for nulls."""
+
+    column: str
+    descending: bool = False
+    nulls_first: bool = True
+    missing: Any = None
+
+    def value(self) -> Column:
+        return F.col(self.column) if self.missing is None else F.coalesce(self.column, F.lit(self.missing))
+
+    def order(self) -> Column:
+        way = "desc" if self.descending else "asc"
+        return getattr(self.value(), f"{way}_nulls_{'first' if self.nulls_first else 'last'}")()
+
+    def same_and_later(self, last: Any) -> tuple[Column, Column]:
+        """Whether a row has the value ``last``, and whether it comes after it."""
+        last, value = self.missing if last is None else last, self.value()
+        if last is None:
+            return value.isNull(), value.isNotNull() if self.nulls_first else F.lit(False)
+        later = value < F.lit(last) if self.descending else value > F.lit(last)
+        return value.eqNullSafe(F.lit(last)), F.coalesce(later, F.lit(not self.nulls_first))
+
+
+def rows_after(df: DataFrame, keys: list[SortKey], last: Mapping[str, Any]) -> DataFrame:
+    """Rows that come after the row ``last`` in the order of ``keys``, whose last key is unique."""
+    found, tied = F.lit(False), F.lit(True)
+    for key in keys:
+        same, later = key.same_and_later(last[key.column])
+        found, tied = found | (tied & later), tied & same
+    return df.where(found)
+
+
+def listing(df: DataFrame, keys: list[SortKey], limit: int | None = None, offset: int = 0, after: Mapping[str, Any] | None = None) -> DataFrame:
+    """``df`` numbered by ``position`` in the order of ``keys``; a page of it when ``limit`` is given.
+
+    A page starts after ``offset`` rows, or after the row ``after``: the last row
+    of the page before, as a mapping.  That way no page sorts the rows of those
+    before it.
+    """
+    order = [key.order() for key in keys]
+    if limit is None and not offset and after is None:
+        return with_position(df, *order)
+    first = offset if after is None else after["position"]
+    page = top_k(df, limit, *order, offset=offset) if after is None else top_k(rows_after(df, keys, after), limit, *order)
+    # A page is bounded by ``limit``; numbering it in one task is cheap.
+    number = (F.row_number().over(Window.orderBy(*order)) + F.lit(first)).cast("bigint")
+    return page.select(number.alias("position"), *df.columns)

@@ -8,24 +8,26 @@ semi or inner join instead of one query per key.
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from souq.functions.ordering import top_k, with_position
+from souq.functions.ordering import SortKey, listing, with_position
 from souq.operators.dashboard import with_units_sold
 
 # Sort orders of the product listing.  Every order but name_asc ends with the
 # newest product first; the id makes the order total.
 PRODUCT_SORTS = {
-    "catalog": lambda: [F.coalesce(F.col("sort_order"), F.lit(0)).asc()],
-    "best_selling": lambda: [F.col("total_sold").desc()],
-    "newest": lambda: [],
-    "price_asc": lambda: [F.col("price").asc()],
-    "price_desc": lambda: [F.col("price").desc()],
-    "name_asc": lambda: [F.col("name").asc()],
-    "stock_asc": lambda: [F.col("stock").asc_nulls_last()],
-    "stock_desc": lambda: [F.col("stock").desc_nulls_first()],
+    "catalog": [SortKey("sort_order", missing=0)],
+    "best_selling": [SortKey("total_sold", descending=True)],
+    "newest": [],
+    "price_asc": [SortKey("price")],
+    "price_desc": [SortKey("price", descending=True, nulls_first=False)],
+    "name_asc": [SortKey("name")],
+    "stock_asc": [SortKey("stock", nulls_first=False)],
+    "stock_desc": [SortKey("stock", descending=True)],
 }
 
 
@@ -40,16 +42,6 @@ def like_contains(term: str) -> str:
     return f"%{cleaned}%"
 
 
-def _numbered(df: DataFrame, order: list[Column], limit: int | None, offset: int, name: str = "position") -> DataFrame:
-    """Rows numbered in ``order``; a page when ``limit`` is given."""
-    if limit is None and not offset:
-        return with_position(df, *order, name=name)
-    page = top_k(df, limit, *order, offset=offset)
-    # A page is bounded by ``limit``; numbering it in one task is cheap.
-    pos = (F.row_number().over(Window.orderBy(*order)) + F.lit(offset)).cast("bigint")
-    return page.select(pos.alias(name), *df.columns)
-
-
 def product_catalog(
     products: DataFrame,
     categories: DataFrame,
@@ -63,12 +55,14 @@ def product_catalog(
     sort: str = "catalog",
     limit: int | None = None,
     offset: int = 0,
+    after: Mapping[str, Any] | None = None,
 ) -> DataFrame:
     """The product listing with category name and slug and units ever sold.
 
     Filters are ANDed; only active products unless ``include_inactive``.
     ``position`` numbers the rows in the chosen sort (unknown sorts fall back
-    to catalog order).
+    to catalog order).  ``limit``, ``offset`` and ``after`` give a page of it
+    (see ``souq.functions.ordering.listing``).
     """
     cats = categories.select(
         F.col("id").alias("category_id"),
@@ -88,10 +82,8 @@ def product_catalog(
     rows = with_units_sold(listed, items).join(cats, "category_id", "left")
     if category_slug is not None:
         rows = rows.where(F.col("category_slug") == F.lit(category_slug))
-    keys = PRODUCT_SORTS.get(sort, PRODUCT_SORTS["catalog"])()
-    if sort != "name_asc":
-        keys.append(F.col("created_at").desc_nulls_first())
-    keys.append(F.col("id").asc())
+    newest = [] if sort == "name_asc" else [SortKey("created_at", descending=True)]
+    keys = [*PRODUCT_SORTS.get(sort, PRODUCT_SORTS["catalog"]), *newest, SortKey("id")]
     out = rows.select(
         "id",
         "name",
@@ -106,7 +98,7 @@ def product_catalog(
         "total_sold",
         "created_at",
     )
-    return _numbered(out, keys, limit, offset)
+    return listing(out, keys, limit, offset, after)
 
 
 def product_best_selling(products: DataFrame, categories: DataFrame, items: DataFrame) -> DataFrame:
@@ -177,6 +169,7 @@ def user_search(
     role: str | None = None,
     limit: int | None = None,
     offset: int = 0,
+    after: Mapping[str, Any] | None = None,
 ) -> DataFrame:
     """Users whose name, email or WhatsApp contains ``term`` (ignoring case), newest first."""
     found = users
@@ -190,7 +183,7 @@ def user_search(
             | F.coalesce(F.col("whatsapp").ilike(pattern), F.lit(False))
         )
     out = found.select("id", "name", "email", "whatsapp", "role", "created_at")
-    return _numbered(out, [F.col("created_at").desc_nulls_first(), F.col("id").asc()], limit, offset)
+    return listing(out, [SortKey("created_at", descending=True), SortKey("id")], limit, offset, after)
 
 
 def user_lookup(users: DataFrame, keys: DataFrame, by: str = "whatsapp") -> DataFrame:

@@ -7,11 +7,14 @@ never multiply each other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Mapping
+from typing import Any
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from souq.functions.joins import broadcast_if_small, spread_lookup
-from souq.functions.ordering import rank_within, top_k, with_position
+from souq.functions.ordering import SortKey, listing, rank_within, top_k
 
 LINE_FIELDS = ("id", "product_id", "product_name", "quantity", "price_at_purchase")
 HISTORY_FIELDS = ("status", "changed_by", "changed_by_name", "notes", "created_at")
@@ -35,8 +38,9 @@ def order_list(
     user_id=None,
     limit: int | None = None,
     offset: int = 0,
+    after: Mapping[str, Any] | None = None,
 ) -> DataFrame:
-    """Admin order list with buyer name and email, newest first."""
+    """Admin order list with buyer name and email, newest first; paged as ``listing`` does."""
     kept = orders
     if status is not None:
         kept = kept.where(F.col("status") == F.lit(status))
@@ -45,12 +49,7 @@ def order_list(
     rows = with_buyer(kept, users).select(
         "id", "user_id", "status", "total_amount", "created_at", "user_name", "user_email"
     )
-    order = [F.col("created_at").desc_nulls_first(), F.col("id").desc()]
-    if limit is None and not offset:
-        return with_position(rows, *order)
-    page = top_k(rows, limit, *order, offset=offset)
-    pos = (F.row_number().over(Window.orderBy(*order)) + F.lit(offset)).cast("bigint")
-    return page.select(pos.alias("position"), *rows.columns)
+    return listing(rows, [SortKey("created_at", descending=True), SortKey("id", descending=True)], limit, offset, after)
 
 
 def orders_by_user(orders: DataFrame, limit: int = 50, offset: int = 0) -> DataFrame:

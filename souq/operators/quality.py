@@ -184,11 +184,11 @@ UNIQUE = (
 )
 
 
-def _violation(df: DataFrame, table: str, rule: str, column: str, row_id: Column, value: Column) -> DataFrame:
+def _violation(df: DataFrame, table: str, rule: str, column: str | Column, row_id: Column, value: Column) -> DataFrame:
     return df.select(
         F.lit(table).alias("table_name"),
         F.lit(rule).alias("rule"),
-        F.lit(column).alias("column_name"),
+        (F.lit(column) if isinstance(column, str) else column).alias("column_name"),
         row_id.cast("bigint").alias("row_id"),
         value.cast("string").alias("value"),
     )
@@ -217,21 +217,24 @@ def _row_rules(df: DataFrame, table: str) -> DataFrame:
     )
 
 
-def _duplicates(df: DataFrame, table: str, column: str) -> DataFrame:
-    """One row per non-null value held by more than one row (partial counts, then a filter)."""
-    dup = df.where(F.col(column).isNotNull()).groupBy(column).count().where(F.col("count") > 1)
-    return _violation(dup, table, "unique", column, F.lit(None), F.col(column))
+def _duplicates(df: DataFrame, table: str) -> DataFrame:
+    """One row per non-null value that several rows hold, for all unique columns in a single pass."""
+    columns = ["id", *(column for name, column in UNIQUE if name == table)]
+    if table == "shop_users":
+        # Phone numbers are unique among regular users.
+        df = df.withColumn("phone", F.when(F.col("role") == "user", F.col("phone")))
+        columns.append("phone")
+    counts = df.select(columns).groupingSets([[column] for column in columns], *columns).agg(F.count("*").alias("_n"))
+    held = F.coalesce(*(F.when(F.col(c).isNotNull(), F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value"))) for c in columns))
+    dup = counts.where("_n > 1").select(held.alias("held")).where("held IS NOT NULL")
+    return _violation(dup, table, "unique", F.col("held.column"), F.lit(None), F.col("held.value"))
 
 
 def constraint_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """Every violation of the shop's keys, uniqueness, references, NOT NULL and enum rules."""
     parts: list[DataFrame] = []
     for name, df in tables.items():
-        parts.append(_duplicates(df, name, "id"))
-    for name, column in UNIQUE:
-        parts.append(_duplicates(tables[name], name, column))
-    users = tables["shop_users"]
-    parts.append(_duplicates(users.where(F.col("role") == "user"), "shop_users", "phone"))
+        parts.append(_duplicates(df, name))
     for name, column, target in REFERENCES:
         keys = tables[target].select(F.col("id").alias("_ref")).where(F.col("_ref").isNotNull())
         # Keys are checked once each, however many rows hold them.

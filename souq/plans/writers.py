@@ -19,7 +19,7 @@ from souq.functions.ids import with_new_ids
 from souq.operators import accounts, maintenance, notices, placement, settlement, shipping, status
 from souq.plans import processing
 from souq.sources import feeds
-from souq.sources.sinks import export_json, write_table
+from souq.sources.sinks import export_json, write_bucketed, write_table
 from souq.sources.tables import Tables, table_path
 
 
@@ -265,3 +265,18 @@ def write_ingested_feed(spark: SparkSession, data_dir: str, out_dir: str) -> dic
 
     distinct = feeds.distinct_deliveries(Tables(spark, data_dir).inbound_messages)
     return _write_all(out_dir, typed_outputs(distinct))
+
+
+# The column that tells the order of each row.
+_ORDER_KEYS = {"shop_orders": "id", "order_items": "order_id", "order_status_history": "order_id"}
+
+
+def write_order_buckets(spark: SparkSession, data_dir: str, database: str, buckets: int = 1024) -> None:
+    """Copy orders, their lines and history to catalog tables in which an order's rows share a bucket.
+
+    Read them with ``CatalogTables``: joins and sums by order then shuffle none of
+    them.  A bucket should hold about 100-200 MB of the largest table.
+    """
+    t = Tables(spark, data_dir)
+    for name, by in _ORDER_KEYS.items():
+        write_bucketed(getattr(t, name), f"{database}.{name}", by, buckets)

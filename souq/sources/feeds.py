@@ -59,7 +59,8 @@ def parse_messages(feed: DataFrame, dedupe: bool = True, kind: str | None = None
         feed = feed.where(F.col("kind") == kind)
     doc = F.try_parse_json("body")
     parsed = (distinct_deliveries(feed) if dedupe else feed).withColumn("_doc", doc)
-    is_object = F.coalesce(json_type(F.col("_doc")).startswith("OBJECT"), F.lit(False))
+    # JSON that starts with a brace is an object.
+    is_object = F.col("_doc").isNotNull() & F.ltrim(F.col("body"), F.lit(" \t\n\r")).startswith("{")
     return parsed.select(
         "seq",
         "received_at",

@@ -20,3 +20,11 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 def export_json(df: DataFrame, path: str) -> None:
     """Write each row as one JSON document per line, keeping NULL fields."""
     df.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
+
+
+def write_bucketed(df: DataFrame, table: str, by: str, buckets: int) -> None:
+    """Write a new catalog table dealt over ``buckets`` by the column ``by``.
+
+    Tables with equal ``buckets`` join on those columns without a shuffle.
+    """
+    df.repartition(buckets, by).write.bucketBy(buckets, by).sortBy(by).saveAsTable(table)

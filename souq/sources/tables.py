@@ -68,6 +68,18 @@ class Tables:
         return self._cache[name]
 
 
+class CatalogTables(Tables):
+    """The shop's tables in one catalog database, such as the bucketed ones that a writer keeps."""
+
+    def __init__(self, spark: SparkSession, database: str):
+        super().__init__(spark, database)
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in schemas.TABLE_NAMES:
+            raise AttributeError(name)
+        return self.spark.table(f"{self.data_dir}.{name}")
+
+
 def scan_database_table(spark: SparkSession, url: str, name: str, properties: dict[str, str]) -> DataFrame:
     """Read one shop table from a live database over JDBC, typed as declared.
 

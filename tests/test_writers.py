@@ -177,3 +177,21 @@ def test_imported_users_are_written(spark, small_dir, tmp_path):
     users = Tables(spark, folder).shop_users
     assert users.count() == Tables(spark, small_dir).shop_users.count() + 1
     assert users.where("whatsapp = '01012340001'").count() == 1
+
+
+def test_bucketed_orders_join_without_a_shuffle_of_lines(spark, small_dir):
+    from souq.operators import profit
+    from souq.sources.tables import CatalogTables
+
+    spark.sql("CREATE DATABASE bucketed_shop")
+    writers.write_order_buckets(spark, small_dir, "bucketed_shop", buckets=6)
+    plain, bucketed = Tables(spark, small_dir), CatalogTables(spark, "bucketed_shop")
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        metrics = [profit.profit_metrics(t.order_items, t.shop_orders, "2026-07-01") for t in (plain, bucketed)]
+        plans = [m._jdf.queryExecution().executedPlan().toString() for m in metrics]
+        assert metrics[0].collect() == metrics[1].collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+    assert "hashpartitioning(order_id" in plans[0] and "hashpartitioning" not in plans[1]
