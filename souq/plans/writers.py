@@ -10,14 +10,17 @@ are partitioned by month of creation so report periods prune whole folders.
 from __future__ import annotations
 
 import os
+import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souq.functions.checkpoints import cut_lineage
+from souq.functions.checkpoints import cut_lineage, job_folder
 from souq.functions.ids import with_new_ids
 from souq.operators import accounts, maintenance, notices, placement, settlement, shipping, status
 from souq.plans import processing
+from souq.schemas import TOTAL
 from souq.sources import feeds
 from souq.sources.sinks import export_json, write_bucketed, write_table
 from souq.sources.tables import Tables, table_path
@@ -35,36 +38,96 @@ def _write_all(out_dir: str, tables: dict[str, DataFrame]) -> dict[str, str]:
     return paths
 
 
-def write_order_placement(spark: SparkSession, data_dir: str, out_dir: str, mode: str = "snapshot") -> dict[str, str]:
-    """Place the feed's order requests and write orders, lines, history, stock, notices and rejects."""
-    t = Tables(spark, data_dir)
+def _placement(t: Tables, mode: str) -> dict[str, DataFrame]:
+    """What placing the feed's order requests adds to each table, and the requests rejected."""
     requests = feeds.order_requests(t.inbound_messages)
     decisions = cut_lineage(placement.place_order_requests(requests, t.shop_products, t.shipping_regions, mode=mode))
     new_orders = cut_lineage(placement.placed_orders(decisions, requests))
     new_lines = placement.placed_lines(decisions, requests, t.shop_products).drop("line_no")
-    new_lines = with_new_ids(new_lines.join(new_orders.select(F.col("id").alias("order_id"), "created_at"), "order_id"), t.order_items)
-    history = placement.creation_history(new_orders)
-    products = placement.decrement_stock(t.shop_products, new_lines)
     order_notes = notices.order_notifications(
         new_orders.select(F.col("id").alias("order_id"), "user_id", "created_at"), t.shop_users, keep=("created_at",)
     )
     titled = order_notes.withColumn(
         "_title", F.when(F.col("recipient") == "buyer", F.lit(notices.BUYER_TITLE)).otherwise(F.lit(notices.ADMIN_TITLE))
     )
-    rows = notices.notification_rows(titled, F.col("_title"), F.col("created_at"))
+    return {
+        "shop_orders": new_orders.drop("seq"),
+        "order_items": with_new_ids(new_lines.join(new_orders.select(F.col("id").alias("order_id"), "created_at"), "order_id"), t.order_items),
+        "order_status_history": placement.creation_history(new_orders),
+        "notifications": notices.notification_rows(titled, F.col("_title"), F.col("created_at")),
+        "rejected_order_requests": decisions.where(~F.col("accepted")).select("seq", "user_id", "reason"),
+    }
+
+
+def write_order_placement(spark: SparkSession, data_dir: str, out_dir: str, mode: str = "snapshot") -> dict[str, str]:
+    """Place the feed's order requests and write orders, lines, history, stock, notices and rejects."""
+    t = Tables(spark, data_dir)
+    new = _placement(t, mode)
     return _write_all(
         out_dir,
         {
-            "shop_orders": t.shop_orders.unionByName(new_orders.drop("seq"), allowMissingColumns=True),
-            "order_items": t.order_items.unionByName(new_lines, allowMissingColumns=True),
-            "order_status_history": t.order_status_history.unionByName(history),
-            "shop_products": products,
-            "notifications": t.notifications.unionByName(with_new_ids(rows, t.notifications)),
-            "rejected_order_requests": decisions.where(~F.col("accepted")).select("seq", "user_id", "reason"),
+            "shop_orders": t.shop_orders.unionByName(new["shop_orders"], allowMissingColumns=True),
+            "order_items": t.order_items.unionByName(new["order_items"], allowMissingColumns=True),
+            "order_status_history": t.order_status_history.unionByName(new["order_status_history"]),
+            "shop_products": placement.decrement_stock(t.shop_products, new["order_items"]),
+            "notifications": t.notifications.unionByName(with_new_ids(new["notifications"], t.notifications)),
+            "rejected_order_requests": new["rejected_order_requests"],
         },
     )
 
 
+def write_next_snapshot(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Take the shop through its whole feed: all next tables, everything set aside, and totals to accept them by.
+
+    Requests are placed one at a time; status updates and carrier events are
+    settled as they came.  The result, also written as ``control_totals``, has a
+    row for each changed table: ``table_name, rows_before, rows_added,
+    rows_changed, control_total``.
+    """
+    t = Tables(spark, data_dir)
+    new = _placement(t, "serial")
+    updates = feeds.status_updates(t.inbound_messages)
+    applied, refused = settlement.settle(updates, feeds.carrier_events(t.inbound_messages), t.shop_orders, t.carrier_bookings)
+    applied = cut_lineage(applied)
+    told = status.valid_status_updates(updates, t.shop_orders).join(refused.select("seq"), "seq", "left_anti")
+    owner_notes = notices.status_notifications(told, t.shop_orders).join(told.select("seq", "received_at"), "seq")
+    notes = new["notifications"].unionByName(notices.notification_rows(owner_notes, F.lit(notices.STATUS_TITLE), F.col("received_at")))
+    history = new["order_status_history"].unionByName(settlement.history_rows(applied))
+    added = {**new, "order_status_history": cut_lineage(history), "notifications": with_new_ids(notes, t.notifications)}
+    kept = {"shop_orders": settlement.settled_orders(t.shop_orders, applied), "shop_products": placement.decrement_stock(t.shop_products, new["order_items"])}
+    tables = ("shop_orders", "order_items", "order_status_history", "shop_products", "notifications")
+    following = {name: kept.get(name, getattr(t, name)) for name in tables}
+    for name in tables:
+        if name in added:
+            following[name] = following[name].unionByName(added[name], allowMissingColumns=True)
+    _write_all(
+        out_dir,
+        {
+            **following,
+            "rejected_order_requests": new["rejected_order_requests"],
+            "rejected_status_updates": status.rejected_status_updates(updates, t.shop_orders).unionByName(refused),
+            "quarantined_messages": feeds.quarantine(t.inbound_messages),
+        },
+    )
+    changed = {"shop_orders": applied.select("order_id"), "shop_products": new["order_items"].select("product_id")}
+    sums = {"shop_orders": F.col("total_amount"), "order_items": F.col("quantity") * F.col("price_at_purchase"), "shop_products": F.col("stock")}
+    written = Tables(spark, out_dir)
+    totals = []
+    for name in tables:
+        after = getattr(written, name).agg(F.count("*").alias("_rows"), F.sum(sums.get(name, F.lit(None).cast("int"))).cast(TOTAL).alias("control_total"))
+        before = getattr(t, name).agg(F.count("*").alias("rows_before"))
+        renewed = changed[name].distinct().agg(F.count("*").alias("rows_changed")) if name in changed else spark.range(1).select(F.lit(0).cast("bigint").alias("rows_changed"))
+        row = before.join(after).join(renewed)  # one row each
+        totals.append(row.select(F.lit(name).alias("table_name"), "rows_before", (F.col("_rows") - F.col("rows_before")).alias("rows_added"), "rows_changed", "control_total"))
+    write_table(reduce(DataFrame.unionAll, totals), table_path(out_dir, "control_totals"))
+    return spark.read.parquet(table_path(out_dir, "control_totals"))
+
+
+def next_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``write_next_snapshot`` to a new job folder."""
+    return write_next_snapshot(spark, data_dir, os.path.join(job_folder(spark, "next_snapshot"), uuid.uuid4().hex))
+
+
 def write_status_updates(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     """Apply the feed's status updates: next orders, history rows, owner notices and rejects."""
     t = Tables(spark, data_dir)
@@ -72,8 +135,9 @@ def write_status_updates(spark: SparkSession, data_dir: str, out_dir: str) -> di
     outcomes = shipping.book_shipments(status.valid_status_updates(every, t.shop_orders), t.shop_orders, t.delivery_zones, t.carrier_bookings)
     failed = shipping.failed_bookings(outcomes, t.carrier_bookings)
     # An update that asked for a booking which failed leaves its order as it was.
-    refused = every.where(F.col("status").isin("confirmed", "processing")).join(failed, "order_id", "left_semi").select("seq")
-    updates = cut_lineage(every.join(refused, "seq", "left_anti"))
+    refused = every.where(F.col("status").isin("confirmed", "processing")).join(failed, "order_id", "left_semi")
+    refused = refused.select("seq", "received_at", "order_id", "status", F.lit("booking_failed").alias("reason"))
+    updates = cut_lineage(every.join(refused.select("seq"), "seq", "left_anti"))
     valid = cut_lineage(status.valid_status_updates(updates, t.shop_orders))
     orders = processing.orders_after_updates(t.shop_orders, updates)
     owner_notes = notices.status_notifications(valid, t.shop_orders).join(valid.select("seq", "received_at"), "seq")
@@ -84,7 +148,7 @@ def write_status_updates(spark: SparkSession, data_dir: str, out_dir: str) -> di
             "shop_orders": orders,
             "order_status_history": t.order_status_history.unionByName(status.status_history_rows(valid)),
             "notifications": t.notifications.unionByName(with_new_ids(rows, t.notifications)),
-            "rejected_status_updates": status.rejected_status_updates(updates, t.shop_orders),
+            "rejected_status_updates": status.rejected_status_updates(updates, t.shop_orders).unionByName(refused),
         },
     )
 

@@ -1,5 +1,6 @@
 """Writer jobs produce consistent next tables in a new folder."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from souq.plans import processing, writers
@@ -195,3 +196,31 @@ def test_bucketed_orders_join_without_a_shuffle_of_lines(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
     assert "hashpartitioning(order_id" in plans[0] and "hashpartitioning" not in plans[1]
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_next_snapshot_accounts_for_every_message(spark, request, tmp_path, folder):
+    folder = request.getfixturevalue(folder)
+    totals = {r.table_name: r for r in writers.write_next_snapshot(spark, folder, str(tmp_path / "a")).collect()}
+    before, after = Tables(spark, folder), Tables(spark, str(tmp_path / "a"))
+    placed = processing.place_order_requests(spark, folder, mode="serial").where("accepted")
+    admins = before.shop_users.where("role = 'admin'").count()
+    applied = processing.settle_order_feed(spark, folder).agg(F.sum("applied"), F.count_if(F.col("applied") > 0)).first()
+    accepted = placed.count()
+    assert totals["shop_orders"].rows_added == accepted > 0
+    assert totals["shop_orders"].rows_changed == applied[1]
+    assert totals["order_items"].rows_added == placed.agg(F.sum("line_count")).first()[0]
+    assert totals["order_status_history"].rows_added == accepted + applied[0]
+    notes = after.notifications.join(before.notifications.select("id"), "id", "left_anti")
+    assert notes.count() == totals["notifications"].rows_added >= accepted * admins
+    assert notes.where(F.col("title") == writers.notices.ADMIN_TITLE).count() == accepted * admins
+    old = before.shop_orders.agg(F.sum("total_amount")).first()[0]
+    assert totals["shop_orders"].control_total == old + placed.agg(F.sum("total_amount")).first()[0]
+    for name in ("shop_orders", "order_items", "notifications", "order_status_history"):
+        table = getattr(after, name)
+        assert table.count() - table.select("id").distinct().count() == getattr(before, name).count() - getattr(before, name).select("id").distinct().count()
+    # The same input gives the same tables.
+    writers.write_next_snapshot(spark, folder, str(tmp_path / "b"))
+    again = Tables(spark, str(tmp_path / "b"))
+    for name in totals:
+        assert getattr(after, name).exceptAll(getattr(again, name)).isEmpty(), name
