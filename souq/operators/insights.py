@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from souq.functions.columns import count_where, total
+from souq.functions.checkpoints import cut_lineage
+from souq.functions.columns import count_where, js_trim, total
 from souq.functions.ordering import rank_in_groups
-from souq.operators.shipping import order_zones
+from souq.operators.shipping import city_key, order_zones
 from souq.schemas import REVENUE_STATUSES, TOTAL
 
 
@@ -133,3 +134,45 @@ e AS (
   FROM shop_orders o LEFT JOIN l ON l.order_id = o.id)
 SELECT *, total_amount - expected_amount AS difference FROM e WHERE total_amount <> expected_amount
 """
+
+
+def order_backlog(history: DataFrame, orders: DataFrame) -> DataFrame:
+    """How many orders stood in each status at the end of each day that has history: ``date, status, orders, amount``.
+
+    Every change moves an order from one status to another, so each day's figures
+    are running sums of the moves before it.
+    """
+    known = orders.select(F.col("id").alias("order_id"), "total_amount")
+    steps = history.where("created_at IS NOT NULL").groupBy("order_id", F.to_date("created_at").alias("date")).agg(F.max(F.struct("created_at", "id", "status"))["status"].alias("status"))
+    steps = steps.join(known, "order_id").withColumn("_until", F.lead("date").over(Window.partitionBy("order_id").orderBy("date")))
+    moves = F.inline(F.array(F.struct("date", F.lit(1).alias("n")), F.struct(F.col("_until").alias("date"), F.lit(-1).alias("n"))))
+    moved = steps.select("status", "total_amount", moves).where("date IS NOT NULL").groupBy("date", "status").agg(F.sum("n").alias("orders"), F.sum(F.col("n") * F.col("total_amount")).alias("amount"))
+    moved = cut_lineage(moved)
+    # A row for every day and status: the days that exist, and one list of statuses.
+    grid = moved.select("date").distinct().join(F.broadcast(moved.agg(F.collect_set("status").alias("_all")))).select("date", F.explode("_all").alias("status"))
+    so_far = Window.partitionBy("status").orderBy("date")
+    standing = grid.join(moved, ["date", "status"], "left").select("date", "status", F.sum("orders").over(so_far).alias("orders"), F.sum("amount").over(so_far).cast(TOTAL).alias("amount"))
+    return standing.where("orders > 0")
+
+
+def shipping_rate_gaps(orders: DataFrame, regions: DataFrame) -> DataFrame:
+    """Orders whose city names a region only after its spelling is cleaned, and that paid another rate than that region's.
+
+    Returns ``order_id, city, region_id, charged, rate, difference``, negative
+    where too little was charged.
+    """
+    addressed = orders.select(F.col("id").alias("order_id"), F.get_json_object("shipping_address", "$.city").alias("city"), F.col("shipping_cost").alias("charged"))
+    missed = addressed.withColumn("_name", js_trim(F.col("city"))).where("_name != ''").join(regions.select(F.col("name").alias("_name")), "_name", "left_anti")
+    named = regions.groupBy(F.lower(city_key(F.col("name"))).alias("_key")).agg(F.min(F.struct("id", "shipping_cost")).alias("r"))
+    found = missed.withColumn("_key", F.lower(city_key(F.col("city")))).join(named, "_key").where(F.col("charged") != F.col("r.shipping_cost"))
+    difference = (F.col("charged") - F.col("r.shipping_cost")).cast(TOTAL)
+    return found.select("order_id", "city", F.col("r.id").alias("region_id"), "charged", F.col("r.shipping_cost").alias("rate"), difference.alias("difference"))
+
+
+ORDER_BACKLOG_SQL = """
+WITH h AS (
+  SELECT h.*, h.created_at::DATE AS date FROM order_status_history h JOIN shop_orders o ON o.id = h.order_id WHERE h.created_at IS NOT NULL),
+d AS (SELECT DISTINCT date FROM h),
+s AS (SELECT d.date, h.order_id, arg_max(h.status, (h.created_at, h.id)) AS status FROM d JOIN h ON h.date <= d.date GROUP BY 1, 2)
+SELECT date, s.status, count(*) AS orders, sum(total_amount)::DECIMAL(20,2) AS amount FROM s JOIN shop_orders o ON o.id = s.order_id GROUP BY 1, 2
+"""

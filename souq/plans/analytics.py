@@ -69,6 +69,16 @@ def delivery_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.delivery_times(t.shop_orders, t.order_status_history, t.delivery_zones)
 
 
+def order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return insights.order_backlog(t.order_status_history, t.shop_orders)
+
+
+def shipping_rate_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return insights.shipping_rate_gaps(t.shop_orders, t.shipping_regions)
+
+
 def reconcile_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return insights.reconcile_order_totals(t.shop_orders, t.order_items)

@@ -1,11 +1,13 @@
 """Customer, product, delivery and visit figures against DuckDB and plain Python."""
 
 import datetime as dt
+import json
 import re
 from collections import defaultdict
 from math import ceil
 
 import pytest
+from pyspark.sql import functions as F
 
 from shop_support import assert_same, duck_for
 from souq import schemas
@@ -105,3 +107,20 @@ def test_accounts_linked_through_others(spark):
     merged = accounts.merge_duplicate_accounts(users, orders)
     assert {tuple(r) for r in merged.collect()} == {(5, 3, 3, 2), (3, 3, 3, 2), (9, 3, 3, 2), (4, 4, 1, 1)}
     assert {tuple(r) for r in accounts.merged_orders(orders, merged).collect()} == {(1, 3), (2, 3), (3, 4), (4, None)}
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_order_backlog(spark, request, folder):
+    folder = request.getfixturevalue(folder)
+    assert_same(analytics.order_backlog(spark, folder), duck_for(folder), insights.ORDER_BACKLOG_SQL)
+
+
+def test_shipping_rate_gaps(spark):
+    """Cities and rates made up for the test: other spellings, a known city, an unknown one and an equal rate."""
+    regions = spark.createDataFrame([(2, "الإسماعيلية", 50), (1, "الاسماعيليه", 40), (3, " Port ", 60)], "id bigint, name string, cost int")
+    regions = regions.withColumn("shipping_cost", F.col("cost").cast("decimal(10,2)"))
+    cities = ["الأسماعيلية ", "الإسماعيلية", "port", "PORT", "nowhere", " ", None, "Port"]
+    costs = [65, 65, 60, 65, 65, 65, 65, None]
+    orders = spark.createDataFrame([(i, json.dumps({"city": city}), cost) for i, (city, cost) in enumerate(zip(cities, costs))], "id bigint, shipping_address string, cost int")
+    got = insights.shipping_rate_gaps(orders.withColumn("shipping_cost", F.col("cost").cast("decimal(10,2)")), regions).collect()
+    assert sorted((r.order_id, r.city, r.region_id, int(r.difference)) for r in got) == [(0, cities[0], 1, 25), (3, "PORT", 3, 5)]
