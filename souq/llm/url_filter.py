@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from souq.functions.checkpoints import cut_lineage
 
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
-_LINK = r"""(?i)\b(?:href|src)\s*=\s*["']?\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#"'\s>@]*@)?([^/?#"'\s>:]+)"""
+_LINK = r"""(?i)<a\s(?:[^>]*?\s)?href\s*=\s*["']?\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#"'\s>@]*@)?([^/?#"'\s>:]+)"""
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 

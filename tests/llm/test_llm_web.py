@@ -34,7 +34,7 @@ def test_archives_hold_every_page(spark, tmp_path):
 def test_url_rules_and_links(spark):
     rule = url_filter.Rule
     rules = [rule("allow", "com"), rule("block", "bad.org"), rule("block", "a.com", "/x/"), rule("allow", "www.a.com", "/x/")]
-    link = lambda *hosts: "".join(f'<a href="https://{h}/p">' for h in hosts)
+    link = lambda *hosts: "".join(f'<a class="x" href="https://{h}/p">' for h in hosts)
     rows = [
         (1, "http://WWW.A.com/x/1?q#f", link("friend.net"), None),
         (2, "http://m.a.com/x/1", "", None),
@@ -43,7 +43,7 @@ def test_url_rules_and_links(spark):
         (5, "https://bad.org/", link("friend.net"), None),
         (6, None, None, None),
         (7, "no url", "", None),
-        (8, "http://lonely.net/a", "", None),
+        (8, "http://lonely.net/a", "<img src='https://bad.org/i'><link href='https://bad.org/c'>", None),
         (8, "http://lonely.net/a", "", None),
     ]
     got = url_filter.judge_urls(spark.createDataFrame(rows, PAGES), rules)
