@@ -40,26 +40,6 @@ def customer_cohorts(orders: DataFrame) -> DataFrame:
     return figures.select("cohort_month", "month_no", size.alias("cohort_size"), "customers", "orders", "revenue")
 
 
-def bought_together(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
-    """Every pair of products that one sold order contains, with its lift over chance.
-
-    Lines whose product is gone are left out, and a product counts once in an
-    order.  ``lift`` is above 1 for products that are bought together more
-    often than their own popularity explains.
-    """
-    lines = items.select("order_id", "product_id").join(products.select(F.col("id").alias("product_id")), "product_id", "left_semi")
-    lines = lines.join(_sold(orders).select(F.col("id").alias("order_id")), "order_id", "left_semi")
-    baskets = lines.groupBy("order_id").agg(F.sort_array(F.collect_set("product_id")).alias("basket"))
-    after = lambda basket, i: F.slice(basket, i + 2, F.size(basket))
-    pairs = F.flatten(F.transform("basket", lambda a, i: F.transform(after(F.col("basket"), i), lambda b: F.struct(a.alias("product_a"), b.alias("product_b")))))
-    together = baskets.select(F.explode(pairs).alias("p")).groupBy("p.product_a", "p.product_b").agg(F.count("*").alias("orders_together"))
-    single = baskets.select(F.explode("basket").alias("product")).groupBy("product").agg(F.count("*").alias("n"))
-    everything = baskets.agg(F.count("*").alias("_all"))  # one row
-    counted = together.join(single.toDF("product_a", "orders_a"), "product_a").join(single.toDF("product_b", "orders_b"), "product_b")
-    lift = F.col("orders_together").cast("double") * F.col("_all") / (F.col("orders_a").cast("double") * F.col("orders_b"))
-    return counted.join(F.broadcast(everything)).select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
-
-
 def delivery_times(orders: DataFrame, history: DataFrame, zones: DataFrame) -> DataFrame:
     """Hours from placing to delivery per carrier zone, and deliveries later than promised.
 
@@ -114,18 +94,6 @@ SELECT f.cohort_month, CAST(date_diff('month', f.cohort_month, o.m) AS INT) AS m
 FROM o JOIN f USING (user_id) JOIN s USING (cohort_month) GROUP BY 1, 2, 3
 """
 
-BOUGHT_TOGETHER_SQL = """
-WITH l AS (
-  SELECT DISTINCT i.order_id, i.product_id AS p FROM order_items i
-  WHERE i.product_id IN (SELECT id FROM shop_products)
-    AND i.order_id IN (SELECT id FROM shop_orders WHERE status IN ('confirmed','processing','shipped','delivered'))),
-c AS (SELECT p, count(*) AS n FROM l GROUP BY p),
-t AS (SELECT a.p AS product_a, b.p AS product_b, count(*) AS n FROM l a JOIN l b ON a.order_id = b.order_id AND a.p < b.p GROUP BY 1, 2)
-SELECT product_a, product_b, t.n AS orders_together, ca.n AS orders_a, cb.n AS orders_b,
-  t.n * (SELECT count(DISTINCT order_id) FROM l) / (ca.n * cb.n) AS lift
-FROM t JOIN c ca ON ca.p = product_a JOIN c cb ON cb.p = product_b
-"""
-
 RECONCILE_ORDER_TOTALS_SQL = """
 WITH l AS (SELECT order_id, sum(quantity * price_at_purchase) AS amount FROM order_items GROUP BY 1),
 e AS (

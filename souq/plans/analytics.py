@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from souq.operators import accounts, insights, profit, rate_limits, visits
+from souq.operators import accounts, insights, profit, rate_limits, suggestions, visits
 from souq.sources.tables import Tables
 
 # The snapshot the shop tables were taken at: the end of every report period.
@@ -61,7 +61,12 @@ def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return insights.bought_together(t.shop_orders, t.order_items, t.shop_products)
+    return suggestions.bought_together(t.shop_orders, t.order_items, t.shop_products)
+
+
+def suggest_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return suggestions.suggest_products(t.shop_orders, t.order_items, t.shop_products, t.shop_users)
 
 
 def delivery_times(spark: SparkSession, data_dir: str) -> DataFrame:

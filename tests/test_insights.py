@@ -16,7 +16,6 @@ from souq.plans import analytics
 
 CASES = [
     (analytics.customer_cohorts, insights.CUSTOMER_COHORTS_SQL),
-    (analytics.bought_together, insights.BOUGHT_TOGETHER_SQL),
     (analytics.reconcile_order_totals, insights.RECONCILE_ORDER_TOTALS_SQL),
     (analytics.shopping_sessions, visits.SHOPPING_SESSIONS_SQL),
 ]
