@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # Largest number of rows shipped to every task by broadcast_if_small.
 BROADCAST_ROW_LIMIT = 100_000
+# Keys that spread_lookup spreads; any other key holds less than a thousandth of the rows.
+BUSY_KEYS = 1_000
 
 
 def fits(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
@@ -26,9 +28,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
 def spread_lookup(rows: DataFrame, lookup: DataFrame, key: str, by: str, copies: int = 16) -> DataFrame:
     """Left join of ``rows`` with ``lookup`` on ``key``, where a few keys hold many of the rows.
 
-    ``lookup`` (unique keys) is repeated ``copies`` times and every row picks
-    one by a hash of its ``by`` column, so a key's rows go to as many tasks.
+    ``lookup`` (unique keys) is repeated ``copies`` times for the busiest keys
+    only, and their rows each pick a copy by a hash of their ``by`` column, so
+    they go to as many tasks.  Rows without a key are dealt out likewise.
     """
-    dealt = rows.withColumn("_copy", F.pmod(F.xxhash64(by), F.lit(copies)).cast("int"))
-    repeated = lookup.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    busy = rows.where(F.col(key).isNotNull()).groupBy(key).count().orderBy(F.desc("count"), key).limit(BUSY_KEYS)
+    busy = F.broadcast(busy.select(key, F.lit(True).alias("_busy")))
+    spread = F.when(F.col("_busy") | F.col(key).isNull(), F.pmod(F.xxhash64(by), F.lit(copies)).cast("int")).otherwise(0)
+    dealt = rows.join(busy, key, "left").withColumn("_copy", spread).drop("_busy")
+    places = F.when(F.col("_busy"), F.sequence(F.lit(0), F.lit(copies - 1))).otherwise(F.array(F.lit(0)))
+    repeated = lookup.join(busy, key, "left").withColumn("_copy", F.explode(places)).drop("_busy")
     return dealt.join(repeated, [key, "_copy"], "left").drop("_copy")
