@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from souq.functions.checkpoints import cut_lineage
@@ -10,6 +12,11 @@ from souq.schemas import REVENUE_STATUSES
 
 # Reported scores are rounded to this many decimals before they are ranked.
 _DECIMALS = 6
+# Customers are dealt into so many blocks, or more where a block would hold more of what they bought than one task should.
+_CROWDS = 8
+_BOUGHT_ROWS = 2_000_000
+# Rows of partners that one task holds at most, on average.
+_PARTNER_ROWS = 4_000_000
 
 
 def _baskets(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
@@ -50,19 +57,47 @@ def bought_together(orders: DataFrame, items: DataFrame, products: DataFrame) ->
 
 
 def _partners(baskets: DataFrame, products: DataFrame) -> DataFrame:
-    """``product_id, other, share, level``: the share of a product's orders that also hold ``other``, a product on sale.
-
-    A level holds the shares from one power of one half down to the next.
-    """
+    """``product_id, other, share``: the share of a product's orders that also hold ``other``, a product on sale."""
     side = lambda product, other: F.struct(F.col(product).alias("product_id"), F.col(other).alias("other"))
     both = F.inline(F.array(side("product_a", "product_b"), side("product_b", "product_a")))
     on_sale = products.where("is_active AND stock > 0").select(F.col("id").alias("other"))
     shares = _pairs(baskets).select("orders_together", both).join(on_sale, "other", "left_semi").join(_orders_with(baskets), "product_id")
-    return shares.select("product_id", "other", (F.col("orders_together") / F.col("orders")).alias("share")).withColumn("level", _level(F.col("share")))
-
-
-def _level(share: Column) -> Column:
-    return F.floor(-F.log2(share)).cast("int")
+    return shares.select("product_id", "other", (F.col("orders_together") / F.col("orders")).alias("share"))
+
+
+def _best_of_block(bought: pd.DataFrame, partners: pd.DataFrame, top: int, probe: int, widest: int) -> pd.DataFrame:
+    """``user_id, other, score``: what suits some customers best among some of the products on sale."""
+    partners, bought = partners.sort_values(["product_id", "share"], ascending=[True, False]), bought.sort_values("user_id")
+    others, other = np.unique(partners["other"].to_numpy(), return_inverse=True)
+    products, starts = np.unique(partners["product_id"].to_numpy(), return_index=True)
+    ends, share = np.append(starts[1:], len(partners)), partners["share"].to_numpy()
+    # One place more than there are products takes what isn't among them.
+    size = len(others) + 1
+    wide = {p: np.bincount(other[starts[p] : ends[p]], share[starts[p] : ends[p]], size) for p in np.flatnonzero(ends - starts > size // 8)}
+    known = pd.Index(products).get_indexer(bought["product_id"])
+    owned = pd.Index(others).get_indexer(bought["product_id"])
+    users, firsts = np.unique(bought["user_id"].to_numpy(), return_index=True)
+
+    found, scores = [], np.empty(size)
+    for user, first, last in zip(users, firsts, np.append(firsts[1:], len(bought))):
+        scores.fill(0)
+        basket = [p for p in known[first:last] if p >= 0]
+        for p in basket:
+            if p in wide:
+                scores += wide[p]
+            else:
+                scores[other[starts[p] : ends[p]]] += share[starts[p] : ends[p]]
+        scores[owned[first:last]] = 0
+        certain = 0.0
+        if basket and last - first <= widest:
+            close = scores[np.unique(np.concatenate([other[starts[p] : min(ends[p], starts[p] + probe)] for p in basket]))]
+            certain = np.partition(close, -top)[-top] if len(close) >= top else 0.0
+        # Rounding may lift a score by half a unit and lower the certain one by as much.
+        picks = np.flatnonzero(scores >= max(certain - 2 * 10.0**-_DECIMALS, 10.0**-_DECIMALS / 4))
+        picks = picks[np.lexsort((picks, -np.floor(scores[picks] * 10**_DECIMALS + 0.5)))[:top]]
+        found.append((np.full(len(picks), user), others[picks], scores[picks]))
+    columns = [np.concatenate(column) for column in zip(*found)] if found else [[], [], []]
+    return pd.DataFrame(dict(zip(["user_id", "other", "score"], columns)))
 
 
 def suggest_products(orders: DataFrame, items: DataFrame, products: DataFrame, users: DataFrame, *, top: int = 10, probe: int = 20, widest: int = 1_000) -> DataFrame:
@@ -72,40 +107,28 @@ def suggest_products(orders: DataFrame, items: DataFrame, products: DataFrame, u
     share of that product's orders that also hold it.  Products the customer
     has bought are left out; equal scores go by ascending id.
 
-    Popular products have partners all over the catalog, so customers aren't
-    joined with all of them.  The ``probe`` closest partners of each product
-    give every customer a score that ``top`` products reach for certain.  To
-    reach it too, a product needs that score divided by the number of products
-    bought as its share for one of them at least.  Only such candidates are scored, over
-    everything the customer bought.  Customers without such a bound, and those who
-    bought more than ``widest`` products, are joined with all partners, so
-    ``probe`` and ``widest`` never change the result.
+    Popular products have partners all over the catalog, so a row for every
+    customer and partner would outgrow the tables by far.  Instead, blocks of
+    customers meet blocks of products on sale, and only the ``top`` of each
+    customer leave a block.  The ``probe`` closest partners of each product
+    give a customer a score that ``top`` products reach for certain, so
+    only products that reach it too are ranked.  Customers who bought more than
+    ``widest`` products do without that bound; neither number changes the result.
     """
     baskets = cut_lineage(_baskets(orders, items, products))
     partners = cut_lineage(_partners(baskets, products))
     buyers = orders.select(F.col("id").alias("order_id"), "user_id").join(users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
     bought = cut_lineage(baskets.join(buyers, "order_id").select("user_id", F.explode("basket").alias("product_id")).distinct())
-    owned = bought.withColumnRenamed("product_id", "other")
-    unseen = lambda rows: rows.join(owned, ["user_id", "other"], "left_anti")
-    summed = lambda rows: rows.groupBy("user_id", "other").agg(F.sum("share").alias("score"))
-
-    by_share = Window.partitionBy("product_id").orderBy(F.desc("share"), "other")
-    closest = partners.withColumn("place", F.row_number().over(by_share)).where(F.col("place") <= probe).select("product_id", "other", "share")
-    by_score = Window.partitionBy("user_id").orderBy(F.desc("score"))
-    certain = unseen(summed(bought.join(closest, "product_id"))).withColumn("place", F.row_number().over(by_score)).where(F.col("place") <= top)
-    certain = certain.where(F.col("place") == top).select("user_id", F.col("score").alias("certain"))
-    sizes = bought.groupBy("user_id").agg(F.count("*").alias("n"))
-    # Rounding may lift a score by half a unit and lower the certain one by as much.
-    need = (F.col("certain") - 2 * 10.0**-_DECIMALS) / F.col("n")
-    bounds = sizes.join(certain, "user_id", "left").select("user_id", F.when((need > 0) & (F.col("n") <= widest), need).alias("need"))
-
-    levels = partners.groupBy("product_id").agg(F.collect_set("level").alias("levels"))
-    reach = bought.join(bounds, "user_id").join(levels, "product_id")
-    near_enough = F.filter("levels", lambda level: F.col("need").isNull() | (level <= _level(F.col("need"))))
-    met = reach.select("user_id", "product_id", "need", F.explode(near_enough).alias("level")).join(partners, ["product_id", "level"])
-    candidates = unseen(met.where("share >= need").select("user_id", "other").distinct())
-    scored = summed(candidates.join(bought, "user_id").join(partners, ["product_id", "other"]))
-    scored = scored.unionAll(unseen(summed(met.where("need IS NULL"))))
+
+    n = bought.count()
+    crowds = max(1, min(_CROWDS, n // 10_000), n // _BOUGHT_ROWS)
+    shelves = 1 + partners.count() // _PARTNER_ROWS
+    every = lambda blocks: F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    block = lambda key, blocks: F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")
+    dealt = lambda rows, crowd, shelf: rows.withColumn("crowd", crowd).withColumn("shelf", shelf).repartition(4 * crowds * shelves, "crowd", "shelf").groupBy("crowd", "shelf")
+    best_of_block = lambda bought, partners: _best_of_block(bought, partners, top, probe, widest)
+    met = dealt(bought, block("user_id", crowds), every(shelves)).cogroup(dealt(partners, every(crowds), block("other", shelves)))
+    scored = met.applyInPandas(best_of_block, "user_id long, other long, score double")
 
     ranked = scored.withColumn("score", F.round("score", _DECIMALS)).where("score > 0")
     best = Window.partitionBy("user_id").orderBy(F.desc("score"), "other")
