@@ -2,14 +2,18 @@
 
 A client's first request opens a window; the first one at or after its end opens
 the next.  Where a window starts thus depends on all windows before it, yet no
-client is replayed in one task: every request knows the one that would follow its
-window, requests after a long enough pause always open a window, and from those
-the other starts are found by doubling the length of the jumps.  Requests are
-looked up within cells of time, so a client with most of the log is spread out.
+client is replayed in one task.  Each day of a client is followed from all
+requests that may open its first window; those few ways through the days are
+then linked, which tells where each day really begins.  Requests are looked up
+within cells of time, so a client with most of the log is spread out.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +23,8 @@ from souq.operators.quota import api_requests, auth_attempts
 WINDOW_MINUTES = 15
 GENERAL_HITS = 200
 AUTH_HITS = 10
+# Microseconds.
+_DAY = 86_400_000_000
 
 
 def _cell(at: str, minutes: int) -> Column:
@@ -31,39 +37,67 @@ def _in_cells(times: DataFrame, minutes: int, *shifts: int) -> DataFrame:
     return times.withColumn("cell", F.explode(F.array(*(_cell("at", minutes) + shift for shift in shifts))))
 
 
-def _jumps(times: DataFrame, minutes: int) -> DataFrame:
-    """``client, at, next``: the first request at or after the end of a window opened at ``at``.
+def _chained(times: pa.ListArray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For the ascending requests of several client days, one after the other: their day's number, microseconds, a
+    position that orders them all, and the index of the request that opens the next window (their own if none does that day)."""
+    day = np.repeat(np.arange(len(times)), times.value_lengths().to_numpy(zero_copy_only=False))
+    at = times.flatten().cast(pa.int64()).to_numpy()
+    position = at % _DAY + day * (_DAY + width)
+    following = np.searchsorted(position, position + width)
+    own = np.arange(len(at))
+    return day, at, position, np.where(np.append(day, -1)[following] == day, following, own)
 
-    Left out where none comes within two cells: the next one then follows a pause.
-    """
-    ends = times.select("client", (F.col("at") + F.make_dt_interval(mins=F.lit(minutes))).alias("at"), F.col("at").alias("opened"))
-    events = _in_cells(ends, minutes, 0).unionByName(_in_cells(times.withColumn("next", F.col("at")), minutes, 0, -1), allowMissingColumns=True)
-    # Latest first; a request at the very end of a window comes before that end.
-    later = Window.partitionBy("client", "cell").orderBy(F.desc("at"), F.col("opened").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
-    found = events.withColumn("next", F.last("next", ignorenulls=True).over(later))
-    return found.where("opened IS NOT NULL AND next IS NOT NULL").select("client", F.col("opened").alias("at"), "next")
 
+def _ways_through(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """``client, day, at, until``: when the day's last window ends, for every request that may open its first.
 
-def _after_pauses(times: DataFrame, minutes: int) -> DataFrame:
-    """Requests without another of their client in the window's length before them: each opens a window."""
-    near = _in_cells(times, minutes, 0, 1)
-    before = F.lag("at").over(Window.partitionBy("client", "cell").orderBy("at"))
-    alone = near.withColumn("_before", before).where(F.col("cell") == _cell("at", minutes))
-    return alone.where(F.col("_before").isNull() | (F.col("_before") + F.make_dt_interval(mins=F.lit(minutes)) <= F.col("at"))).select("client", "at")
+    A window from the day before ends within the first ``width`` of the day, so
+    those are the requests up to there and the next one.
+    """
+    for batch in batches:
+        day, at, _, last = _chained(batch["times"], width)
+        while not np.array_equal(last, farther := last[last]):
+            last = farther
+        early = at % _DAY < width
+        may_open = np.flatnonzero(early | np.append(True, early[:-1] | (day[1:] != day[:-1]))[: len(at)])
+        keys = batch.select(["client", "day"]).take(pa.array(day[may_open]))
+        yield pa.RecordBatch.from_arrays([*keys.columns, pa.array(at[may_open]), pa.array(at[last[may_open]] + width)], ["client", "day", "at", "until"])
+
+
+def _opened(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """``client, at`` of the requests that open a window, in days whose first window opens at ``first``."""
+    for batch in batches:
+        day, at, position, following = _chained(batch["times"], width)
+        now = np.searchsorted(position, batch["first"].to_numpy() % _DAY + np.arange(len(batch)) * (_DAY + width))
+        opened = []
+        while len(now):
+            opened.append(now)
+            now = following[now][following[now] != now]
+        opened = np.concatenate([np.empty(0, int), *opened])
+        yield pa.RecordBatch.from_arrays([batch["client"].take(pa.array(day[opened])), pa.array(at[opened]).cast(pa.timestamp("us"))], ["client", "at"])
 
 
 def window_starts(requests: DataFrame, minutes: int = WINDOW_MINUTES) -> DataFrame:
     """``client, at`` of every request that opens a window; ``requests`` has ``client, received_at``."""
-    times = cut_lineage(requests.select("client", F.col("received_at").alias("at")).distinct())
-    starts, jumps = cut_lineage(_after_pauses(times, minutes)), cut_lineage(_jumps(times, minutes))
-    while True:
-        reached = starts.join(jumps, ["client", "at"]).select("client", F.col("next").alias("at"))
-        more = cut_lineage(starts.unionAll(reached).distinct())
-        if reached.isEmpty():
-            return more
-        starts = more
-        onward = jumps.select("client", F.col("at").alias("next"), F.col("next").alias("_far"))
-        jumps = cut_lineage(jumps.join(onward, ["client", "next"]).select("client", "at", F.col("_far").alias("next")))
+    width = minutes * 60_000_000
+    at = F.col("received_at")
+    days = cut_lineage(requests.where(at.isNotNull()).groupBy("client", F.to_date(at).alias("day")).agg(F.sort_array(F.collect_set(at)).alias("times")))
+    ways = days.mapInArrow(lambda batches: _ways_through(batches, width), "client string, day date, at long, until long")
+    per_day = ways.groupBy("client", "day").agg(F.sort_array(F.collect_list(F.struct("at", "until"))).alias("ways"))
+    per_client = per_day.groupBy("client").agg(F.sort_array(F.collect_list(F.struct("day", "ways"))).alias("days"))
+
+    def next_day(so_far: Column, day: Column) -> Column:
+        """Adds the way that the day takes: the first that opens after the window before it."""
+        way = F.get(F.filter(day["ways"], lambda way: way["at"] >= so_far["until"]), 0)
+        return F.struct(
+            F.coalesce(way["until"], so_far["until"]).alias("until"),
+            F.when(way.isNull(), so_far["firsts"]).otherwise(F.concat(so_far["firsts"], F.array(F.struct(day["day"].alias("day"), way["at"].alias("first"))))).alias("firsts"),
+        )
+
+    none = F.struct(F.lit(-(2**63)).cast("long").alias("until"), F.expr("CAST(array() AS array<struct<day: date, first: bigint>>)").alias("firsts"))
+    firsts = per_client.select(F.col("client").alias("_client"), F.inline(F.aggregate("days", none, next_day)["firsts"])).withColumnRenamed("day", "_day")
+    entered = days.join(firsts, F.col("client").eqNullSafe(F.col("_client")) & (F.col("day") == F.col("_day")))
+    return cut_lineage(entered.select("client", "times", "first").mapInArrow(lambda batches: _opened(batches, width), "client string, at timestamp_ntz"))
 
 
 def in_windows(requests: DataFrame, minutes: int = WINDOW_MINUTES) -> DataFrame:

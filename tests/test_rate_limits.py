@@ -52,3 +52,16 @@ def test_one_client_with_most_of_the_log(spark):
     frame = spark.createDataFrame([*log, *log[:50]], "seq bigint, received_at timestamp_ntz, client string, method string, path string")
     _check(spark, log, frame.repartition(5), general=9, auth=3)
     assert rate_limits.replay_rate_limits(frame.limit(0)).count() == 0
+
+
+def test_steps_dont_grow_with_the_log(spark):
+    """Made-up requests of one client that never pauses, for an hour and for twenty days."""
+    steps = []
+    for hours in (1, 480):
+        log = [(i, dt.datetime(2026, 7, 1) + dt.timedelta(minutes=10 * i), "busy", "GET", "/api/orders") for i in range(6 * hours)]
+        frame = spark.createDataFrame(log, "seq bigint, received_at timestamp_ntz, client string, method string, path string")
+        spark.sparkContext.setJobGroup(f"replay-{hours}", "replay")
+        _check(spark, log, frame)
+        steps.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"replay-{hours}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < steps[1] <= steps[0] + 3
