replay_rate_limits: place requests by a short list of window starts

Symptom: replay_rate_limits shuffled about nine times the bytes it read.
Evidence: Over 1.2 million requests it wrote 284 MB of shuffle. 102 MB of that was every window start sent twice, beside the requests, to find each request's window; about 40 MB linked days that no window connects.
Fix: Starts of one client's day are at least a window apart, so they fit in a short list that a join brings to the requests. Only days with requests around midnight are linked, and paths and methods are dropped before repeated records are removed.
Effect: at 1 GB of input CPU 744 -> 647 s, shuffle 2.96 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 268 -> 176 MB; at 6 GB of input CPU 2579 -> 2072 s, shuffle 17.24 -> 10.16 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 1.57 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 436 -> 403 MB; with hot keys, at 1 GB of input CPU 705 -> 680 s, shuffle 2.93 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 268 -> 176 MB.

@@ -4,8 +4,9 @@ A client's first request opens a window; the first one at or after its end opens
 the next.  Where a window starts thus depends on all windows before it, yet no
 client is replayed in one task.  Each day of a client is followed from all
 requests that may open its first window; those few ways through the days are
-then linked, which tells where each day really begins.  Requests are looked up
-within cells of time, so a client with most of the log is spread out.
+then linked, which tells where each day really begins.  Only days with requests
+around midnight need that.  Windows never start closer together than they last,
+so all starts of a client's day fit in a short list, by which its requests are placed.
 """
 
 from __future__ import annotations
@@ -27,16 +28,6 @@ AUTH_HITS = 10
 _DAY = 86_400_000_000
 
 
-def _cell(at: str, minutes: int) -> Column:
-    """Number of the clock-aligned stretch of ``minutes`` that a time lies in."""
-    return F.floor((F.datediff(at, F.lit("1970-01-01")) * 1440 + F.hour(at) * 60 + F.minute(at)) / minutes)
-
-
-def _in_cells(times: DataFrame, minutes: int, *shifts: int) -> DataFrame:
-    """``times`` (with ``at``) once for every shift, in the cell that lies so far from its own."""
-    return times.withColumn("cell", F.explode(F.array(*(_cell("at", minutes) + shift for shift in shifts))))
-
-
 def _chained(times: pa.ListArray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """For the ascending requests of several client days, one after the other: their day's number, microseconds, a
     position that orders them all, and the index of the request that opens the next window (their own if none does that day)."""
@@ -52,7 +43,8 @@ def _ways_through(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.
     """``client, day, at, until``: when the day's last window ends, for every request that may open its first.
 
     A window from the day before ends within the first ``width`` of the day, so
-    those are the requests up to there and the next one.
+    those are the requests up to there and the next one.  Days without such early
+    requests whose last window ends by midnight touch no other day and are left out.
     """
     for batch in batches:
         day, at, _, last = _chained(batch["times"], width)
@@ -60,12 +52,14 @@ def _ways_through(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.
             last = farther
         early = at % _DAY < width
         may_open = np.flatnonzero(early | np.append(True, early[:-1] | (day[1:] != day[:-1]))[: len(at)])
+        reaches_out = at[last] % _DAY + width > _DAY
+        may_open = may_open[np.isin(day[may_open], day[early]) | reaches_out[may_open]]
         keys = batch.select(["client", "day"]).take(pa.array(day[may_open]))
         yield pa.RecordBatch.from_arrays([*keys.columns, pa.array(at[may_open]), pa.array(at[last[may_open]] + width)], ["client", "day", "at", "until"])
 
 
 def _opened(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """``client, at`` of the requests that open a window, in days whose first window opens at ``first``."""
+    """``client, at`` of the requests that open a window, in days whose first window opens at or after ``first``."""
     for batch in batches:
         day, at, position, following = _chained(batch["times"], width)
         now = np.searchsorted(position, batch["first"].to_numpy() % _DAY + np.arange(len(batch)) * (_DAY + width))
@@ -96,19 +90,23 @@ def window_starts(requests: DataFrame, minutes: int = WINDOW_MINUTES) -> DataFra
 
     none = F.struct(F.lit(-(2**63)).cast("long").alias("until"), F.expr("CAST(array() AS array<struct<day: date, first: bigint>>)").alias("firsts"))
     firsts = per_client.select(F.col("client").alias("_client"), F.inline(F.aggregate("days", none, next_day)["firsts"])).withColumnRenamed("day", "_day")
-    entered = days.join(firsts, F.col("client").eqNullSafe(F.col("_client")) & (F.col("day") == F.col("_day")))
-    return cut_lineage(entered.select("client", "times", "first").mapInArrow(lambda batches: _opened(batches, width), "client string, at timestamp_ntz"))
+    # A window from the day before holds back the first one only in days with early requests; others begin at midnight.
+    early = F.get("times", 0) < F.col("day").cast("timestamp_ntz") + F.make_dt_interval(mins=F.lit(minutes))
+    entered = days.where(early).join(firsts, F.col("client").eqNullSafe(F.col("_client")) & (F.col("day") == F.col("_day"))).select("client", "times", "first")
+    entered = entered.unionByName(days.where(~early).select("client", "times", F.lit(0).cast("long").alias("first")))
+    return cut_lineage(entered.mapInArrow(lambda batches: _opened(batches, width), "client string, at timestamp_ntz"))
 
 
 def in_windows(requests: DataFrame, minutes: int = WINDOW_MINUTES) -> DataFrame:
     """``requests`` (``client, received_at, seq, ...``) with ``window_start`` and their ``hit`` number in that window."""
-    starts = window_starts(requests, minutes).withColumn("window_start", F.col("at"))
-    rows = requests.withColumn("at", F.col("received_at"))
-    events = _in_cells(rows, minutes, 0).unionByName(_in_cells(starts, minutes, 0, 1), allowMissingColumns=True)
-    earlier = Window.partitionBy("client", "cell").orderBy("at", F.col("window_start").isNull()).rowsBetween(Window.unboundedPreceding, 0)
-    placed = events.withColumn("_start", F.last("window_start", ignorenulls=True).over(earlier)).where("window_start IS NULL")
-    hit = F.row_number().over(Window.partitionBy("client", "_start").orderBy("received_at", "seq"))
-    return placed.select(*requests.columns, F.col("_start").alias("window_start"), hit.alias("hit"))
+    # Unlike a client, a struct of it is never null, so requests without a client find their windows too.
+    who = F.struct("client").alias("who")
+    days = F.explode(F.array_distinct(F.array(F.to_date("at"), F.to_date(F.col("at") + F.make_dt_interval(mins=F.lit(minutes))))))
+    starts = window_starts(requests, minutes).select(who, "at", days.alias("day")).groupBy("who", "day").agg(F.collect_list("at").alias("starts"))
+    placed = requests.withColumns({"who": who, "day": F.to_date("received_at")}).drop("client").join(starts, ["who", "day"], "left")
+    placed = placed.withColumns({"client": F.col("who.client"), "window_start": F.array_max(F.filter("starts", lambda start: start <= F.col("received_at")))})
+    hit = F.row_number().over(Window.partitionBy("client", "window_start").orderBy("received_at", "seq"))
+    return placed.select(*requests.columns, "window_start", hit.alias("hit"))
 
 
 def _per_window(placed: DataFrame, name: str, allowed: int) -> DataFrame:
@@ -124,7 +122,7 @@ def replay_rate_limits(log: DataFrame, general: int = GENERAL_HITS, auth: int =
     attempts that the general one let through.  A record delivered twice (same
     ``seq``) counts once.
     """
-    requests = log.where(api_requests()).dropDuplicates(["seq"]).select("client", "received_at", "seq", auth_attempts().alias("signs_in"))
+    requests = log.where(api_requests()).select("client", "received_at", "seq", auth_attempts().alias("signs_in")).dropDuplicates(["seq"])
     placed = cut_lineage(in_windows(cut_lineage(requests), minutes))
     attempts = placed.where(F.col("signs_in") & (F.col("hit") <= general)).select("client", "received_at", "seq")
     return _per_window(placed, "general", general).unionByName(_per_window(in_windows(attempts, minutes), "auth", auth))

@@ -54,3 +54,17 @@ def assert_same(df, con, sql):
     assert len(ours) == len(ref), (len(ours), len(ref))
     for a, b in zip(ours, ref):
         assert a == b, (a, b)
+
+
+def rows_shuffled(df) -> int:
+    """Rows that the exchanges of ``df`` wrote when it was last collected."""
+
+    def below(plan):
+        kind = plan.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(plan.executedPlan())
+        parts = [plan.plan()] if kind.endswith("QueryStageExec") else [plan.children().apply(i) for i in range(plan.children().size())]
+        own = plan.metrics().get("shuffleRecordsWritten")
+        return (own.get().value() if own.isDefined() else 0) + sum(map(below, parts))
+
+    return below(df._jdf.queryExecution().executedPlan())

@@ -5,6 +5,7 @@ import random
 
 import duckdb
 
+from shop_support import rows_shuffled
 from souq.operators import rate_limits
 from souq.sources.tables import Tables
 
@@ -65,3 +66,22 @@ def test_steps_dont_grow_with_the_log(spark):
         steps.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"replay-{hours}")))
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert 0 < steps[1] <= steps[0] + 3
+
+
+def test_requests_without_client_or_time(spark):
+    """Made-up requests: a client that isn't known is still one client, and requests without a time share a window without a start."""
+    start = dt.datetime(2026, 7, 1, 23, 40)
+    log = [(i, start + dt.timedelta(minutes=7 * i), client, "POST", "/api/auth/login") for i, client in enumerate([None, "a", "b"] * 60)]
+    timeless = [(900 + i, None, client, "POST", "/api/auth/login") for i, client in enumerate([None, "a", "a", "a"])]
+    frame = spark.createDataFrame([*log, *timeless, *log[:9], *timeless], "seq bigint, received_at timestamp_ntz, client string, method string, path string")
+    want = replay(log, 2, 1) | {(None, "general", None): [1, 0], (None, "auth", None): [1, 0], ("a", "general", None): [3, 1], ("a", "auth", None): [2, 1]}
+    got = rate_limits.replay_rate_limits(frame, general=2, auth=1).collect()
+    assert {(r.client, r.limit_name, r.window_start): [r.hits, r.refused] for r in got} == want and len(got) == len(want)
+
+
+def test_each_request_is_sent_twice_at_most(spark):
+    """Made-up requests that each open a window: finding it takes no rows for the windows themselves."""
+    log = [(i, dt.datetime(2026, 7, 1) + dt.timedelta(minutes=20 * i), "steady") for i in range(2000)]
+    placed = rate_limits.in_windows(spark.createDataFrame(log, "seq bigint, received_at timestamp_ntz, client string"))
+    assert all(r.window_start == r.received_at and r.hit == 1 for r in placed.collect())
+    assert 2 * len(log) <= rows_shuffled(placed) < 2.5 * len(log)

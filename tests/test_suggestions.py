@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from shop_support import assert_same, duck_for, rows_of_spark
+from shop_support import assert_same, duck_for, rows_of_spark, rows_shuffled
 from souq.operators import suggestions
 from souq.plans import analytics
 
@@ -63,16 +63,6 @@ def test_nothing_to_suggest(spark):
     assert rows_of_spark(suggestions.suggest_products(orders, items, products.where("stock = 0"), users)) == []
 
 
-def _rows_shuffled(plan):
-    """Rows that the exchanges of an executed physical plan wrote."""
-    kind = plan.getClass().getSimpleName()
-    if kind == "AdaptiveSparkPlanExec":
-        return _rows_shuffled(plan.executedPlan())
-    below = [plan.plan()] if kind.endswith("QueryStageExec") else [plan.children().apply(i) for i in range(plan.children().size())]
-    own = plan.metrics().get("shuffleRecordsWritten")
-    return (own.get().value() if own.isDefined() else 0) + sum(map(_rows_shuffled, below))
-
-
 def test_popular_products_send_few_rows(spark):
     """A made-up shop: one product in every order, beside a different one in each."""
     ids = range(1, 501)
@@ -83,4 +73,4 @@ def test_popular_products_send_few_rows(spark):
         spark.createDataFrame([(i,) for i in ids], "id long"),
     )
     assert {(r.user_id, r.product_id) for r in got.collect()} == {(i, p) for i in ids for p in [p for p in range(1, 12) if p != i][:10]}
-    assert 0 < _rows_shuffled(got._jdf.queryExecution().executedPlan()) < 20 * len(ids)
+    assert 0 < rows_shuffled(got) < 20 * len(ids)
