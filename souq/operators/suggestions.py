@@ -17,13 +17,15 @@ _CROWDS = 8
 _BOUGHT_ROWS = 2_000_000
 # Rows of partners that one task holds at most, on average.
 _PARTNER_ROWS = 4_000_000
+# Partners of one product that travel in one row at most.
+_LISTED = 1_000
 
 
 def _baskets(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
-    """``order_id, basket``: the different known products of every sold order, in ascending order."""
-    sold = orders.where(F.col("status").isin(list(REVENUE_STATUSES))).select(F.col("id").alias("order_id"))
+    """``order_id, basket, buyers``: the different known products of every sold order, in ascending order, and who placed it (nobody or one user)."""
+    sold = orders.where(F.col("status").isin(list(REVENUE_STATUSES))).select(F.col("id").alias("order_id"), "user_id")
     lines = items.select("order_id", "product_id").join(products.select(F.col("id").alias("product_id")), "product_id", "left_semi")
-    return lines.join(sold, "order_id", "left_semi").groupBy("order_id").agg(F.sort_array(F.collect_set("product_id")).alias("basket"))
+    return lines.join(sold, "order_id").groupBy("order_id").agg(F.sort_array(F.collect_set("product_id")).alias("basket"), F.collect_set("user_id").alias("buyers"))
 
 
 def _pairs(baskets: DataFrame) -> DataFrame:
@@ -65,12 +67,22 @@ def _partners(baskets: DataFrame, products: DataFrame) -> DataFrame:
     return shares.select("product_id", "other", (F.col("orders_together") / F.col("orders")).alias("share"))
 
 
+def _listed(partners: DataFrame) -> DataFrame:
+    """``product_id, shelf, page, others, shares``: what a product has on a shelf, the closest partners on the first page."""
+    place = F.row_number().over(Window.partitionBy("product_id", "shelf").orderBy(F.desc("share"), "other"))
+    pages = partners.withColumn("page", F.floor((place - 1) / _LISTED)).groupBy("product_id", "shelf", "page")
+    listed = pages.agg(F.sort_array(F.collect_list(F.struct("share", "other")), asc=False).alias("partners"))
+    return listed.select("product_id", "shelf", "page", F.col("partners.other").alias("others"), F.col("partners.share").alias("shares"))
+
+
 def _best_of_block(bought: pd.DataFrame, partners: pd.DataFrame, top: int, probe: int, widest: int) -> pd.DataFrame:
     """``user_id, other, score``: what suits some customers best among some of the products on sale."""
-    partners, bought = partners.sort_values(["product_id", "share"], ascending=[True, False]), bought.sort_values("user_id")
-    others, other = np.unique(partners["other"].to_numpy(), return_inverse=True)
-    products, starts = np.unique(partners["product_id"].to_numpy(), return_index=True)
-    ends, share = np.append(starts[1:], len(partners)), partners["share"].to_numpy()
+    partners, bought = partners.sort_values(["product_id", "page"]), bought.sort_values("user_id")
+    others, other = np.unique(np.concatenate([np.empty(0, int), *partners["others"]]), return_inverse=True)
+    share = np.concatenate([np.empty(0), *partners["shares"]])
+    products, first_pages = np.unique(partners["product_id"].to_numpy(), return_index=True)
+    starts = np.cumsum([0, *map(len, partners["others"])])[first_pages]
+    ends = np.append(starts[1:], len(share))
     # One place more than there are products takes what isn't among them.
     size = len(others) + 1
     wide = {p: np.bincount(other[starts[p] : ends[p]], share[starts[p] : ends[p]], size) for p in np.flatnonzero(ends - starts > size // 8)}
@@ -117,8 +129,9 @@ def suggest_products(orders: DataFrame, items: DataFrame, products: DataFrame, u
     """
     baskets = cut_lineage(_baskets(orders, items, products))
     partners = cut_lineage(_partners(baskets, products))
-    buyers = orders.select(F.col("id").alias("order_id"), "user_id").join(users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
-    bought = cut_lineage(baskets.join(buyers, "order_id").select("user_id", F.explode("basket").alias("product_id")).distinct())
+    lines = baskets.select(F.explode("buyers").alias("user_id"), "basket").select("user_id", F.explode("basket").alias("product_id"))
+    per_user = lines.groupBy("user_id").agg(F.collect_set("product_id").alias("products")).join(users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
+    bought = cut_lineage(per_user.select("user_id", F.explode("products").alias("product_id")))
 
     n = bought.count()
     crowds = max(1, min(_CROWDS, n // 10_000), n // _BOUGHT_ROWS)
@@ -126,8 +139,10 @@ def suggest_products(orders: DataFrame, items: DataFrame, products: DataFrame, u
     every = lambda blocks: F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     block = lambda key, blocks: F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")
     dealt = lambda rows, crowd, shelf: rows.withColumn("crowd", crowd).withColumn("shelf", shelf).repartition(4 * crowds * shelves, "crowd", "shelf").groupBy("crowd", "shelf")
+    # Every crowd gets a copy of all partners, so they travel in lists.
+    listed = _listed(partners.withColumn("shelf", block("other", shelves)))
     best_of_block = lambda bought, partners: _best_of_block(bought, partners, top, probe, widest)
-    met = dealt(bought, block("user_id", crowds), every(shelves)).cogroup(dealt(partners, every(crowds), block("other", shelves)))
+    met = dealt(bought, block("user_id", crowds), every(shelves)).cogroup(dealt(listed, every(crowds), F.col("shelf")))
     scored = met.applyInPandas(best_of_block, "user_id long, other long, score double")
 
     ranked = scored.withColumn("score", F.round("score", _DECIMALS)).where("score > 0")

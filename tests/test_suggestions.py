@@ -74,3 +74,30 @@ def test_popular_products_send_few_rows(spark):
     )
     assert {(r.user_id, r.product_id) for r in got.collect()} == {(i, p) for i in ids for p in [p for p in range(1, 12) if p != i][:10]}
     assert 0 < rows_shuffled(got) < 20 * len(ids)
+
+
+def test_short_lists_and_repeated_rows(spark, monkeypatch):
+    """Partners cut into many short lists on several shelves, and orders and lines that come twice, change nothing."""
+    monkeypatch.setattr(suggestions, "_LISTED", 3)
+    monkeypatch.setattr(suggestions, "_PARTNER_ROWS", 500)
+    monkeypatch.setattr(suggestions, "_BOUGHT_ROWS", 100)
+    orders, items, products, users = _shop(spark, 5)
+    want = sorted(_one_by_one(orders, items, products, users, 4))
+    got = sorted(map(tuple, suggestions.suggest_products(orders.union(orders), items.union(items), products, users, top=4, probe=5).collect()))
+    assert [row[:3] for row in got] == [row[:3] for row in want]
+    assert [row[3] for row in got] == pytest.approx([row[3] for row in want], abs=2e-6)
+
+
+def test_partners_travel_in_lists(spark, monkeypatch):
+    """A made-up shop: guests ordered every pair of 60 products, and three customers, each in a block of their own, one product each."""
+    monkeypatch.setattr(suggestions, "_BOUGHT_ROWS", 1)
+    pairs = [(a, b) for a in range(60) for b in range(a)]
+    got = suggestions.suggest_products(
+        spark.createDataFrame([(i, None, "delivered") for i in range(len(pairs))] + [(9000 + i, i, "delivered") for i in range(3)], "id long, user_id long, status string"),
+        spark.createDataFrame([(i, p) for i, pair in enumerate(pairs) for p in pair] + [(9000 + i, i) for i in range(3)], "order_id long, product_id long"),
+        spark.createDataFrame([(i, True, 1) for i in range(60)], "id long, is_active boolean, stock int"),
+        spark.createDataFrame([(i,) for i in range(3)], "id long"),
+    )
+    assert sorted((r.user_id, r.position, r.product_id) for r in got.collect()) == [(i, n + 1, p) for i in range(3) for n, p in enumerate([p for p in range(11) if p != i][:10])]
+    # The partners are dealt to lists once, and only the lists are copied.
+    assert len(pairs) < rows_shuffled(got) < 2 * len(pairs) + 300
