@@ -35,14 +35,18 @@ FAMILIES = {
     "chinese": "zh yue",
 }
 
+# A power of two.
 _WIDTH = 4096
 _STEP = 1 << 20
+# Characters whose sequences are counted at a time.
+_STRETCH = 1 << 16
 _SPACE = 32
 
 
 def _letters() -> np.ndarray:
-    """Whether each code point is a letter."""
-    return np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
+    """Each code point itself if it is a letter, else a space."""
+    codes = np.arange(0x110000, dtype=np.uint32)
+    return np.where(np.char.isalpha(codes.view("U1")), codes, np.uint32(_SPACE))
 
 
 def profile(text: str | None, letters: np.ndarray) -> np.ndarray | None:
@@ -51,16 +55,22 @@ def profile(text: str | None, letters: np.ndarray) -> np.ndarray | None:
     Whole texts are read, about a million characters at a time; each such part
     starts a new word.
     """
-    counts = np.zeros(_WIDTH)
+    counts = np.zeros(_WIDTH, np.int64)
     for at in range(0, len(text or ""), _STEP):
-        codes = np.frombuffer(text[at : at + _STEP].lower().encode("utf-32-le", "replace"), np.uint32)
-        is_letter = np.pad(letters[codes], 1)
-        codes = np.where(is_letter, np.pad(codes, 1), _SPACE).astype(np.uint32)
-        pairs = codes[:-1] * np.uint32(0x9E3779B1) + codes[1:]
-        triples = pairs[:-1] * np.uint32(0x85EBCA6B) + codes[2:]
-        for grams, used in ((codes, is_letter), (pairs, is_letter[:-1] | is_letter[1:]), (triples, is_letter[1:-1])):
-            mixed = grams[used] * np.uint32(0xC2B2AE35)
-            counts += np.bincount((mixed ^ (mixed >> np.uint32(15))) % _WIDTH, minlength=_WIDTH)
+        part = f" {text[at : at + _STEP].lower()} ".encode("utf-32-le", "replace")
+        codes = letters.take(np.frombuffer(part, np.uint32))
+        for start in range(0, len(codes), _STRETCH):
+            # Two characters more complete the sequences that begin at the end of the stretch.
+            ones = codes[start : start + _STRETCH + 2]
+            is_letter = ones != _SPACE
+            pairs = ones[:-1] * np.uint32(0x9E3779B1) + ones[1:]
+            triples = pairs[:-1] * np.uint32(0x85EBCA6B) + ones[2:]
+            sequences = ((ones, is_letter), (pairs, is_letter[:-1] | is_letter[1:]), (triples, is_letter[1:-1]))
+            mixed = np.concatenate([grams[:_STRETCH][used[:_STRETCH]] for grams, used in sequences])
+            mixed *= np.uint32(0xC2B2AE35)
+            mixed ^= mixed >> np.uint32(15)
+            mixed &= np.uint32(_WIDTH - 1)
+            counts += np.bincount(mixed, minlength=_WIDTH)
     total = counts.sum()
     return np.sqrt(counts / total) if total else None
 
@@ -95,9 +105,8 @@ class Choice:
 
         Ties go to the larger sum of margins, then to the first label.
         """
-        wins, sums, weakest = (np.zeros(len(self.labels)) for _ in range(3))
-        weakest += np.inf
-        for (a, b), margin in zip(self.pairs, self.weights @ row):
+        wins, sums, weakest = ([start] * len(self.labels) for start in (0, 0.0, np.inf))
+        for (a, b), margin in zip(self.pairs, (self.weights @ row).tolist()):
             wins[a if margin >= 0 else b] += 1
             for label, signed in ((a, margin), (b, -margin)):
                 sums[label] += signed

@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -144,6 +145,42 @@ def test_languages_of_unseen_texts(spark):
     assert all(0 <= r.score <= 1 and (r.score == 0) == (r.lang_pred == "und") for r in rows)
 
 
+def _counted(text):
+    """Unit vector of a text's letter sequences, one at a time."""
+    counts = np.zeros(4096)
+    for at in range(0, len(text), 2**20):
+        part = text[at : at + 2**20].lower().encode("utf-32-le", "replace").decode("utf-32-le")
+        codes = [ord(c) if c.isalpha() else 32 for c in f" {part} "]
+        for size in (1, 2, 3):
+            for gram in zip(*(codes[i:] for i in range(size))):
+                if gram[1] != 32 if size == 3 else set(gram) != {32}:
+                    value = gram[0]
+                    for code, factor in zip(gram[1:], (0x9E3779B1, 0x85EBCA6B)):
+                        value = (value * factor + code) % 2**32
+                    value = value * 0xC2B2AE35 % 2**32
+                    counts[(value ^ value >> 15) % 4096] += 1
+    return np.sqrt(counts / counts.sum()) if counts.any() else None
+
+
+def test_profile_counts_every_sequence():
+    """Made-up texts with odd characters, also as long as the stretches and parts that texts are read in."""
+    rng, letters = random.Random(3), languages._letters()
+    characters = "abc ÄßİΣσς .,7\n\ud800\U0001f600漢字कि" + chr(0x10FFFF)
+    for size in (0, 1, 2, 3, 40, 2**16 - 3, 2**16 - 2, 2**16 - 1, 2**16, 2**17 + 1, 2**20 + 2):
+        text = "".join(rng.choices(characters, k=size))
+        assert np.array_equal(languages.profile(text, letters), _counted(text)), size
+    assert all(languages.profile(text, letters) is None for text in (None, "", " ", "7 ."))
+
+
+def test_profile_of_a_long_text_needs_little_memory():
+    letters, text = languages._letters(), "word " * 200_000
+    tracemalloc.start()
+    languages.profile(text, letters)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 20 * len(text)
+
+
 def test_no_language_to_learn(spark):
     nothing = spark.createDataFrame([(1, "a text", None)], "doc_id long, text string, lang string")
     model = languages.fit_languages(nothing)
